@@ -170,7 +170,7 @@ class LevelCodeModel(Fitted):
     book: Lookup
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return self.book.attach_levels(rows, self.columns).fillna(0, code_columns(self.columns))
+        return self.book.attach_levels(rows, self.columns, "coalesce({}, 0)")
 
 
 def code_columns(columns: Sequence[str]) -> list[str]:

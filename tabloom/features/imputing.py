@@ -189,8 +189,10 @@ class NeighbourImputerModel(Fitted):
         query = F.struct(F.struct(*self.keys).alias("key"), _null_pattern(columns).alias("nulls"))
         incomplete = rows.select(query.alias("query"), feature_array(columns).alias("point")).where("query.nulls > 0")
         shared = f"({width} - bit_count(query.nulls | space))"
-        queries = incomplete.withColumn("space", F.explode(F.lit(spaces).cast("array<bigint>"))).where(
-            f"(query.nulls & ~space) > 0 AND {shared} > 0"
+        queries = (
+            incomplete.withColumn("space", F.explode(F.lit(spaces).cast("array<bigint>")))
+            .where(f"(query.nulls & ~space) > 0 AND {shared} > 0")
+            .withColumn("point", F.expr("transform(point, (x, bit) -> IF(getbit(space, bit) = 0, x, NULL))"))
         )
         offers = (
             NeighbourIndex.build(self.donors, self.neighbours)

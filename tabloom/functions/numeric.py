@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tabloom.functions.sql_text import quoted
 
@@ -40,7 +40,12 @@ def dot(left: Column, right: Column) -> Column:
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An MLlib sparse vector from arrays of ascending indices and their values.
 
-    Spark has no cast from a struct to a vector, but its JSON reader does build one, without Python.
+    Spark has no cast from a struct to a vector, so the struct makes a round trip through Arrow, untouched.
     """
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+    @F.arrow_udf(VectorUDT())
+    def as_vector(fields: pa.Array) -> pa.Array:
+        return fields
+
+    sparse = F.lit(0).cast("byte").alias("type")
+    return as_vector(F.struct(sparse, F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")))

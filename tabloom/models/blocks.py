@@ -65,9 +65,12 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _row(part, blocks, {})
 
 
+def _add_rows(rows: pa.Table) -> Sums:
+    return _add(pickle.loads(rows["sums"][at].as_buffer()) for at in np.argsort(rows["part"].to_numpy()))
+
+
 def _merge(group: pa.Table) -> pa.Table:
-    sums = _add(pickle.loads(cell.as_py()) for cell in group.sort_by("part")["sums"])
-    return pa.Table.from_batches([_row(group["parent"][0].as_py(), [], sums)])
+    return pa.Table.from_batches([_row(group["parent"][0].as_py(), [], _add_rows(group))])
 
 
 class Blocks:
@@ -135,4 +138,4 @@ class Blocks:
         while parts > MERGE_FAN_IN:
             children = frame.selectExpr("part", f"int(part DIV {MERGE_FAN_IN}) AS parent", "sums")
             frame, parts = children.groupBy("parent").applyInArrow(_merge, SCHEMA), math.ceil(parts / MERGE_FAN_IN)
-        return _add(pickle.loads(sums) for _, sums in sorted(frame.select("part", "sums").collect()))
+        return _add_rows(frame.select("part", "sums").toArrow())

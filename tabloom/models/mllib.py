@@ -27,14 +27,14 @@ from tabloom.session import concurrently, materialize
 Recipe = Callable[[int, int], Estimator]
 
 
-def forest(trees: int, depth: int, features_per_split: str = "all", bootstrap: bool = True, min_leaf: int = 1) -> Recipe:
+def forest(trees: int, depth: int, features_per_split: str = "all", bootstrap: bool = True, min_leaf_share: float = 0.001) -> Recipe:
     """Averaged regression trees. On a 0/1 label they split as by Gini impurity and predict the share of 1."""
     return lambda size, seed: RandomForestRegressor(
         numTrees=trees,
         maxDepth=depth,
         featureSubsetStrategy=features_per_split,
         bootstrap=bootstrap,
-        minInstancesPerNode=min_leaf,
+        minWeightFractionPerNode=min_leaf_share,
         seed=seed,
     )
 
@@ -51,25 +51,35 @@ def _vector(rows: DataFrame) -> Column:
 
 @dataclass(eq=False)
 class MLlibLearner(Learner):
-    """Fits ``bags`` differently seeded MLlib models per fit, side by side. ``features`` may also be a vector."""
+    """Fits ``bags`` differently seeded MLlib models per fit, side by side. ``features`` may also be a vector.
+
+    ``pool_equal_rows`` trains on one weighted row, with the mean label, per distinct feature vector. That keeps a
+    squared-error objective as it is, and shrinks a table of flags to its combinations however long it is.
+    """
 
     recipe: Recipe
     label: str
     keys: Sequence[str]
     bags: int = 1
     seed: int = SEED
+    pool_equal_rows: bool = False
     by: str | None = None
 
     def _fit(self, rows: DataFrame) -> MLlibModel:
         columns = _vector(rows).alias(FEATURES), F.col(self.label).cast("double").alias("label")
-        examples = rows.dropna(subset=self.label).select(*self.keys, fit_number(self.by), *columns)
+        examples = rows.dropna(subset=self.label).select(F.xxhash64(*self.keys).alias("key"), fit_number(self.by), *columns)
+        if self.pool_equal_rows:
+            pooled = F.avg("label").alias("label"), F.count("*").alias("weight"), F.min("key").alias("key")
+            examples = materialize(examples.groupBy("_fit", FEATURES).agg(*pooled))
         sizes = dict(sorted(examples.groupBy("_fit").count().collect()))
         tasks = [partial(self._fit_bags, examples.where(F.col("_fit") == fit), size) for fit, size in sizes.items()]
         return MLlibModel(dict(zip(sizes, concurrently(rows.sparkSession, tasks))), self.by)
 
     def _fit_bags(self, examples: DataFrame, size: int) -> list[Model]:
-        with repeatable_layout(examples, self.keys, [FEATURES, "label"], size) as laid_out:
-            estimators = [self.recipe(size, self.seed + bag) for bag in range(self.bags)]
+        estimators = [self.recipe(size, self.seed + bag) for bag in range(self.bags)]
+        if self.pool_equal_rows:
+            estimators = [estimator.setWeightCol("weight") for estimator in estimators]
+        with repeatable_layout(examples, ["key"], examples.drop("key", "_fit").columns, size) as laid_out:
             return concurrently(examples.sparkSession, [partial(estimator.fit, laid_out) for estimator in estimators])
 
 
@@ -138,16 +148,20 @@ class OriginalScale(Fitted):
 
 @dataclass(eq=False)
 class EmbeddingRegression(Learner):
-    """A factorisation machine (Rendle, 2010): learns a vector per level and number, and adds up their products."""
+    """A factorisation machine (Rendle, 2010): learns a vector per level and number, and adds up their products.
+
+    It is trained by mini-batch gradient steps, each on a new random ``batch_share`` of the rows.
+    """
 
     label: str
     keys: Sequence[str]
     categorical: Sequence[str]
     numeric: Sequence[str] = ()
     vector_size: int = 4
-    passes: int = 40
-    step: float = 0.03
-    decay: float = 0.0
+    steps: int = 30
+    batch_share: float = 0.2
+    rate: float = 0.04
+    decay: float = 0.05
     bags: int = 1
     by: str | None = None
 
@@ -161,4 +175,11 @@ class EmbeddingRegression(Learner):
         return PipelineModel([vectors, machines, OriginalScale(scaler, self.label)])
 
     def _machine(self, size: int, seed: int) -> FMRegressor:
-        return FMRegressor(factorSize=self.vector_size, maxIter=self.passes, stepSize=self.step, regParam=self.decay, seed=seed)
+        return FMRegressor(
+            factorSize=self.vector_size,
+            maxIter=self.steps,
+            miniBatchFraction=self.batch_share,
+            stepSize=self.rate,
+            regParam=self.decay,
+            seed=seed,
+        )

@@ -76,20 +76,21 @@ class Lookup:
             return join_null_safe(rows, F.broadcast(self.table), on, how)
         return _salted_join(rows, self.table, on, how)
 
-    def attach_levels(self, rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-        """Use the table as a code book keyed by ``by``, ``column_name`` and ``level``.
+    def attach_levels(self, rows: DataFrame, columns: Sequence[str], pick: str = "{}") -> DataFrame:
+        """Use the table as a code book keyed by ``column_name`` and ``level``.
 
-        Each of its other columns is added once per looked-up column, as ``<column>_<name>``, null on a miss.
+        Each of its other columns is added once per looked-up column, as ``<column>_<name>``. ``pick`` is SQL that
+        turns the value found, which is null on a miss and stands at ``{}``, into the value to add.
         """
-        values = [name for name in self.table.columns if name not in (*by, "column_name", "level")]
+        values = [name for name in self.table.columns if name not in ("column_name", "level")]
+        pages = self.table.toDF(*(f"_book_{name}" for name in self.table.columns))
         for column in columns:
-            page = self.table.where(F.col("column_name") == column).selectExpr(
-                *map(quoted, by), "level AS _level", *(f"{quoted(name)} AS {quoted(f'{column}_{name}')}" for name in values)
-            )
+            page = pages.where(F.col("_book_column_name") == column).drop("_book_column_name")
             # In a large book, the pages of narrow columns may still be small enough to broadcast.
             lookup = Lookup(page, self.size) if self.size <= BROADCAST_BYTES else Lookup.of(page)
-            keyed = rows.selectExpr("*", f"CAST({quoted(column)} AS STRING) AS _level")
-            rows = lookup.attach(keyed, [*by, "_level"]).drop("_level")
+            keyed = rows.selectExpr("*", f"CAST({quoted(column)} AS STRING) AS _book_level")
+            picked = (f"{pick.format(quoted('_book_' + name))} AS {quoted(f'{column}_{name}')}" for name in values)
+            rows = lookup.attach(keyed, ["_book_level"]).selectExpr("*", *picked).drop(*pages.columns)
         return rows
 
 

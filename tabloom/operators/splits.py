@@ -18,7 +18,7 @@ from tabloom.operators.ordering import number_rows
 SEED = 42
 
 # Iterative learners want few tasks on small inputs, and tasks of bounded size on large ones.
-MIN_PARTITION_ROWS = 4_000
+MIN_PARTITION_ROWS = 12_000
 MAX_PARTITION_ROWS = 500_000
 
 

@@ -18,6 +18,7 @@ from tabloom.session import concurrently, materialize
 from tabloom.sources.outputs import RunDate, RunFolder
 
 FEATURE_JOB = "catalogue_features"
+FEATURE_SCHEMA = "row_no bigint, product_id string, log_price double, flags array<string>"
 
 
 def _dearest_category(products: DataFrame) -> str | None:
@@ -51,7 +52,7 @@ def product_features(products: DataFrame) -> DataFrame:
 
 def read_stored_features(spark: SparkSession, output_dir: str, run_date: RunDate = None) -> DataFrame:
     """The feature table that ``catalogue_feature_table`` filed under a date."""
-    return RunFolder.dated(spark, output_dir, FEATURE_JOB, run_date).read("features")
+    return RunFolder.dated(spark, output_dir, FEATURE_JOB, run_date).read("features", FEATURE_SCHEMA)
 
 
 @job

@@ -31,7 +31,7 @@ LABEL = "log_price"
 HOLDOUT = 0.2
 
 TREE_MODELS = {
-    "RandomForest": MLlibLearner(forest(trees=100, depth=18), LABEL, KEY),
+    "RandomForest": MLlibLearner(forest(trees=100, depth=18, min_leaf_share=0.002), LABEL, KEY, pool_equal_rows=True),
     "GradientBoosting": BoostedTrees(LABEL, KEY, [Boosting(rounds=100, depth=3)]),
 }
 RIDGE = SparseRegression(LABEL, "flag_vector", penalty=1.0)

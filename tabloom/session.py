@@ -59,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large input is left as it is."""
+    """Give every core a share of stored rows that have too few splits. A large input is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 

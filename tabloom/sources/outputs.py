@@ -61,6 +61,6 @@ class RunFolder:
 
         return dict(zip(reports, concurrently(self.spark, [partial(publish, output) for output in reports])))
 
-    def read(self, output: str) -> DataFrame:
-        """Read a Parquet output of this run without touching other runs."""
-        return self.spark.read.parquet(self.path(output))
+    def read(self, output: str, schema: str) -> DataFrame:
+        """Read the declared columns of a Parquet output of this run, without touching other runs."""
+        return self.spark.read.schema(schema).parquet(self.path(output))

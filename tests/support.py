@@ -41,7 +41,8 @@ def frame(folder, name: str) -> pd.DataFrame:
 
 def written_csv(folder, pattern: str) -> pd.DataFrame:
     """All CSV files below the folders that match the pattern."""
-    return pd.concat([pd.read_csv(path) for path in Path(folder).glob(f"{pattern}/**/*.csv")], ignore_index=True)
+    parts = map(pd.read_csv, Path(folder).glob(f"{pattern}/**/*.csv"))
+    return pd.concat([part for part in parts if len(part)], ignore_index=True)
 
 
 def run_sql(folder, sql: str) -> pa.Table:
@@ -123,3 +124,24 @@ def passenger_table(folder) -> pd.DataFrame:
 def core_features(folder) -> pd.DataFrame:
     numbers = passenger_table(folder)[["age", *SPENDS, "cryo_sleep"]].astype(float)
     return ((numbers - numbers.loc["train"].mean()) / numbers.loc["train"].std(ddof=0).replace(0, np.inf)).fillna(0)
+
+
+def excess_objective(x, weights, low, high, cost: float, scale: float = 1.0) -> float:
+    """How far linear ``weights`` are above the least support vector objective, as a share of it.
+
+    A row's loss is the distance of its fitted value from the interval from ``low`` to ``high``. The least
+    objective is found by the alternating direction method, for fitted values of about the size ``scale``.
+    """
+    design, pull = with_ones(x), cost / scale
+    solver = np.linalg.solve(np.diag([0.0] + [1.0] * x.shape[1]) + pull * design.T @ design, pull * design.T)
+    target = debt = np.zeros(len(design))
+    for _ in range(3000):
+        best = solver @ (target - debt)
+        wanted = design @ best + debt
+        debt = (wanted - wanted.clip(low, high)).clip(-scale, scale)
+        target = wanted - debt
+
+    def objective(w):
+        return w[1:] @ w[1:] / 2 + cost * np.abs(design @ w - (design @ w).clip(low, high)).sum()
+
+    return abs(objective(weights) / objective(best) - 1)
