@@ -137,6 +137,26 @@ class _StateReader(MLReader):
         return value
 
 
+@dataclass(eq=False)
+class Bundle(Fitted):
+    """A fitted pipeline that is saved as one piece, where a ``PipelineModel`` takes a Spark job per stage."""
+
+    pipeline: PipelineModel
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.transform(rows)
+
+
+@dataclass(eq=False)
+class Derived(Fitted):
+    """Adds columns by name from SQL expressions, so that they are saved with the model that needs them."""
+
+    expressions: dict[str, str]
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(expression) for name, expression in self.expressions.items()})
+
+
 @dataclass(eq=False)
 class Assembler(Fitted):
     """Gathers numeric and boolean columns into the ``features`` array. Keys and labels stay beside it."""

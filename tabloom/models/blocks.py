@@ -89,18 +89,16 @@ class Blocks:
         min_block_rows: int = MIN_BLOCK_ROWS,
     ):
         named = {"_draw": draw(keys, "blocks"), "_features": F.col(FEATURES), **columns}
-        narrow = rows.select(fit_number(by), *(column.alias(name) for name, column in named.items())).persist()
-        try:
-            sizes = narrow.groupBy("_fit").agg(F.count("*").alias("rows"), F.max(F.size("_features")).alias("width")).collect()
-            self.rows = dict(sorted((size["_fit"], size.rows) for size in sizes))
-            self.width = max((size.width for size in sizes), default=0)
-            cells = sum(self.rows.values()) * (self.width + len(columns) + state_width)
-            busy = min(rows.sparkSession.sparkContext.defaultParallelism, min(self.rows.values(), default=0) // min_block_rows)
-            self.parts = max(2, busy, math.ceil(cells / MAX_PARTITION_CELLS))
-            dealt = narrow.withColumn("_part", F.pmod("_draw", self.parts).cast("int"))
-            self._frame = materialize(dealt.repartitionById(self.parts, "_part").mapInArrow(_pack, SCHEMA)).persist()
-        finally:
-            narrow.unpersist()
+        narrow = rows.select(fit_number(by), *(column.alias(name) for name, column in named.items()))
+        sizes = sorted(narrow.groupBy("_fit").agg(F.count("*"), F.max(F.size("_features"))).collect())
+        self.rows = {fit: count for fit, count, _ in sizes}
+        self.width = max((width for _, _, width in sizes), default=0)
+        cells = sum(self.rows.values()) * (self.width + len(columns) + state_width)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(self.rows.values(), default=0) // min_block_rows
+        self.parts = max(2, min(cores, worthwhile), math.ceil(cells / MAX_PARTITION_CELLS))
+        dealt = narrow.withColumn("_part", F.pmod("_draw", self.parts).cast("int"))
+        self._frame = materialize(dealt.repartitionById(self.parts, "_part").mapInArrow(_pack, SCHEMA)).persist()
         self._passes = 0
 
     def __enter__(self) -> Blocks:

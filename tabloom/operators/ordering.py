@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.sql_text import name_list, quoted
 from tabloom.operators.lookup import join_null_safe
-from tabloom.session import materialize
+from tabloom.session import materialize, partition_count
 
 Order = Sequence[str | Column]
 
@@ -43,14 +43,16 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amo
     alone and then shifted by the ranges before it. ``order`` must be unique within a group, so aggregate ties first.
     """
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    edges = F.broadcast(_edge_totals(ranged, by, amounts))
     piece = f"PARTITION BY {name_list(['_range', *by])} ORDER BY {name_list(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
+    if spans_ranges := partition_count(ranged) > 1:
+        ranged = join_null_safe(ranged, F.broadcast(_edge_totals(ranged, by, amounts)), ["_range", *by])
     totals = []
     for index, name in enumerate(amounts):
         upto, whole = (f"sum({quoted(name)}) OVER ({piece} AND {end})" for end in ("CURRENT ROW", "UNBOUNDED FOLLOWING"))
-        totals.append(f"{upto} + coalesce(_before_{index}, 0) AS {quoted(name + '_upto')}")
-        totals.append(f"coalesce(_total_{index}, {whole}) AS {quoted(name + '_total')}")
-    return join_null_safe(ranged, edges, ["_range", *by]).selectExpr(*map(quoted, rows.columns), *totals)
+        if spans_ranges:
+            upto, whole = f"{upto} + coalesce(_before_{index}, 0)", f"coalesce(_total_{index}, {whole})"
+        totals += [f"{upto} AS {quoted(name + '_upto')}", f"{whole} AS {quoted(name + '_total')}"]
+    return ranged.selectExpr(*map(quoted, rows.columns), *totals)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:

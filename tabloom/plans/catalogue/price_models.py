@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from dataclasses import replace
 from functools import partial
 
 from pyspark.ml import Estimator
@@ -36,6 +37,9 @@ TREE_MODELS = {
 }
 RIDGE = SparseRegression(LABEL, "flag_vector", penalty=1.0)
 LASSO = SparseRegression(LABEL, "flag_vector", penalty=0.1, lasso=True)
+NEIGHBOURS = NearestNeighbours(LABEL, KEY, neighbours=5)
+
+LOG_PRICES = [f"{LABEL} AS true_log_price", f"{PREDICTION} AS predicted_log_price"]
 
 
 def _kernel_regressor(training: DataFrame) -> Estimator:
@@ -89,8 +93,15 @@ def catalogue_kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame
     """Predict log price by Gaussian-kernel support vector regression, with a fifth of the products held out."""
     rows = holdout_split(_read_examples(spark, data_dir)[0], KEY, HOLDOUT)
     training = rows.where("split = 'train'")
-    scored = _kernel_regressor(training).fit(training).transform(rows)
-    return scored.selectExpr(*KEY, "split", f"{LABEL} AS true_log_price", f"{PREDICTION} AS predicted_log_price")
+    return _kernel_regressor(training).fit(training).transform(rows).selectExpr(*KEY, "split", *LOG_PRICES)
+
+
+@job
+def catalogue_neighbour_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the log price of a held-out fifth as the mean of the five most alike other products, found exactly."""
+    rows = holdout_split(_read_examples(spark, data_dir)[0], KEY, HOLDOUT)
+    model = NEIGHBOURS.fit(rows.where("split = 'train'"))
+    return model.transform(rows.where("split = 'val'")).selectExpr(*KEY, *LOG_PRICES)
 
 
 def compare_price_models(features: DataFrame, run: RunFolder) -> DataFrame:
@@ -103,18 +114,13 @@ def compare_price_models(features: DataFrame, run: RunFolder) -> DataFrame:
         "Ridge": RIDGE,
         "Lasso": LASSO,
         "SVR": _kernel_regressor(training),
-        "KNN": NearestNeighbours(LABEL, KEY, neighbours=5, slack=1.0),
+        "KNN": replace(NEIGHBOURS, slack=1.0),
     }
     models, scored = fit_and_score(learners, training, rows.where("split = 'val'"), [*KEY, LABEL])
     report = regression_report(scored, ["model_name"], LABEL, PREDICTION).select("model_name", "mse", "r2")
     winner = best_model(run.write_csv("metrics", report), ["mse", listed_order(learners)])
-    predictions = scored.selectExpr(
-        "model_name",
-        *KEY,
-        f"{LABEL} AS true_log_price",
-        f"{PREDICTION} AS predicted_log_price",
-        f"{LABEL} - {PREDICTION} AS residual",
-    ).withColumn("is_best", F.col("model_name").eqNullSafe(winner))
+    residuals = scored.selectExpr("model_name", *KEY, *LOG_PRICES, f"{LABEL} - {PREDICTION} AS residual")
+    predictions = residuals.withColumn("is_best", F.col("model_name").eqNullSafe(winner))
     run.write_csv("best_model_residuals", predictions.where("is_best").drop("is_best"))
     run.write_csv("feature_importance", importance_table(run.spark, models, names))
     return predictions

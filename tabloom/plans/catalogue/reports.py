@@ -16,6 +16,8 @@ from tabloom.plans import job
 from tabloom.plans.catalogue.products import OTHER, PRODUCT_FIELDS, components, read_classified_products, read_products
 from tabloom.sources.outputs import RunDate, RunFolder
 
+PRICE_SCALES = ["price", "log_price"]
+
 
 def _ranked(report: DataFrame, amount: str, name: str) -> DataFrame:
     """Number a report from its greatest amount down. Amounts that agree to six decimals go by name."""
@@ -68,6 +70,30 @@ def top_names(products: DataFrame, k: int = 20) -> DataFrame:
     return union_tagged(lists, "ranking").select("ranking", "place", "product_name", "products", "mean_price")
 
 
+def price_histograms(products: DataFrame) -> DataFrame:
+    """Histograms of price and of log price."""
+    return histograms(log1p_columns(products, ["price"], "log_"), PRICE_SCALES).withColumnRenamed("n", "products")
+
+
+def color_prices(products: DataFrame) -> DataFrame:
+    """Grid counts of each colour channel against price."""
+    channels = hex_channels(F.col("colors"))
+    grid = pair_grid(products.withColumns(channels), [*channels, "price"], [(name, "price") for name in channels])
+    return grid.withColumnRenamed("n", "products")
+
+
+@job
+def catalogue_price_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the long tail of product prices, and how the log scale evens it out, in 50 bins each."""
+    return price_histograms(read_products(spark, data_dir))
+
+
+@job
+def catalogue_price_by_color(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether colour bears on price, by the joint distribution of price with red, green and blue."""
+    return color_prices(read_products(spark, data_dir))
+
+
 @job
 def category_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort products into keyword categories and rank the categories by median price."""
@@ -92,16 +118,14 @@ def catalogue_explore_report(
 ) -> DataFrame:
     """Write all exploratory reports on the catalogue, and return its commonest and dearest product names."""
     products = read_classified_products(spark, data_dir)
-    channels = hex_channels(F.col("colors"))
-    measures = log1p_columns(products, ["price"], "log_").withColumns(channels)
     reports = {
         "category_price_profile": lambda: category_prices(products),
         "category_gender_price_boxes": lambda: category_boxes(products),
         "price_by_material": lambda: material_prices(products),
         "column_roles": lambda: column_roles(products.select(*PRODUCT_FIELDS)),
-        "price_histograms": lambda: histograms(measures, ["price", "log_price"]),
-        "price_densities": lambda: density_curves(measures, ["price", "log_price"]),
-        "price_by_color": lambda: pair_grid(measures, [*channels, "price"], [(name, "price") for name in channels]),
+        "catalogue_price_histograms": lambda: price_histograms(products),
+        "price_densities": lambda: density_curves(log1p_columns(products, ["price"], "log_"), PRICE_SCALES),
+        "catalogue_price_by_color": lambda: color_prices(products),
         "top_names": lambda: top_names(products),
     }
     return RunFolder.dated(spark, output_dir, "catalogue_explore", run_date).write_reports(reports)["top_names"]

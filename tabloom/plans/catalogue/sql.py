@@ -1,5 +1,7 @@
 """What the catalogue jobs return, stated independently in DuckDB SQL. The tests compare the two."""
 
+from tabloom.plans.chart_sql import bin_of, boxes, histograms, log1p
+
 PRODUCTS = r"""
 WITH used AS (
     SELECT * FROM catalogue
@@ -43,20 +45,23 @@ SELECT category, count(*) AS products, avg(price) AS mean_price, median(price) A
 FROM products GROUP BY category
 """
 
-CATEGORY_GENDER_PRICE_BOXES = f"""{PRODUCTS}, shelves AS (
-    SELECT category, gender, price FROM products WHERE gender != 'Other'
-    UNION ALL SELECT category, 'All', price FROM products
-), quartiles AS (
-    SELECT category, gender,
-           quantile_cont(price, 0.25) AS q1, median(price) AS median, quantile_cont(price, 0.75) AS q3
-    FROM shelves GROUP BY ALL
-), fenced AS (
-    SELECT *, price BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9 AS inside
-    FROM shelves JOIN quartiles USING (category, gender)
-)
-SELECT category, gender, count(*) AS products, q1, median, q3, min(price) FILTER (inside) AS low_whisker,
-       max(price) FILTER (inside) AS high_whisker, count(*) FILTER (NOT inside) AS outliers
-FROM fenced GROUP BY ALL
+_SHELVES = """
+SELECT category, gender, price AS x FROM products WHERE gender != 'Other'
+UNION ALL SELECT category, 'All', price FROM products
+"""
+
+CATEGORY_GENDER_PRICE_BOXES = PRODUCTS + boxes(_SHELVES, "category, gender", "products")
+
+_PRICES = f"SELECT unnest(['price', 'log_price']) AS measure, unnest([price, {log1p('price')}]) AS x FROM used"
+
+CATALOGUE_PRICE_HISTOGRAMS = PRODUCTS + histograms(_PRICES, "products")
+
+CATALOGUE_PRICE_BY_COLOR = f"""
+WITH colored AS (SELECT *, {bin_of("price")} AS y_bin FROM ({PRODUCT_COLORS_AND_DESCRIPTIONS}))
+SELECT x_measure, 'price' AS y_measure, x_bin, y_bin, count(*) AS products
+FROM (SELECT *, {bin_of("x", "PARTITION BY x_measure")} AS x_bin
+      FROM (UNPIVOT colored ON red, green, blue INTO NAME x_measure VALUE x))
+GROUP BY ALL
 """
 
 PRICE_BY_MATERIAL = f"""{PRODUCTS}, namesakes AS (

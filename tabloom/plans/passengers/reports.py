@@ -37,6 +37,13 @@ def passenger_pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return _measure_pairs(log1p_columns(read_labelled_passengers(spark, data_dir), SPENDS))
 
 
+@job
+def passenger_spend_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much passengers spend in total, in 50 bins on the plain and on the log scale."""
+    counts = histograms(read_labelled_passengers(spark, data_dir), ["total_spend", "log_total_spend"])
+    return counts.withColumnRenamed("n", "passengers")
+
+
 @job
 def passenger_explore_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: RunDate = None
@@ -52,6 +59,6 @@ def passenger_explore_report(
         "raw_pair_grid": lambda: _measure_pairs(passengers),
         "log_pair_grid": lambda: _measure_pairs(logged),
         "densities": lambda: density_curves(passengers, [*MEASURES, *(f"log_{name}" for name in SPENDS)]),
-        "total_spend_histograms": lambda: histograms(passengers, ["total_spend", "log_total_spend"]),
+        "passenger_spend_histograms": lambda: passenger_spend_histograms(spark, data_dir),
     }
     return RunFolder.dated(spark, output_dir, "passenger_explore", run_date).write_reports(reports)["two_way_counts"]

@@ -1,10 +1,10 @@
 """What the passenger jobs return, stated independently in DuckDB SQL. The tests compare the two."""
 
+from tabloom.plans.chart_sql import bin_of, boxes, histograms, log1p
 from tabloom.sources.schemas import SPENDS
 
 MEASURES = ("age", *SPENDS)
 CATEGORIES = ("home_planet", "cryo_sleep", "destination", "deck", "deck_side")
-LOG = "CASE WHEN {0} > -1 THEN ln(1 + {0}) END"
 
 PASSENGERS = f"""
 WITH passengers AS (
@@ -21,36 +21,32 @@ WITH passengers AS (
 ), train AS (
     SELECT * FROM passengers WHERE origin = 'train'
 ), logged AS (
-    SELECT * REPLACE ({", ".join(f"{LOG.format(name)} AS {name}" for name in (*SPENDS, "total_spend"))}) FROM train
+    SELECT * REPLACE ({", ".join(f"{log1p(name)} AS {name}" for name in (*SPENDS, "total_spend"))}) FROM train
 )
 """
 
 PASSENGER_FEATURES = f"""{PASSENGERS}
 SELECT origin, passenger_id, member_no, home_planet, cryo_sleep, destination, deck, deck_num, deck_side, age,
        total_spend,
-       {", ".join(f"{LOG.format(name)} AS log_{name}" for name in (*SPENDS, "total_spend", "member_no", "deck_num"))},
+       {", ".join(f"{log1p(name)} AS log_{name}" for name in (*SPENDS, "total_spend", "member_no", "deck_num"))},
        transported
 FROM passengers
 """
 
-PASSENGER_BOXES_BY_OUTCOME = f"""{PASSENGERS}, cells AS (
-    SELECT measure, transported, x FROM (UNPIVOT logged ON {", ".join(MEASURES)}, total_spend INTO NAME measure VALUE x)
-), quartiles AS (
-    SELECT measure, transported, quantile_cont(x, 0.25) AS q1, median(x) AS median, quantile_cont(x, 0.75) AS q3
-    FROM cells GROUP BY ALL
-), fenced AS (
-    SELECT *, x BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9 AS inside
-    FROM cells JOIN quartiles USING (measure, transported)
-)
-SELECT measure, transported, count(*) AS passengers, q1, median, q3, min(x) FILTER (inside) AS low_whisker,
-       max(x) FILTER (inside) AS high_whisker, count(*) FILTER (NOT inside) AS outliers
-FROM fenced GROUP BY ALL
+_CELLS = f"UNPIVOT logged ON {', '.join(MEASURES)}, total_spend INTO NAME measure VALUE x"
+
+PASSENGER_BOXES_BY_OUTCOME = PASSENGERS + boxes(_CELLS, "measure, transported", "passengers")
+
+_TOTALS = """
+SELECT 'total_spend' AS measure, total_spend AS x FROM train UNION ALL SELECT 'log_total_spend', total_spend FROM logged
 """
 
+PASSENGER_SPEND_HISTOGRAMS = PASSENGERS + histograms(_TOTALS, "passengers")
+
 PASSENGER_PAIR_GRID = f"""{PASSENGERS}, binned AS (
     SELECT passenger_id, measure, list_position({list(MEASURES)}, measure) AS position,
-           least(coalesce(floor(50 * (x - min(x) OVER m) / nullif(max(x) OVER m - min(x) OVER m, 0)), 0), 49) AS bin
-    FROM (UNPIVOT logged ON {", ".join(MEASURES)} INTO NAME measure VALUE x) WINDOW m AS (PARTITION BY measure)
+           {bin_of("x", "PARTITION BY measure")} AS bin
+    FROM ({_CELLS})
 )
 SELECT a.measure AS x_measure, b.measure AS y_measure, a.bin::INT AS x_bin, b.bin::INT AS y_bin, count(*) AS passengers
 FROM binned a JOIN binned b ON a.passenger_id = b.passenger_id AND a.position < b.position GROUP BY ALL

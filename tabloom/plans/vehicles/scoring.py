@@ -2,41 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.features.base import PREDICTION
+from tabloom.features.base import PREDICTION, Bundle, Derived
 from tabloom.features.imputing import MeanImputer
 from tabloom.models.linear import Ridge
 from tabloom.plans import job
 from tabloom.sources.outputs import RunDate, RunFolder
 from tabloom.sources.tables import read_table
 
-MODEL_INPUTS = """
-    SELECT *,
-           log1p(milage) AS log_milage,
-           accident <=> 'Damage on record' AS damaged,
-           clean_title <=> 'Yes' AS has_clean_title
-    FROM __THIS__
-"""
+MODEL_INPUTS = {
+    "log_milage": "log1p(milage)",
+    "damaged": "accident <=> 'Damage on record'",
+    "has_clean_title": "clean_title <=> 'Yes'",
+}
 
 
-def save_price_model(listings: DataFrame, path: str) -> None:
-    """Fit ridge regression of log price on year, milage, damage and title, and save it with its fill values."""
+def fit_price_model(listings: DataFrame) -> Bundle:
+    """Ridge regression of log price on year, milage, damage and title, together with its fill values."""
     stages = [
-        SQLTransformer(statement=MODEL_INPUTS),
+        Derived(MODEL_INPUTS),
         MeanImputer(["model_year", "log_milage"]),
         Ridge("log_price", ["model_year", "log_milage", "damaged", "has_clean_title"]),
     ]
     priced = listings.where("price > -1").withColumn("log_price", F.log1p("price"))
-    Pipeline(stages=stages).fit(priced).write().overwrite().save(path)
+    return Bundle(Pipeline(stages=stages).fit(priced))
 
 
 def price_listings(listings: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_price`` to a batch or a stream of listings, from the saved model alone."""
-    return PipelineModel.load(path).transform(listings).withColumn("predicted_price", F.expm1(PREDICTION))
+    return Bundle.load(path).transform(listings).withColumn("predicted_price", F.expm1(PREDICTION))
 
 
 @job
@@ -50,6 +47,6 @@ def saved_model_scoring(
     run = RunFolder.dated(spark, output_dir, "vehicle_scoring", run_date)
     test = read_table(spark, data_dir, "vehicles_test")
     if not stored:
-        save_price_model(read_table(spark, data_dir, "vehicles_train"), run.path("model"))
+        run.save_model("model", fit_price_model(read_table(spark, data_dir, "vehicles_train")))
     prices = price_listings(test, run.path("model")).selectExpr("id", "predicted_price AS price")
     return run.write_csv("test_predictions", prices).withColumnRenamed("price", "predicted_price")

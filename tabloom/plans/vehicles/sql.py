@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from tabloom.plans.chart_sql import bin_of, boxes, histograms, log1p
 from tabloom.sources.schemas import VEHICLES, without
 
 RAW = tuple(without(VEHICLES, "id", "price"))
@@ -126,36 +127,30 @@ SELECT replace(column_name, 'litres', 'displacement') AS feature, listings, rho,
 FROM correlations
 """
 
-_BIN = """CASE WHEN {0} IS NOT NULL THEN least(coalesce(floor(
-    50 * ({0} - min({0}) OVER w) / nullif(max({0}) OVER w - min({0}) OVER w, 0)), 0), 49)::INT END"""
-
 VEHICLE_PRICE_BY_FEATURE = f"""{_CORRELATIONS}, grouped AS (
-    SELECT column_name AS feature, if(column_name = 'milage', {_BIN.format("number")}::TEXT, level) AS level, price
+    SELECT column_name AS feature, price,
+           if(column_name = 'milage', {bin_of("number", "PARTITION BY column_name")}::TEXT, level) AS level
     FROM cells JOIN correlations USING (column_name) WHERE abs(rho) > 0.1 AND column_name IN {RAW}
-    WINDOW w AS (PARTITION BY column_name)
 )
 SELECT feature, level, count(*) AS listings, avg(price) AS mean_price, stddev_samp(price) AS std_price,
        quantile_cont(price, 0.25) AS q1, median(price) AS median, quantile_cont(price, 0.75) AS q3
 FROM grouped GROUP BY 1, 2
 """
 
+_LOG_PRICES = f"SELECT model_year, {log1p('price')} AS x FROM vehicles_train WHERE model_year IS NOT NULL"
+
+VEHICLE_LOG_PRICE_BOXES = boxes(_LOG_PRICES, "model_year", "listings")
+
 VEHICLE_EXPLORE_REPORT = f"""{LISTINGS}, cells AS ({_cells("train", ("price", "model_year", "milage", "engine_hp"))}),
 measures AS (
-    SELECT column_name AS measure, number AS x FROM cells WHERE number IS NOT NULL
-    UNION ALL SELECT 'log_' || column_name, ln(1 + number) FROM cells WHERE number > -1 AND column_name != 'model_year'
-), binned AS (
-    SELECT measure, x, {_BIN.format("x")} AS bin FROM measures WINDOW w AS (PARTITION BY measure)
-), bins AS (
-    SELECT measure, min(x) AS low, max(x) - min(x) AS span, unnest(range(50))::INT AS bin FROM measures GROUP BY 1
+    SELECT column_name AS measure, number AS x FROM cells
+    UNION ALL SELECT 'log_' || column_name, {log1p("number")} FROM cells WHERE column_name != 'model_year'
 )
-SELECT measure, bin, low + bin * span / 50 AS lower_edge, low + (bin + 1) * span / 50 AS upper_edge,
-       count(x) AS listings
-FROM bins LEFT JOIN binned USING (measure, bin) GROUP BY ALL
+{histograms("FROM measures", "listings")}
 """
 
 VEHICLE_ANOMALY_SCORES = f"""{LISTINGS}, binned AS (
-    SELECT * REPLACE ({_BIN.format("model_year")} AS model_year, {_BIN.format("log_milage")} AS milage)
-    FROM (SELECT *, CASE WHEN milage > -1 THEN ln(1 + milage) END AS log_milage FROM train) WINDOW w AS ()
+    SELECT * REPLACE ({bin_of("model_year")} AS model_year, {bin_of(log1p("milage"))} AS milage) FROM train
 ), terms AS (
     SELECT id, column_name,
            ln(count(*) OVER (PARTITION BY column_name) / count(*) OVER (PARTITION BY column_name, level)) AS term
@@ -169,6 +164,13 @@ SELECT id, model_year, price, score, score > avg(score) OVER () + 3 * stddev_pop
 FROM scores JOIN train USING (id) WINDOW w AS (ORDER BY round(score, 9) DESC, id)
 """
 
+VEHICLE_ANOMALY_MAP = f"""
+SELECT model_year_bin, price_bin, count(*) AS listings, avg(score) AS mean_score, max(score) AS max_score
+FROM (SELECT score, {bin_of("model_year")} AS model_year_bin, {bin_of("price")} AS price_bin
+      FROM ({VEHICLE_ANOMALY_SCORES}))
+WHERE model_year_bin IS NOT NULL GROUP BY ALL
+"""
+
 _Z = "coalesce(({0} - avg({0}) OVER ()) / nullif(stddev_samp({0}) OVER (), 0), 0) AS {0}_z"
 
 VEHICLE_POOLED_STANDARDIZE = f"""{LISTINGS}

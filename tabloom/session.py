@@ -58,10 +58,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partition_count(stored: DataFrame) -> int:
+    """The number of tasks that read a table or a materialised result."""
+    return stored.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of stored rows that have too few splits. A large input is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 2 * partition_count(scan) <= cores else scan
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

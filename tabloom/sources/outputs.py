@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.session import concurrently, fresh_folder
@@ -61,6 +62,10 @@ class RunFolder:
 
         return dict(zip(reports, concurrently(self.spark, [partial(publish, output) for output in reports])))
 
+    def save_model(self, output: str, model: MLWritable) -> None:
+        """Save a fitted model, to be loaded from ``path(output)``."""
+        model.write().overwrite().save(self.path(output))
+
     def read(self, output: str, schema: str) -> DataFrame:
         """Read the declared columns of a Parquet output of this run, without touching other runs."""
         return self.spark.read.schema(schema).parquet(self.path(output))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.plans import job
-from tabloom.plans.vehicles.scoring import price_listings, save_price_model
+from tabloom.plans.vehicles.scoring import fit_price_model, price_listings
 from tabloom.session import fresh_folder
 from tabloom.sources.deliveries import accepted, parse_records, refused
+from tabloom.sources.outputs import RunFolder
 from tabloom.sources.schemas import VEHICLES
 from tabloom.sources.tables import exists, read_table, stream_table
 from tabloom.streaming.keyed_table import KeyedTable, drain, write_batch
@@ -39,14 +40,18 @@ def vehicle_csv_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 @job
-def stream_vehicle_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Price each arriving listing exactly once, with a model that is saved before the first batch and never refitted."""
-    folder = f"{output_dir or fresh_folder(spark)}/vehicle_prices"
-    model, checkpoint, table = (f"{folder}/{part}" for part in ("model", "checkpoint", "table"))
+def stream_vehicle_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: int = 1
+) -> DataFrame:
+    """Price each arriving listing exactly once, with a model that is saved before the first batch.
+
+    A version's model is never refitted. A new version fits a new one and prices all listings in a table of its own.
+    """
+    run = RunFolder.versioned(spark, output_dir, "vehicle_prices", version)
     arriving = stream_table(spark, data_dir, "vehicles_test")
-    if not exists(spark, checkpoint):
-        save_price_model(read_table(spark, data_dir, "vehicles_train"), model)
-    prices = price_listings(arriving, model).select("id", "brand", "model", "predicted_price")
-    writer = prices.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start(table).awaitTermination()
-    return spark.read.schema(prices.schema).parquet(table)
+    if not exists(spark, run.path("checkpoint")):
+        run.save_model("model", fit_price_model(read_table(spark, data_dir, "vehicles_train")))
+    prices = price_listings(arriving, run.path("model")).select("id", "brand", "model", "predicted_price")
+    writer = prices.writeStream.format("parquet").option("checkpointLocation", run.path("checkpoint"))
+    writer.trigger(availableNow=True).start(run.path("table")).awaitTermination()
+    return spark.read.schema(prices.schema).parquet(run.path("table"))

@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tabloom.models import blocks, distributions
+from tabloom.models import blocks, boosting, distributions
 from tabloom.models.blending import non_negative_solution
 from tabloom.models.boosting import BoostedTrees, Boosting
 from tabloom.models.support_vectors import SupportVectors
@@ -44,7 +44,8 @@ def test_each_level_takes_the_split_that_removes_the_most_loss():
         assert removed(level, features[level], cuts[level]) == pytest.approx(best)
 
 
-def test_leaf_values_and_predictions_come_from_all_rows(planted):
+def test_leaf_values_and_predictions_come_from_all_rows(planted, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_BATCH_TREES", 1)
     settings = Boosting(rounds=3, depth=2, rate=0.6, l2=2)
     model = BoostedTrees("y", ["id"], [settings]).fit(planted)
     x, table = as_arrays(model.transform(planted))
@@ -72,7 +73,7 @@ def test_boosting_learns_an_interaction_whatever_the_row_order(planted):
 def test_boosting_stops_on_noise_and_on_time(planted):
     noise = planted.selectExpr("id", "features", "pmod(hash(id, 99), 100) AS y")
     assert BoostedTrees("y", ["id"], [Boosting(rounds=2000)], patience=10).fit(noise).rounds[0] < 30
-    assert BoostedTrees("y", ["id"], [Boosting(rounds=2000)], seconds=0).fit(planted).rounds == [10]
+    assert BoostedTrees("y", ["id"], [Boosting(rounds=2000)], seconds=0).fit(planted).rounds == [boosting.MAX_BATCH_TREES]
 
 
 def test_a_folds_labels_do_not_reach_its_own_predictions(planted):
