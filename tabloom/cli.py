@@ -40,7 +40,9 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(function).replace("%", "%%")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
+        command.add_argument(
+            "--save", help="write the result to this new Parquet folder instead of showing its first rows"
+        )
         for option in OPTIONS:
             if option in inspect.signature(function).parameters:
                 command.add_argument("--" + option.replace("_", "-"), default=argparse.SUPPRESS, **OPTIONS[option])

@@ -51,7 +51,10 @@ class MeanImputer(Learner):
 
     def _fit(self, rows: DataFrame) -> MeanFillModel:
         weight = quoted(self.weight) if self.weight else 1
-        means = [F.expr(f"sum({weight} * double({x})) / sum(IF({x} IS NULL, NULL, {weight}))") for x in map(quoted, self.columns)]
+        means = [
+            F.expr(f"sum({weight} * double({x})) / sum(IF({x} IS NULL, NULL, {weight}))")
+            for x in map(quoted, self.columns)
+        ]
         found = {fit: values for fit, *values in rows.groupBy(fit_number(self.by)).agg(*means).collect()}
         return MeanFillModel(dict(zip(self.columns, zip(*by_fit(found, [None] * len(means))))), self.by)
 
@@ -76,7 +79,9 @@ class ModeImputer(Learner):
 
     def _fit(self, rows: DataFrame) -> ModeFillModel:
         commonest = F.min_by("level", F.struct(-F.col("n"), level_number(rows), "level"))
-        return ModeFillModel(dict(level_counts(rows, self.columns).dropna().groupBy("column_name").agg(commonest).collect()))
+        return ModeFillModel(
+            dict(level_counts(rows, self.columns).dropna().groupBy("column_name").agg(commonest).collect())
+        )
 
 
 @dataclass(eq=False)
@@ -87,7 +92,9 @@ class ModeFillModel(Fitted):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         types = dict(rows.dtypes)
-        return rows.withColumns({name: F.coalesce(name, F.lit(level).cast(types[name])) for name, level in self.modes.items()})
+        return rows.withColumns(
+            {name: F.coalesce(name, F.lit(level).cast(types[name])) for name, level in self.modes.items()}
+        )
 
 
 @dataclass(eq=False)
@@ -269,5 +276,7 @@ class TableImputer(Learner):
             raise ValueError(f"unknown strategy {self.strategy!r}; choose one of {', '.join(strategies)} or None")
         if self.strategy == "knn" and not self.keys:
             raise ValueError("strategy 'knn' needs the key columns")
-        learners = [learner for learner in (ModeImputer(self.categorical), strategies[self.strategy]) if learner.columns]
+        learners = [
+            learner for learner in (ModeImputer(self.categorical), strategies[self.strategy]) if learner.columns
+        ]
         return PipelineModel(concurrently(rows.sparkSession, [partial(learner.fit, rows) for learner in learners]))

@@ -112,7 +112,7 @@ class Blocks:
         return self._gather(self._map(step, keep_blocks=False))
 
     def advance(self, step: Callable[[Block], Sums]) -> Sums:
-        """Like ``total``, but keep what ``step`` changes in the blocks. It must be deterministic, as it may be rerun."""
+        """Like ``total``, but keep what ``step`` changes. It must be deterministic, as a lost task reruns it."""
         self._passes += 1
         previous, mapped = self._frame, self._map(step, keep_blocks=True)
         self._frame = materialize(mapped) if self._passes % PASSES_PER_CHECKPOINT == 0 else mapped.persist()

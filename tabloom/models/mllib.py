@@ -27,7 +27,9 @@ from tabloom.session import concurrently, materialize
 Recipe = Callable[[int, int], Estimator]
 
 
-def forest(trees: int, depth: int, features_per_split: str = "all", bootstrap: bool = True, min_leaf_share: float = 0.001) -> Recipe:
+def forest(
+    trees: int, depth: int, features_per_split: str = "all", bootstrap: bool = True, min_leaf_share: float = 0.001
+) -> Recipe:
     """Averaged regression trees. On a 0/1 label they split as by Gini impurity and predict the share of 1."""
     return lambda size, seed: RandomForestRegressor(
         numTrees=trees,
@@ -41,7 +43,9 @@ def forest(trees: int, depth: int, features_per_split: str = "all", bootstrap: b
 
 def logistic(penalty: float = 1.0, tolerance: float = 1e-14) -> Recipe:
     """Minimises the summed log loss plus half ``penalty`` times the summed squared weights."""
-    return lambda size, seed: LogisticRegression(regParam=penalty / size, standardization=False, tol=tolerance, maxIter=500)
+    return lambda size, seed: LogisticRegression(
+        regParam=penalty / size, standardization=False, tol=tolerance, maxIter=500
+    )
 
 
 def _vector(rows: DataFrame) -> Column:
@@ -67,7 +71,9 @@ class MLlibLearner(Learner):
 
     def _fit(self, rows: DataFrame) -> MLlibModel:
         columns = _vector(rows).alias(FEATURES), F.col(self.label).cast("double").alias("label")
-        examples = rows.dropna(subset=self.label).select(F.xxhash64(*self.keys).alias("key"), fit_number(self.by), *columns)
+        examples = rows.dropna(subset=self.label).select(
+            F.xxhash64(*self.keys).alias("key"), fit_number(self.by), *columns
+        )
         if self.pool_equal_rows:
             pooled = F.avg("label").alias("label"), F.count("*").alias("weight"), F.min("key").alias("key")
             examples = materialize(examples.groupBy("_fit", FEATURES).agg(*pooled))

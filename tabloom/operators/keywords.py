@@ -24,7 +24,9 @@ def _match_by_join(rows: DataFrame, text: str, keywords: DataFrame, name: str) -
         .distinct()
         .selectExpr("_text", f"explode(sequence({shortest}, {longest})) AS size")
         .where("size <= length(_text)")
-        .selectExpr("_text", "explode(transform(sequence(0, length(_text) - size), i -> substr(_text, i + 1, size))) AS keyword")
+        .selectExpr(
+            "_text", "explode(transform(sequence(0, length(_text) - size), i -> substr(_text, i + 1, size))) AS keyword"
+        )
     )
     ranks = keywords.groupBy("keyword").agg(F.min("keyword_no").alias("keyword_no"))
     found = attach(substrings, ranks, ["keyword"], "inner")

@@ -44,7 +44,9 @@ def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: st
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     # Salts come from stored row ids: identical rows are spread too, and a retried task deals them the same way.
     digest = F.xxhash64(*on).alias("_digest")
-    table = table.select("*", F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on)).alias("_digest"))
+    table = table.select(
+        "*", F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on)).alias("_digest")
+    )
     rows = materialize(rows.select("*", digest, F.monotonically_increasing_id().alias("_row")))
     share = max(ROWS_PER_SALT, rows.count() // MAX_HOT_KEYS)
     # Fewer than MAX_HOT_KEYS digests can exceed the share, which bounds this broadcast.

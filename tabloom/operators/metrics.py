@@ -112,7 +112,11 @@ def roc_curves(scored: DataFrame, by: Sequence[str], truth: str, score: str) ->
 def auroc_scores(scored: DataFrame, by: Sequence[str], truth: str, score: str) -> DataFrame:
     """Per group: the count ``n`` and the exact area under the ROC curve as ``score``, null if a class is absent."""
     area = "try_divide(sum(neg * (pos_upto - pos / 2)), double(sum(pos)) * sum(neg))"
-    return _score_steps(scored, by, truth, score).groupBy(*by).agg(F.expr("sum(pos + neg) AS n"), F.expr(f"{area} AS score"))
+    return (
+        _score_steps(scored, by, truth, score)
+        .groupBy(*by)
+        .agg(F.expr("sum(pos + neg) AS n"), F.expr(f"{area} AS score"))
+    )
 
 
 def fold_scores(scored: DataFrame, by: Sequence[str], truth: str, prediction: str, scorer: Scorer) -> DataFrame:

@@ -48,7 +48,9 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amo
         ranged = join_null_safe(ranged, F.broadcast(_edge_totals(ranged, by, amounts)), ["_range", *by])
     totals = []
     for index, name in enumerate(amounts):
-        upto, whole = (f"sum({quoted(name)}) OVER ({piece} AND {end})" for end in ("CURRENT ROW", "UNBOUNDED FOLLOWING"))
+        upto, whole = (
+            f"sum({quoted(name)}) OVER ({piece} AND {end})" for end in ("CURRENT ROW", "UNBOUNDED FOLLOWING")
+        )
         if spans_ranges:
             upto, whole = f"{upto} + coalesce(_before_{index}, 0)", f"coalesce(_total_{index}, {whole})"
         totals += [f"{upto} AS {quoted(name + '_upto')}", f"{whole} AS {quoted(name + '_total')}"]

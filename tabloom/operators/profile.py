@@ -13,7 +13,14 @@ from tabloom.functions.text import word_count
 from tabloom.operators.lookup import attach
 from tabloom.operators.ordering import place
 from tabloom.operators.quantiles import approximate_quartiles, describe_counts
-from tabloom.operators.reshape import level_number, melt_levels, melt_measures, melt_pairs, numeric_columns, union_tagged
+from tabloom.operators.reshape import (
+    level_number,
+    melt_levels,
+    melt_measures,
+    melt_pairs,
+    numeric_columns,
+    union_tagged,
+)
 from tabloom.session import materialize, small_frame
 
 # Distinct-count sketches have 2^14 registers, for a standard error under 1%.
@@ -122,7 +129,9 @@ def approximate_overview(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     numbers = measures.groupBy(F.col("measure").alias("column_name")).agg(
         F.min("value").alias("min_value"), *approximate_quartiles("value"), F.max("value").alias("max_value")
     )
-    return _for_every_column(report.join(numbers, "column_name", "left"), rows.columns, ["non_null", "distinct_estimate"])
+    return _for_every_column(
+        report.join(numbers, "column_name", "left"), rows.columns, ["non_null", "distinct_estimate"]
+    )
 
 
 def _type_family(kind: DataType) -> str:
@@ -161,7 +170,9 @@ def type_report(sources: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
     is_text, ratio, levels = F.col("stored_type") == "text", F.col("distinct_ratio"), F.col("levels")
     is_prose = is_text & (F.col("mean_words") >= FREE_TEXT_WORDS) & (ratio >= FREE_TEXT_DISTINCT_RATIO)
-    problem = F.when(levels == 2, "binary").when(is_text | (levels <= MAX_CLASSES), "multiclass").otherwise("regression")
+    problem = (
+        F.when(levels == 2, "binary").when(is_text | (levels <= MAX_CLASSES), "multiclass").otherwise("regression")
+    )
     return (
         declared.join(apparent, ["origin", "column_name"], "left")
         .withColumn("special_type", F.when(is_prose, "free_text").when(ratio == 1, "identifier"))

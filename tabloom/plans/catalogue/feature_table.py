@@ -43,7 +43,9 @@ def product_features(products: DataFrame) -> DataFrame:
         rows.sparkSession,
         [lambda: _dearest_category(rows), lambda: rows.agg(F.min("gender")).first()[0], lambda: Lookup.of(per_name)],
     )
-    dummies = F.array_compact(F.array(_dummy("productCategory_", "category", category), _dummy("gender_", "gender", gender)))
+    dummies = F.array_compact(
+        F.array(_dummy("productCategory_", "category", category), _dummy("gender_", "gender", gender))
+    )
     flags = F.sort_array(F.array_union(dummies, F.coalesce("materials", F.array())))
     return materials.attach(rows.where(F.col("category") != OTHER), ["product_name"]).select(
         "row_no", "product_id", F.log1p("price").alias("log_price"), flags.alias("flags")

@@ -28,9 +28,9 @@ def _ranked(report: DataFrame, amount: str, name: str) -> DataFrame:
 def category_prices(products: DataFrame) -> DataFrame:
     """Price statistics per category of classified products, ranked by median price."""
     mean_log = F.expr("sum(n * log1p(value)) / sum(IF(value > -1, n, NULL)) AS mean_log_price")
-    report = describe(products, ["category"], "price", [mean_log]).selectExpr(
-        "category", "n AS products", "mean AS mean_price", "median AS median_price", "std AS std_price", "mean_log_price"
-    )
+    prices = (f"{name} AS {name}_price" for name in ("mean", "median", "std"))
+    described = describe(products, ["category"], "price", [mean_log])
+    report = described.selectExpr("category", "n AS products", *prices, "mean_log_price")
     return _ranked(report, "median_price", "category")
 
 

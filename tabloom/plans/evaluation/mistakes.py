@@ -10,7 +10,13 @@ from tabloom.operators.correlation import cohort_mean_gaps, correlation_matrix
 from tabloom.operators.reshape import log1p_columns
 from tabloom.plans import job
 from tabloom.plans.evaluation.classifier_runs import CALL, TRUTH
-from tabloom.plans.passengers.manifest import CORE_FEATURES, KEY, MEASURES, read_labelled_passengers, scale_core_features
+from tabloom.plans.passengers.manifest import (
+    CORE_FEATURES,
+    KEY,
+    MEASURES,
+    read_labelled_passengers,
+    scale_core_features,
+)
 from tabloom.session import materialize
 from tabloom.sources.outputs import RunFolder
 from tabloom.sources.schemas import SPENDS
@@ -39,7 +45,9 @@ def feature_gaps(calls: DataFrame, passengers: DataFrame) -> DataFrame:
 
 def cohort_correlations(calls: DataFrame, passengers: DataFrame) -> DataFrame:
     """Per model, the correlation matrices of the right and of the wrong cohort."""
-    cohorts = calls.join(log1p_columns(passengers, SPENDS), KEY).withColumn("cohort", F.expr("IF(is_correct, 'right', 'wrong')"))
+    cohorts = calls.join(log1p_columns(passengers, SPENDS), KEY).withColumn(
+        "cohort", F.expr("IF(is_correct, 'right', 'wrong')")
+    )
     return correlation_matrix(cohorts, COMPARED, ["model_name", "cohort"]).withColumnRenamed("n", "passengers")
 
 
@@ -47,7 +55,9 @@ def cohort_projection(calls: DataFrame, passengers: DataFrame) -> DataFrame:
     """Every call with its passenger's place on the first two principal components of the run's passengers."""
     scaled = scale_core_features(passengers)
     projection = PrincipalComponents(CORE_FEATURES).fit(scaled.join(calls, KEY, "left_semi"))
-    return projection.transform(calls.join(scaled, KEY)).select("model_name", *KEY, "pc1", "pc2", TRUTH, CALL, "is_correct")
+    return projection.transform(calls.join(scaled, KEY)).select(
+        "model_name", *KEY, "pc1", "pc2", TRUTH, CALL, "is_correct"
+    )
 
 
 @job

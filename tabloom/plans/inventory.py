@@ -15,11 +15,15 @@ from tabloom.session import concurrently
 from tabloom.sources.tables import read_table
 
 
-def _per_table(spark: SparkSession, data_dir: str, names: Sequence[str], report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _per_table(
+    spark: SparkSession, data_dir: str, names: Sequence[str], report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     def on_table(name: str) -> DataFrame:
         return report(read_table(spark, data_dir, name))
 
-    return union_tagged(dict(zip(names, concurrently(spark, [partial(on_table, name) for name in names]))), "table_name")
+    return union_tagged(
+        dict(zip(names, concurrently(spark, [partial(on_table, name) for name in names]))), "table_name"
+    )
 
 
 @job

@@ -66,5 +66,15 @@ def scale_core_features(passengers: DataFrame) -> DataFrame:
 @job
 def passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each passenger's member number, cabin fields, total spend and logs, dropping and filling nothing."""
-    plain = ["member_no", "home_planet", "cryo_sleep", "destination", "deck", "deck_num", "deck_side", "age", "total_spend"]
+    plain = [
+        "member_no",
+        "home_planet",
+        "cryo_sleep",
+        "destination",
+        "deck",
+        "deck_num",
+        "deck_side",
+        "age",
+        "total_spend",
+    ]
     return read_passengers(spark, data_dir).select(*POOLED_KEY, *plain, *LOG_FEATURES, LABEL)

@@ -81,7 +81,9 @@ def read_sources(spark: SparkSession, data_dir: str, *origins: str) -> DataFrame
 def with_engine_numbers(listings: DataFrame) -> DataFrame:
     """Add ``displacement`` and ``engine_hp``, each 0 if the engine text does not give it."""
     engine = F.col("engine")
-    return listings.withColumns({"displacement": extract_number(engine, LITRES, 0), "engine_hp": extract_number(engine, POWER, 0)})
+    return listings.withColumns(
+        {"displacement": extract_number(engine, LITRES, 0), "engine_hp": extract_number(engine, POWER, 0)}
+    )
 
 
 def clean_features(listings: DataFrame, ignore_case: bool = False) -> DataFrame:
@@ -104,7 +106,7 @@ def clean_features(listings: DataFrame, ignore_case: bool = False) -> DataFrame:
 
 
 def stacking_features(listings: DataFrame, null_level: str | None = NO_ENTRY) -> DataFrame:
-    """Keep the raw texts as categories, flag a clean title, and add ``horsepower`` and ``displacement``, -1 if absent."""
+    """Keep the raw texts, flag a clean title, and add ``horsepower`` and ``displacement``, -1 if absent."""
     engine = F.col("engine")
     return listings.withColumns(
         {
@@ -118,13 +120,13 @@ def stacking_features(listings: DataFrame, null_level: str | None = NO_ENTRY) ->
 
 
 def weigh_extra_listings(pooled: DataFrame) -> DataFrame:
-    """Add the training ``weight``. The second source keeps only its priced listings, which get an ``id`` from their content."""
+    """Add the training ``weight``. Of the second source only priced listings stay, keyed by their content."""
     extra = collapse_copies(pooled.where("origin = 'extra' AND price IS NOT NULL"), "id", "weight", EXTRA_COPIES)
     return union_all([pooled.where("origin != 'extra'").withColumn("weight", F.lit(1)), extra])
 
 
 def label_low_prices(listings: DataFrame, name: str = "price_is_low") -> DataFrame:
-    """Add the ``upper_fence`` of all the prices, and a label that is 1 below it, 0 from it on and null without a price."""
+    """Add the ``upper_fence`` of all prices, and a label: 1 below it, 0 from it on, null without a price."""
     fence = F.lit(upper_fence(listings, "price")).cast("double")
     return listings.withColumns({"upper_fence": fence, name: (F.col("price") < fence).cast("int")})
 
@@ -132,7 +134,9 @@ def label_low_prices(listings: DataFrame, name: str = "price_is_low") -> DataFra
 @job
 def vehicle_clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the listings, and read gearbox, speeds, displacement, power, injection and cylinders out of their text."""
-    return clean_features(spread(read_origins(spark, data_dir, "vehicles"))).select(*POOLED_KEY, *CLEAN_FEATURES, "price")
+    return clean_features(spread(read_origins(spark, data_dir, "vehicles"))).select(
+        *POOLED_KEY, *CLEAN_FEATURES, "price"
+    )
 
 
 @job
@@ -147,7 +151,9 @@ def vehicle_pooled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def vehicle_low_price_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every priced listing as ordinary (1) or as a high outlier (0) by the upper interquartile fence."""
-    return label_low_prices(read_sources(spark, data_dir, "train", "extra").select(*POOLED_KEY, "price").dropna(subset="price"))
+    return label_low_prices(
+        read_sources(spark, data_dir, "train", "extra").select(*POOLED_KEY, "price").dropna(subset="price")
+    )
 
 
 @job
@@ -159,4 +165,6 @@ def vehicle_trial_sample(spark: SparkSession, data_dir: str, seed: int = SEED) -
 @job
 def vehicle_stratified_folds(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Deal the training listings into five shuffled folds that are balanced for every distinct price."""
-    return stratified_folds(read_table(spark, data_dir, "vehicles_train").select("id", "price"), KEY, ["price"], 5, seed)
+    return stratified_folds(
+        read_table(spark, data_dir, "vehicles_train").select("id", "price"), KEY, ["price"], 5, seed
+    )

@@ -54,7 +54,9 @@ class RunFolder:
         rows.write.save(self.path(output), format="csv", mode="overwrite", partitionBy=partition_by, **DIALECT)
         return self.spark.read.schema(rows.schema).options(**DIALECT, multiLine=True).csv(self.path(output))
 
-    def write_reports(self, reports: Mapping[str, Callable[[], DataFrame]], as_csv: bool = False) -> dict[str, DataFrame]:
+    def write_reports(
+        self, reports: Mapping[str, Callable[[], DataFrame]], as_csv: bool = False
+    ) -> dict[str, DataFrame]:
         """Build and write independent reports side by side, and return each as read back."""
 
         def publish(output: str) -> DataFrame:

@@ -21,7 +21,9 @@ def write_batch(rows: DataFrame, path: str, batch_no: int) -> None:
 
 def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "update") -> None:
     """Pass all that has arrived to ``handle``, batch by batch, and stop. The next call resumes from ``folder``."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = (
+        stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
+    )
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
@@ -63,7 +65,7 @@ class KeyedTable:
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Run a streaming aggregate over what has arrived, upserting its changed groups after each batch; return the table."""
+    """Upsert a streaming aggregate's changed groups after each batch that has arrived, and return the table."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
     drain(aggregate, folder, table.upsert)
     return table.read()

@@ -24,7 +24,9 @@ def vehicle_csv_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = f"{output_dir or fresh_folder(spark)}/vehicle_upsert"
     files = stream_table(spark, data_dir, "csv_files").where(F.col("dataset") == "vehicles")
     parsed = parse_records(files.select("file_id", "exported_at", "body"), VEHICLES, required=["id", "price"])
-    table = KeyedTable(spark, f"{folder}/table", accepted(parsed).schema, ["id"], ["exported_at", "file_id", "record_no"])
+    table = KeyedTable(
+        spark, f"{folder}/table", accepted(parsed).schema, ["id"], ["exported_at", "file_id", "record_no"]
+    )
     table.start_from(read_table(spark, data_dir, "vehicles_train"))
 
     def store(batch: DataFrame, batch_no: int) -> None:

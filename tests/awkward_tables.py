@@ -28,7 +28,14 @@ VEHICLE_CELLS = {
     "model_year": [1999, 2010, 2010, 2020, 2024, 99, 10000],
     "milage": [-101, -1, 0, 99, 100, 950, 51_000, 999_999],
     "fuel_type": ["Petrol", "–", "not supported", "– "],
-    "engine": ["300.0HP 3.5L V6 Cylinder", "2.0 Liter Turbo GDI", "6 Cyl, 221 HP, 2.6 L", "–", "Turbo–GDI 9.HP", "éGDI ٣L"],
+    "engine": [
+        "300.0HP 3.5L V6 Cylinder",
+        "2.0 Liter Turbo GDI",
+        "6 Cyl, 221 HP, 2.6 L",
+        "–",
+        "Turbo–GDI 9.HP",
+        "éGDI ٣L",
+    ],
     "transmission": ["8-Speed A/T", "06 -Speed manual", "Automatic", "semiautomatic", "M/T–", "–"],
     "ext_col": ["Black", "black", "Misty Teal"],
     "int_col": ["Grey"],
@@ -76,12 +83,25 @@ def _csv(dice: random.Random, table: str, rows: list[dict]) -> str:
 
 
 def _deliveries(dice: random.Random, tables: dict) -> list[dict]:
-    sources = {"catalogue": "catalogue", "vehicles": "vehicles_train", "extra": "vehicles_extra", "passengers": "passengers_train"}
+    sources = {
+        "catalogue": "catalogue",
+        "vehicles": "vehicles_train",
+        "extra": "vehicles_extra",
+        "passengers": "passengers_train",
+    }
     files = [("weather", "a,b\n1,2\n"), ("weather", "a,b\n1,2\n")]
     for dataset, table in sources.items():
         bodies = [_csv(dice, table, dice.choices(tables[table][:25], k=size)) for size in (0, 5, 20, 20, 20)]
         first, second, rest = bodies[1].split(",", 2)
-        broken = [None, None, "", "\r\n\n", f"{second},{rest}", f"{second},{first},{rest}", f'\n"{first}",{second},{rest}']
+        broken = [
+            None,
+            None,
+            "",
+            "\r\n\n",
+            f"{second},{rest}",
+            f"{second},{first},{rest}",
+            f'\n"{first}",{second},{rest}',
+        ]
         files += [(dataset, body) for body in (*bodies, bodies[2], *broken)]
     dice.shuffle(files)
     days = [datetime.datetime(2025, 3, day, tzinfo=datetime.UTC) for day in (1, 2, 3)]
@@ -103,10 +123,14 @@ def write_awkward_tables(folder, seed: int = 7) -> str:
             for number, word in ((5, "dress"), (1, "shirt"), (2, "sweatshirt"), (3, "short"), (9, "shirt"), (7, "kilt"))
         ],
         "vehicles_train": [
-            {**row, "id": 3 * at - 20, "price": dice.choice(prices)} for at, row in enumerate(_rows(dice, VEHICLE_CELLS, 120))
+            {**row, "id": 3 * at - 20, "price": dice.choice(prices)} for at, row in enumerate(
+                _rows(dice, VEHICLE_CELLS, 120)
+            )
         ],
         "vehicles_test": [
-            {**row, "id": at} for at, row in enumerate(_rows(dice, {**VEHICLE_CELLS, "brand": ["Alder", "New"], "int_col": [None]}, 60))
+            {**row, "id": at} for at, row in enumerate(
+                _rows(dice, {**VEHICLE_CELLS, "brand": ["Alder", "New"], "int_col": [None]}, 60)
+            )
         ],
         "vehicles_extra": _rows(dice, EXTRA_CELLS, 45),
         "base_oof": [
@@ -120,7 +144,9 @@ def write_awkward_tables(folder, seed: int = 7) -> str:
             for at, row in enumerate(_rows(dice, predictions, count))
         ],
         "passengers_train": [
-            {**row, "passenger_id": key, "transported": dice.random() < 0.5} for key, row in zip(ids, _rows(dice, PASSENGER_CELLS, 90))
+            {**row, "passenger_id": key, "transported": dice.random() < 0.5} for key, row in zip(
+                ids, _rows(dice, PASSENGER_CELLS, 90)
+            )
         ],
         "passengers_test": [
             {**row, "passenger_id": key}
@@ -137,7 +163,11 @@ def write_awkward_tables(folder, seed: int = 7) -> str:
             "predicted_transport": dice.random() < 0.5,
             "score": dice.choice([None, 0.0, 0.25, 0.25, 0.8, 1.0]),
         }
-        for run_no, day, models in ((1, 3, ["one class"]), (2, 10, ["a/b=c", "007"]), (3, 10, ["007", "", "tree", "Tree"]))
+        for run_no, day, models in (
+            (1, 3, ["one class"]),
+            (2, 10, ["a/b=c", "007"]),
+            (3, 10, ["007", "", "tree", "Tree"]),
+        )
         for model in models
         for key in dice.sample(ids[:100], 30)
     ]

@@ -25,7 +25,9 @@ def files(data_dir):
 
 def assert_holds(found, expected: list[dict]):
     assert expected
-    assert Counter(map(tuple, found.collect())) == Counter(tuple(row[name] for name in found.columns) for row in expected)
+    assert Counter(map(tuple, found.collect())) == Counter(
+        tuple(row[name] for name in found.columns) for row in expected
+    )
 
 
 def test_the_audit_describes_every_file(spark, data_dir, files):
@@ -45,7 +47,9 @@ def test_the_audit_describes_every_file(spark, data_dir, files):
 
 
 def test_catalogue_text_is_loaded_exactly(spark, data_dir, files, tmp_path):
-    assert_holds(loads.catalogue_csv_load(spark, data_dir, str(tmp_path)), accepted_records(files, "catalogue", ["row_no"]))
+    assert_holds(
+        loads.catalogue_csv_load(spark, data_dir, str(tmp_path)), accepted_records(files, "catalogue", ["row_no"])
+    )
     assert "wrong_cell_count" in set(pd.read_parquet(tmp_path / "catalogue_load" / "refused").reason)
 
 
@@ -73,7 +77,9 @@ def test_extra_listings_get_integers_and_distinct_keys(spark, data_dir, files):
 def test_every_refusal_has_its_reason(spark):
     # These files are made up, and broken on purpose.
     bodies = ["id,size\n1,2.5\n2\nNA,1\n3,large\n", "size,id\n1,2\n", None, "id,size"]
-    parsed = parse_records(small_frame(spark, enumerate(bodies), "file_id int, body string"), {"id": "int", "size": "double"}, ["id"])
+    parsed = parse_records(
+        small_frame(spark, enumerate(bodies), "file_id int, body string"), {"id": "int", "size": "double"}, ["id"]
+    )
     assert accepted(parsed).collect() == [(0, 1, 1, 2.5)]
     assert refused(parsed).collect() == [
         (0, 2, "wrong_cell_count", "2"),
@@ -87,4 +93,6 @@ def test_every_refusal_has_its_reason(spark):
 def test_a_very_long_cell_is_kept_whole(spark):
     note = 'a "b",\r\n' * 200_000
     body = 'note\n"' + note.replace('"', '""') + '"\n'
-    assert parse_records(small_frame(spark, [(1, body)], "file_id int, body string"), {"note": "string"}).first().note == note
+    assert parse_records(
+        small_frame(spark, [(1, body)], "file_id int, body string"), {"note": "string"}
+    ).first().note == note

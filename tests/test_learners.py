@@ -19,7 +19,9 @@ from tests.support import r_squared
 def planted(spark):
     """The label is the product of the first two features. The third is noise, and sometimes missing."""
     a, b, noise = (f"pmod(hash(id, {salt}), 200) / 100 - 1" for salt in range(3))
-    rows = spark.range(1500).selectExpr("id", "int(id % 3) AS fold", f"array({a}, {b}, IF(id % 9 = 0, NULL, {noise})) AS features")
+    rows = spark.range(1500).selectExpr(
+        "id", "int(id % 3) AS fold", f"array({a}, {b}, IF(id % 9 = 0, NULL, {noise})) AS features"
+    )
     return rows.selectExpr("*", "features[0] * features[1] + features[0] AS y")
 
 
@@ -67,13 +69,17 @@ def test_boosting_learns_an_interaction_whatever_the_row_order(planted):
 
     fixed = planted.selectExpr("id", "array(0.3D, features[1], features[2]) AS features")
     averaged = model.averaged_over(planted, ["id"], kept=[0]).transform(fixed)
-    np.testing.assert_allclose(as_arrays(averaged)[1].prediction, as_arrays(model.transform(fixed))[1].prediction.mean())
+    np.testing.assert_allclose(
+        as_arrays(averaged)[1].prediction, as_arrays(model.transform(fixed))[1].prediction.mean()
+    )
 
 
 def test_boosting_stops_on_noise_and_on_time(planted):
     noise = planted.selectExpr("id", "features", "pmod(hash(id, 99), 100) AS y")
     assert BoostedTrees("y", ["id"], [Boosting(rounds=2000)], patience=10).fit(noise).rounds[0] < 30
-    assert BoostedTrees("y", ["id"], [Boosting(rounds=2000)], seconds=0).fit(planted).rounds == [boosting.MAX_BATCH_TREES]
+    assert BoostedTrees(
+        "y", ["id"], [Boosting(rounds=2000)], seconds=0
+    ).fit(planted).rounds == [boosting.MAX_BATCH_TREES]
 
 
 def test_a_folds_labels_do_not_reach_its_own_predictions(planted):
@@ -102,7 +108,9 @@ def test_blocks_merge_in_levels_and_survive_losing_their_cache(spark, planted, m
 
 
 def test_a_kernel_separates_what_a_line_cannot(planted):
-    ring = planted.selectExpr("id", "fold", "slice(features, 1, 2) AS features", "hypot(features[0], features[1]) < 0.8 AS y")
+    ring = planted.selectExpr(
+        "id", "fold", "slice(features, 1, 2) AS features", "hypot(features[0], features[1]) < 0.8 AS y"
+    )
     model = SupportVectors("y", ["id"], gamma=2.0, landmarks=50, tolerance=0.01).fit(ring.where("fold > 0"))
     held_out = model.transform(ring.where("fold = 0")).toPandas()
     assert ((held_out.prediction > 0) == held_out.y).mean() > 0.95

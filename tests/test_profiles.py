@@ -56,7 +56,9 @@ def test_density_curves_follow_the_exact_kernel_estimate(spark, data_dir):
         prices = frame(data_dir, table).price
         values = (prices if measure == "price" else log1p(prices)).dropna().to_numpy()
         bandwidth, points = values.std(ddof=1) * len(values) ** -0.2, np.linspace(values.min(), values.max(), 200)
-        exact = np.exp(-(((points[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
+        exact = np.exp(
+            -(((points[:, None] - values) / bandwidth) ** 2) / 2
+        ).mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
         np.testing.assert_allclose(curve.x, points, atol=1e-9)
         np.testing.assert_allclose(curve.bandwidth, bandwidth)
         np.testing.assert_allclose(curve.density, exact, atol=0.001 * exact.max())
@@ -66,8 +68,15 @@ def test_the_type_report_shows_mismatches_and_apparent_types(spark, awkward_dir)
     report = {(row.origin, row.column_name): row for row in vehicle_type_report(spark, awkward_dir).collect()}
     assert len(report) == 39
     mismatches = {key: row.stored_type for key, row in report.items() if row.differs}
-    assert mismatches == {("test", "price"): "absent", ("extra", "id"): "absent", ("extra", "milage"): "text", ("extra", "price"): "text"}
-    assert {key: row.problem_type for key, row in report.items() if row.problem_type} == {("train", "price"): "multiclass"}
+    assert mismatches == {
+        ("test", "price"): "absent",
+        ("extra", "id"): "absent",
+        ("extra", "milage"): "text",
+        ("extra", "price"): "text",
+    }
+    assert {key: row.problem_type for key, row in report.items() if row.problem_type} == {
+        ("train", "price"): "multiclass"
+    }
     assert (report["train", "id"].special_type, report["train", "milage"].numeric_share) == ("identifier", 1)
     assert report["test", "int_col"][4:] == (None,) * 5
     models = frame(awkward_dir, "vehicles_train").model.dropna()

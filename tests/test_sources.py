@@ -25,7 +25,9 @@ from tests.support import assert_same_rows, frame, run_sql
 
 def test_csv_cells_keep_their_zeros_and_missing_tokens_become_null(spark, tmp_path):
     (tmp_path / "in.csv").write_text('size,code,note\n1.5,000142,"two\nlines, ""quoted"""\nN/A,12E345,None\n')
-    rows = read_csv(spark, str(tmp_path / "in.csv"), {"code": "string", "size": "double", "note": "string"}, multi_line=True)
+    rows = read_csv(
+        spark, str(tmp_path / "in.csv"), {"code": "string", "size": "double", "note": "string"}, multi_line=True
+    )
     assert rows.collect() == [("000142", 1.5, 'two\nlines, "quoted"'), ("12E345", None, None)]
 
 
@@ -54,7 +56,9 @@ def test_a_rerun_replaces_only_its_own_date(spark, tmp_path):
 
 
 def test_written_csv_reads_back_exactly(spark, tmp_path):
-    rows = small_frame(spark, [(' a, "b"\nc ', 0.1 + 0.2, True), (None, None, False)], "text string, x double, flag boolean")
+    rows = small_frame(
+        spark, [(' a, "b"\nc ', 0.1 + 0.2, True), (None, None, False)], "text string, x double, flag boolean"
+    )
     assert set(RunFolder.dated(spark, str(tmp_path), "job").write_csv("out", rows).collect()) == set(rows.collect())
 
 
@@ -71,20 +75,36 @@ def test_the_latest_run_of_a_date_stays_and_a_failed_write_changes_nothing(spark
     first, second = datetime.date(2025, 3, 1), datetime.date(2025, 3, 2)
 
     def run(run_no, date, model, *passengers):
-        return small_frame(spark, [(key, run_no, date, model, True, True, 1.0) for key in passengers], ddl(PASSENGER_RUNS))
+        return small_frame(
+            spark, [(key, run_no, date, model, True, True, 1.0) for key in passengers], ddl(PASSENGER_RUNS)
+        )
 
     store = ValidationRunStore(spark, str(tmp_path / "store"))
-    for calls in (run(2, first, "tree", "a", "a"), run(1, first, "tree", "b"), run(1, first, "line", "b"), run(3, second, "tree", "c")):
+    for calls in (
+        run(2, first, "tree", "a", "a"),
+        run(1, first, "tree", "b"),
+        run(1, first, "line", "b"),
+        run(3, second, "tree", "c"),
+    ):
         store.write(calls)
-    failing = run(4, first, "tree", "d", "e").repartition(2).withColumn("score", F.expr("IF(passenger_id = 'e', raise_error('stop'), 1D)"))
+    failing = (
+        run(4, first, "tree", "d", "e")
+        .repartition(2)
+        .withColumn("score", F.expr("IF(passenger_id = 'e', raise_error('stop'), 1D)"))
+    )
     with pytest.raises(Exception, match="stop"):
         store.write(failing)
-    assert sorted(store.read(first).select("model_name", "run_no", "passenger_id").collect()) == [("line", 1, "b"), ("tree", 2, "a")]
+    assert sorted(store.read(first).select("model_name", "run_no", "passenger_id").collect()) == [
+        ("line", 1, "b"),
+        ("tree", 2, "a"),
+    ]
     assert store.read().count() == 3
 
 
 def test_error_reports_are_filed_under_the_date_of_the_chosen_run(spark, awkward_dir, tmp_path):
-    assert {row.model_name for row in passenger_error_report(spark, awkward_dir, str(tmp_path), run_no=1).collect()} == {"one class"}
+    assert {
+        row.model_name for row in passenger_error_report(spark, awkward_dir, str(tmp_path), run_no=1).collect()
+    } == {"one class"}
     assert len(list(tmp_path.glob("passenger_errors/*/run_date=2025-03-03"))) == 3
     with pytest.raises(ValueError, match="run 99 is not stored"):
         passenger_error_report(spark, awkward_dir, run_no=99)
