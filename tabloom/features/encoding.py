@@ -112,13 +112,17 @@ class SlotModel(Fitted):
         return self.book.attach_levels(rows, self.columns)
 
     def flags(self) -> Column:
-        """On transformed rows: the names ``<column>_<level>`` of the slots that are 1."""
+        """On transformed rows: the names ``<column>_<level>`` of the slots that are 1, null for a column with none."""
         names = (F.when(F.isnotnull(f"{name}_slot"), F.concat_ws("_", F.lit(name), name)) for name in self.columns)
-        return F.array_compact(F.array(*names))
+        return F.array(*names)
+
+    def slots(self) -> Column:
+        """On transformed rows: the slots that are 1, in ascending order."""
+        return F.array_remove(F.array(*(F.coalesce(f"{name}_slot", F.lit(-1)) for name in self.columns)), -1)
 
     def vector(self) -> Column:
         """On transformed rows: all 0/1 columns as one sparse MLlib vector."""
-        slots = F.array_compact(F.array(*(f"{name}_slot" for name in self.columns)))
+        slots = self.slots()
         return sparse_vector(self.width, slots, F.array_repeat(F.lit(1.0), F.size(slots)))
 
     def slot_names(self) -> DataFrame:

@@ -79,9 +79,8 @@ class ModeImputer(Learner):
 
     def _fit(self, rows: DataFrame) -> ModeFillModel:
         commonest = F.min_by("level", F.struct(-F.col("n"), level_number(rows), "level"))
-        return ModeFillModel(
-            dict(level_counts(rows, self.columns).dropna().groupBy("column_name").agg(commonest).collect())
-        )
+        modes = level_counts(rows, self.columns).dropna().groupBy("column_name").agg(commonest)
+        return ModeFillModel(dict(modes.collect()))
 
 
 @dataclass(eq=False)
@@ -111,26 +110,33 @@ class IterativeImputer(Learner):
     def _fit(self, rows: DataFrame) -> IterativeImputerModel:
         means = {name: mean or 0.0 for name, mean in _means(rows, self.columns).items()}
         sums = product_sums(rows.withColumn("_nulls", _null_pattern(self.columns)), _offsets(means), ["_nulls"])
-        if not sums:
-            return IterativeImputerModel(means, [])
-        size = len(self.columns) + 1
-        products = np.array([sums[key] for key in sorted(sums)])
-        # Term 0 is the constant, which is never missing.
-        missing = np.array([[(2 * pattern >> term) & 1 for term in range(size)] for (pattern,) in sorted(sums)], bool)
-        order = [int(term) for term in np.argsort(products[:, 0, 0] @ missing, kind="stable") if term > 0]
-        fillers = np.tile(np.eye(size), (len(sums), 1, 1))
-        steps = []
-        for target in [term for term in order if not missing[:, term].all()] * self.rounds:
-            known, inputs = ~missing[:, target], [term for term in range(size) if term != target]
-            as_filled = fillers[known][:, [*inputs, target]]
-            pooled = (as_filled @ products[known] @ as_filled.transpose(0, 2, 1)).sum(axis=0)
-            weights = np.insert(solve_ridge(pooled, STABILIZER * pooled[0, 0]), target, 0.0)
-            fillers[~known, target] = weights @ fillers[~known]
-            steps.append([target, weights.tolist()])
-        return IterativeImputerModel(means, steps)
+        by_pattern = {pattern: matrix for (pattern,), matrix in sorted(sums.items())}
+        return IterativeImputerModel(means, _regression_steps(by_pattern, self.rounds) if sums else [])
+
+
+def _regression_steps(by_pattern: dict[int, np.ndarray], rounds: int) -> list[list]:
+    """The target term and weights of every regression in turn. Term 0 is the constant, which is never missing."""
+    products = np.array(list(by_pattern.values()))
+    terms = range(products.shape[1])
+    missing = np.array([[(2 * pattern >> term) & 1 for term in terms] for pattern in by_pattern], bool)
+    missing_cells = products[:, 0, 0] @ missing
+    targets = sorted((term for term in terms[1:] if not missing[:, term].all()), key=lambda term: missing_cells[term])
+
+    # Per pattern, the linear map from a row as it came to the row as filled so far.
+    fillers = np.tile(np.eye(len(terms)), (len(products), 1, 1))
+    steps = []
+    for target in targets * rounds:
+        known, inputs = ~missing[:, target], [term for term in terms if term != target]
+        as_filled = fillers[known][:, [*inputs, target]]
+        pooled = (as_filled @ products[known] @ as_filled.transpose(0, 2, 1)).sum(axis=0)
+        weights = np.insert(solve_ridge(pooled, STABILIZER * pooled[0, 0]), target, 0.0)
+        fillers[~known, target] = weights @ fillers[~known]
+        steps.append([target, weights.tolist()])
+    return steps
 
 
 def _offsets(means: dict[str, float]) -> list[str]:
+    """SQL for each column's distance from its mean, which is 0 for a missing cell."""
     return [f"coalesce({quoted(name)} - {double(mean)}, 0D)" for name, mean in means.items()]
 
 

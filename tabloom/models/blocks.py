@@ -21,11 +21,13 @@ from tabloom.functions.arrow import to_matrix
 from tabloom.operators.splits import draw
 from tabloom.session import materialize
 
-# A block has the attributes `fit` and `part`, the feature matrix `x`, and one array per further column.
+# A block is one `piece` of the `pieces` that a `fit` has in a partition (`part`). It holds the feature matrix `x`
+# and one array per further column.
 Block = SimpleNamespace
 Sums = dict[Hashable, np.ndarray]
 
 MIN_BLOCK_ROWS = 2000
+MAX_BLOCK_ROWS = 40_000
 MAX_PARTITION_CELLS = 16_000_000
 MERGE_FAN_IN = 32
 PASSES_PER_CHECKPOINT = 8
@@ -58,10 +60,13 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, fits = table["_part"][0].as_py(), table["_fit"].to_numpy()
     arrays = {name: table[name].to_numpy() for name in table.column_names if name[0] != "_"}
     arrays["x"] = to_matrix(table["_features"])
-    blocks = [
-        Block(fit=int(fit), part=part, **{name: values[fits == fit] for name, values in arrays.items()})
-        for fit in np.unique(fits)
-    ]
+    blocks = []
+    for fit in np.unique(fits).tolist():
+        own = np.flatnonzero(fits == fit)
+        pieces = math.ceil(len(own) / MAX_BLOCK_ROWS)
+        for piece, rows in enumerate(np.array_split(own, pieces)):
+            cells = {name: values[rows] for name, values in arrays.items()}
+            blocks.append(Block(fit=fit, part=part, piece=piece, pieces=pieces, **cells))
     yield _row(part, blocks, {})
 
 
@@ -74,7 +79,7 @@ def _merge(group: pa.Table) -> pa.Table:
 
 
 class Blocks:
-    """One block per fit and partition. Use it as a context manager, so that its cache is released.
+    """The blocks of all fits. Use it as a context manager, so that its cache is released.
 
     ``state_width`` is the number of values per row that passes will add to the blocks.
     """

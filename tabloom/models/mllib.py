@@ -131,14 +131,14 @@ class SlotVector(Fitted):
     numeric: Sequence[str]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        names, size = [f"{name}_slot" for name in self.slots.columns], self.slots.width + len(self.numeric)
+        size = self.slots.width + len(self.numeric)
         # Zeros are left out, because MLlib's factorisation machine fails on a sparse vector that stores one.
         numbers = feature_array(self.numeric)
         positions = F.array_compact(F.transform(numbers, lambda value, at: F.when(value != 0, at + self.slots.width)))
         indices = F.concat("_slots", positions)
         values = F.concat(F.array_repeat(F.lit(1.0), F.size("_slots")), F.filter(numbers, lambda value: value != 0))
-        slotted = self.slots.transform(rows).withColumn("_slots", F.array_compact(F.array(*names)))
-        return slotted.withColumn(FEATURES, sparse_vector(size, indices, values)).drop("_slots", *names)
+        slotted = self.slots.transform(rows).withColumn("_slots", self.slots.slots())
+        return slotted.select(*rows.drop(FEATURES).columns, sparse_vector(size, indices, values).alias(FEATURES))
 
 
 @dataclass(eq=False)

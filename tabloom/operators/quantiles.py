@@ -44,12 +44,11 @@ def count_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 def describe_counts(counts: DataFrame, by: Sequence[str], more: Sequence[Column] = ()) -> DataFrame:
     """Like ``describe``, for values that are already counted."""
     running = running_totals(counts.selectExpr("*", "n * double(value) AS mass"), by, ["value"], ["n", "mass"])
+    squares = "sum(IF(n = n_total, 0, n * pow(value - mass_total / n_total, 2)))"
     return running.groupBy(*by).agg(
         F.expr("sum(n) AS n"),
         F.expr("max(mass_total / n_total) AS mean"),
-        F.expr(
-            "sqrt(try_divide(sum(IF(n = n_total, 0, n * pow(value - mass_total / n_total, 2))), sum(n) - 1)) AS std"
-        ),
+        F.expr(f"sqrt(try_divide({squares}, sum(n) - 1)) AS std"),
         F.expr("double(min(value)) AS min_value"),
         *(quantile(fraction).alias(name) for name, fraction in QUARTILES.items()),
         F.expr("double(max(value)) AS max_value"),

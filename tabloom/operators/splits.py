@@ -85,10 +85,10 @@ def stratified_folds(
 ) -> DataFrame:
     """Add a shuffled fold number whose sizes differ by at most one, within every stratum and overall.
 
-    Rows are dealt out in turn, stratum after stratum, so even strata of a single row are spread over the folds.
+    Rows are dealt out in turn, one shuffled stratum after another, so even strata of one row spread over the folds.
     """
-    drawn = rows.withColumn("_draw", draw(keys, "folds", seed))
-    numbered = number_rows(drawn, [*strata, "_draw", *keys], name).drop("_draw")
+    draws = {"_stratum": draw(strata, "strata", seed), "_draw": draw(keys, "folds", seed)}
+    numbered = number_rows(rows.withColumns(draws), ["_stratum", *strata, "_draw", *keys], name).drop(*draws)
     return numbered.withColumn(name, ((F.col(name) - 1) % folds).cast("int"))
 
 

@@ -26,8 +26,8 @@ def _dearest_category(products: DataFrame) -> str | None:
     return dearest and dearest.category
 
 
-def _dummy(prefix: str, column: str, baseline: str | None) -> Column:
-    return F.when(F.col(column) != baseline, F.concat(F.lit(prefix), column))
+def _flag_unless(baseline: str | None, prefix: str, column: str) -> Column:
+    return F.when(F.col(column) != baseline, F.array(F.concat(F.lit(prefix), column))).otherwise(F.array())
 
 
 def product_features(products: DataFrame) -> DataFrame:
@@ -43,13 +43,14 @@ def product_features(products: DataFrame) -> DataFrame:
         rows.sparkSession,
         [lambda: _dearest_category(rows), lambda: rows.agg(F.min("gender")).first()[0], lambda: Lookup.of(per_name)],
     )
-    dummies = F.array_compact(
-        F.array(_dummy("productCategory_", "category", category), _dummy("gender_", "gender", gender))
-    )
-    flags = F.sort_array(F.array_union(dummies, F.coalesce("materials", F.array())))
-    return materials.attach(rows.where(F.col("category") != OTHER), ["product_name"]).select(
-        "row_no", "product_id", F.log1p("price").alias("log_price"), flags.alias("flags")
+    flags = F.concat(
+        _flag_unless(category, "productCategory_", "category"),
+        _flag_unless(gender, "gender_", "gender"),
+        F.coalesce("materials", F.array()),
     )
+    described = materials.attach(rows.where(F.col("category") != OTHER), ["product_name"])
+    log_price = F.log1p("price").alias("log_price")
+    return described.select("row_no", "product_id", log_price, F.sort_array(flags).alias("flags"))
 
 
 def read_stored_features(spark: SparkSession, output_dir: str, run_date: RunDate = None) -> DataFrame:

@@ -24,7 +24,7 @@ from tabloom.operators.splits import holdout_split
 from tabloom.plans import job
 from tabloom.plans.catalogue.feature_table import catalogue_feature_table, product_features, read_stored_features
 from tabloom.plans.catalogue.products import read_classified_products
-from tabloom.session import concurrently, fresh_folder, materialize, small_frame
+from tabloom.session import concurrently, fresh_folder, materialize, small_frame, spread
 from tabloom.sources.outputs import RunDate, RunFolder
 
 KEY = ["row_no"]
@@ -50,7 +50,7 @@ def _examples(features: DataFrame) -> tuple[DataFrame, list[str]]:
     """The priced rows of a feature table with their flags as numbers, and the names of those features."""
     priced = features.dropna(subset=LABEL).select(*KEY, LABEL, "flags")
     encoder = MultiHot("flags").fit(priced)
-    return encoder.transform(priced), encoder.names
+    return materialize(encoder.transform(spread(priced))), encoder.names
 
 
 def _read_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:

@@ -25,9 +25,9 @@ SPACED_COLON = r"(?U)\s:|:\s"
 
 def usable_products(catalogue: DataFrame) -> DataFrame:
     """The complete rows of a batch or streaming catalogue, without the unused page fields."""
-    return catalogue.select("row_no", *PRODUCT_FIELDS).where(
-        " AND ".join(f"{name} IS NOT NULL" for name in PRODUCT_FIELDS)
-    )
+    # Unlike dropna, these conditions are pushed into the scan.
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in PRODUCT_FIELDS)
+    return catalogue.select("row_no", *PRODUCT_FIELDS).where(complete)
 
 
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +38,8 @@ def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_products(products: DataFrame, keywords: DataFrame) -> DataFrame:
     """Add ``category`` from the product's name and ``gender`` from its shop section, each 'Other' if unknown."""
     gender = recode(first_keyword(F.col("main_cat_code"), list(GENDER_WORDS)), GENDER_WORDS)
-    return categorize(products, "product_name", keywords, "category", OTHER).withColumn(
-        "gender", F.coalesce(gender, F.lit(OTHER))
-    )
+    categorized = categorize(products, "product_name", keywords, "category", OTHER)
+    return categorized.withColumn("gender", F.coalesce(gender, F.lit(OTHER)))
 
 
 def read_classified_products(spark: SparkSession, data_dir: str) -> DataFrame:

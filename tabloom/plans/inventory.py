@@ -21,9 +21,8 @@ def _per_table(
     def on_table(name: str) -> DataFrame:
         return report(read_table(spark, data_dir, name))
 
-    return union_tagged(
-        dict(zip(names, concurrently(spark, [partial(on_table, name) for name in names]))), "table_name"
-    )
+    reports = concurrently(spark, [partial(on_table, name) for name in names])
+    return union_tagged(dict(zip(names, reports)), "table_name")
 
 
 @job

@@ -134,9 +134,8 @@ def label_low_prices(listings: DataFrame, name: str = "price_is_low") -> DataFra
 @job
 def vehicle_clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the listings, and read gearbox, speeds, displacement, power, injection and cylinders out of their text."""
-    return clean_features(spread(read_origins(spark, data_dir, "vehicles"))).select(
-        *POOLED_KEY, *CLEAN_FEATURES, "price"
-    )
+    listings = spread(read_origins(spark, data_dir, "vehicles"))
+    return clean_features(listings).select(*POOLED_KEY, *CLEAN_FEATURES, "price")
 
 
 @job
@@ -151,9 +150,8 @@ def vehicle_pooled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def vehicle_low_price_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every priced listing as ordinary (1) or as a high outlier (0) by the upper interquartile fence."""
-    return label_low_prices(
-        read_sources(spark, data_dir, "train", "extra").select(*POOLED_KEY, "price").dropna(subset="price")
-    )
+    priced = read_sources(spark, data_dir, "train", "extra").dropna(subset="price")
+    return label_low_prices(priced.select(*POOLED_KEY, "price"))
 
 
 @job
@@ -165,6 +163,5 @@ def vehicle_trial_sample(spark: SparkSession, data_dir: str, seed: int = SEED) -
 @job
 def vehicle_stratified_folds(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Deal the training listings into five shuffled folds that are balanced for every distinct price."""
-    return stratified_folds(
-        read_table(spark, data_dir, "vehicles_train").select("id", "price"), KEY, ["price"], 5, seed
-    )
+    prices = read_table(spark, data_dir, "vehicles_train").select("id", "price")
+    return stratified_folds(prices, KEY, ["price"], folds=5, seed=seed)

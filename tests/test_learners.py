@@ -98,6 +98,7 @@ def test_blocks_merge_in_levels_and_survive_losing_their_cache(spark, planted, m
         return {"visits": np.array([len(block.x) * block.passes])}
 
     monkeypatch.setattr(blocks, "MAX_PARTITION_CELLS", 900)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 100)
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 2)
     monkeypatch.setattr(blocks, "PASSES_PER_CHECKPOINT", 3)
     with blocks.Blocks(planted, ["id"], {}) as packed:
