@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,18 @@ def null_if_missing(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read CSV files with every cell as text. ``multi_line`` allows line breaks in cells but stops files splitting."""
-    return spark.read.options(**DIALECT, multiLine=multi_line).csv(path)
+def snake_case(name: str) -> str:
+    """Spell a heading such as 'HomePlanet' or 'VRDeck' as the schemas do."""
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", name).lower()
+
+
+def read_csv_text(spark: SparkSession, path: str, schema: Schema, multi_line: bool = False) -> DataFrame:
+    """Read CSV files with every cell as text. A first column without a heading is the schema's first, its key.
+
+    ``multi_line`` allows line breaks in cells, but then a file cannot be split among tasks.
+    """
+    cells = spark.read.options(**DIALECT, multiLine=multi_line).csv(path)
+    return cells.toDF(*map(snake_case, cells.columns)).withColumnRenamed("_c0", next(iter(schema)))
 
 
 def typed_cells(cells: DataFrame, schema: Schema) -> DataFrame:
@@ -33,4 +44,4 @@ def typed_cells(cells: DataFrame, schema: Schema) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, multi_line: bool = False) -> DataFrame:
     """Read CSV files against a declared schema, so that ids and hex colours are never mistaken for numbers."""
-    return typed_cells(read_csv_text(spark, path, multi_line), schema)
+    return typed_cells(read_csv_text(spark, path, schema, multi_line), schema)

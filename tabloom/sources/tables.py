@@ -6,18 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.operators.reshape import require_columns, union_tagged
 from tabloom.sources.csv_files import read_csv_text, typed_cells
+from tabloom.sources.paths import exists
 from tabloom.sources.schemas import OPTIONAL_COLUMNS, TABLES, Schema, ddl, without
 
 # Tables whose cells hold line breaks.
 MULTI_LINE_TABLES = ("catalogue", "csv_files")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether the path exists, on whichever file system it names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
-
-
 def _checked_schema(stored: DataFrame, name: str) -> Schema:
     schema = without(TABLES[name], *(set(OPTIONAL_COLUMNS) - set(stored.columns)))
     require_columns(stored, schema, name)
@@ -31,7 +26,7 @@ def read_table(spark: SparkSession, folder: str, name: str, stored_types: bool =
     """
     parquet, csv = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
     if not exists(spark, parquet) and exists(spark, csv):
-        cells = read_csv_text(spark, csv, multi_line=name in MULTI_LINE_TABLES)
+        cells = read_csv_text(spark, csv, TABLES[name], multi_line=name in MULTI_LINE_TABLES)
         return typed_cells(cells, _checked_schema(cells, name))
     stored = spark.read.parquet(parquet)
     return stored if stored_types else spark.read.schema(ddl(_checked_schema(stored, name))).parquet(parquet)

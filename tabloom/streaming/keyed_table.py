@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabloom.operators.lookup import join_null_safe
 from tabloom.operators.ordering import first_per_key
-from tabloom.sources.tables import exists
+from tabloom.sources.paths import exists, matching_paths
+
+BATCHES_PER_SNAPSHOT = 100
 
 
 def write_batch(rows: DataFrame, path: str, batch_no: int) -> None:
@@ -29,10 +33,10 @@ def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], Non
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Starting rows plus the rows that each batch changed, merged when read.
+    """A snapshot plus the rows that each later batch changed, merged when read.
 
-    An upsert therefore costs what its batch costs, however large the table is. Of the versions of a key, the one
-    that is greatest in the ``recency`` columns counts.
+    An upsert therefore costs what its batch costs, however large the table is, and a new snapshot now and then keeps
+    reading cheap. Of the versions of a key, the one that is greatest in the ``recency`` columns counts.
     """
 
     spark: SparkSession
@@ -42,26 +46,39 @@ class KeyedTable:
     recency: Sequence[str] = ("batch_no",)
 
     def start_from(self, rows: DataFrame) -> None:
-        """Store the starting rows, unless an earlier run has done so. They may lack columns, and keys are not null."""
-        if not self._has_start():
-            rows.write.parquet(f"{self.path}/start", "overwrite")
-
-    def _has_start(self) -> bool:
-        return exists(self.spark, f"{self.path}/start/_SUCCESS")
+        """Store the rows that precede the first batch, unless an earlier run has. Columns that they lack are null."""
+        self._write_snapshot(rows, before=0)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Store one batch's new and changed rows."""
         write_batch(rows, f"{self.path}/changes", batch_no)
+        if (batch_no + 1) % BATCHES_PER_SNAPSHOT == 0:
+            self._write_snapshot(self.read(), before=batch_no + 1)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        schema, changes = StructType(list(self.schema)).add("batch_no", "long"), f"{self.path}/changes"
-        versions = self.spark.read.schema(schema).parquet(*([changes] if exists(self.spark, changes) else []))
-        latest = first_per_key(versions, self.keys, [F.desc(name) for name in self.recency]).drop("batch_no")
-        if not self._has_start():
-            return latest
-        untouched = self.spark.read.parquet(f"{self.path}/start").join(latest, list(self.keys), "left_anti")
-        return latest.unionByName(untouched, allowMissingColumns=True)
+        finished = matching_paths(self.spark, f"{self._snapshot('*')}/_SUCCESS")
+        before = max((int(re.search(r"(\d+)/_SUCCESS$", path)[1]) for path in finished), default=0)
+        changes = self._versions(f"{self.path}/changes").where(F.col("batch_no") >= before)
+        if not finished:
+            return self._latest(changes)
+        snapshot, changed = self._versions(self._snapshot(before)), changes.select(*self.keys).distinct()
+        touched, untouched = (join_null_safe(snapshot, changed, self.keys, how) for how in ("left_semi", "left_anti"))
+        return self._latest(changes.unionByName(touched)).unionByName(untouched.drop("batch_no"))
+
+    def _snapshot(self, before: int | str) -> str:
+        return f"{self.path}/snapshots/before_batch={before}"
+
+    def _write_snapshot(self, rows: DataFrame, before: int) -> None:
+        if not exists(self.spark, f"{self._snapshot(before)}/_SUCCESS"):
+            rows.write.parquet(self._snapshot(before), "overwrite")
+
+    def _versions(self, folder: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("batch_no", "long"))
+        return reader.parquet(*([folder] if exists(self.spark, folder) else []))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.keys, [F.desc(name) for name in self.recency]).drop("batch_no")
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:

@@ -10,8 +10,9 @@ from tabloom.plans.vehicles.scoring import fit_price_model, price_listings
 from tabloom.session import fresh_folder
 from tabloom.sources.deliveries import accepted, parse_records, refused
 from tabloom.sources.outputs import RunFolder
+from tabloom.sources.paths import exists
 from tabloom.sources.schemas import VEHICLES
-from tabloom.sources.tables import exists, read_table, stream_table
+from tabloom.sources.tables import read_table, stream_table
 from tabloom.streaming.keyed_table import KeyedTable, drain, write_batch
 
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.operators.metrics import auroc_scores
+from tabloom.operators.metrics import auroc_scores, original_scale_score
 from tabloom.operators.ordering import number_rows, running_totals
 from tabloom.operators.quantiles import describe, upper_fence
 from tabloom.operators.splits import collapse_copies, holdout_split, sample_exact, stratified_folds
@@ -52,6 +52,11 @@ def test_auroc_counts_ties_as_half(skewed):
     assert auroc_scores(scored, [], "truth", "x").first().score == pytest.approx(auroc(expected.truth, expected.x))
 
 
+def test_the_original_scale_score_undoes_the_logs(spark):
+    logs = small_frame(spark, [(10, 13), (0, 4)], "y int, p int").selectExpr("log1p(y) AS y", "log1p(p) AS p")
+    assert logs.agg(original_scale_score("y", "p")).first()[0] == pytest.approx(-(12.5**0.5))
+
+
 @pytest.mark.parametrize(
     ("size", "fraction", "held_out"), [(0, 0.2, 0), (1, 0.2, 1), (30, 0.1, 3), (50_001, 0.2, 10_001)]
 )

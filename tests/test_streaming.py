@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from tabloom.plans.vehicles.scoring import saved_model_scoring
+from tabloom.session import small_frame
 from tabloom.streaming import keyed_table, listings, monitors, sql
 from tests.delivered_records import accepted_records
 from tests.support import assert_same_rows, records, run_sql, write_table
@@ -60,6 +61,21 @@ def test_the_latest_export_of_a_listing_wins_in_any_order_of_arrival(in_two_runs
     assert Counter(map(tuple, found.collect())) == Counter(latest.values())
 
 
+def test_snapshots_keep_the_latest_versions_and_spare_reading_old_batches(spark, tmp_path, monkeypatch):
+    def rows(*versions):
+        return small_frame(spark, versions, "key string, exported int")
+
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 2)
+    table = keyed_table.KeyedTable(spark, str(tmp_path), rows().schema, ["key"], ["exported"])
+    assert table.read().isEmpty()
+    table.start_from(rows(("kept", 0), ("late", 0)))
+    batches = [rows(("late", 5), (None, 1)), rows(("new", 1)), rows(("late", 3), (None, 2))]
+    for batch_no in (0, 1, 1, 2):
+        table.upsert(batches[batch_no], batch_no)
+    assert Counter(table.read().collect()) == Counter([("kept", 0), ("late", 5), ("new", 1), (None, 2)])
+    assert not [path for path in table.read().inputFiles() if "before_batch=0" in path]
+
+
 def test_each_listing_is_priced_once_and_as_in_batch(spark, in_two_runs, awkward_dir):
     found = in_two_runs(listings.stream_vehicle_scoring, "vehicles_test", "vehicles_train", crash=False)
     assert_same_rows(found.select("id", "predicted_price").toArrow(), saved_model_scoring(spark, awkward_dir).toArrow())
