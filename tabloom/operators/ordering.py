@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql_text import name_list, quoted
 from tabloom.operators.lookup import join_null_safe
-from tabloom.session import materialize, partition_count
+from tabloom.session import materialize, partition_count, small_frame
 
 Order = Sequence[str | Column]
 
@@ -44,6 +45,7 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amo
     """
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     piece = f"PARTITION BY {name_list(['_range', *by])} ORDER BY {name_list(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
+    # Spark merges a small table into a single range, which then needs no shifting.
     if spans_ranges := partition_count(ranged) > 1:
         ranged = join_null_safe(ranged, F.broadcast(_edge_totals(ranged, by, amounts)), ["_range", *by])
     totals = []
@@ -64,14 +66,14 @@ def number_rows(rows: DataFrame, order: Order, name: str = "place") -> DataFrame
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
     )
-    # One row per range, which bounds both the window and the broadcast.
-    shifts = (
-        ranged.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.max("_row").alias("last"))
-        .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - last AS _shift")
-    )
-    numbered = ranged.join(F.broadcast(shifts), "_range")
-    return numbered.selectExpr(*map(quoted, rows.columns), f"_row + _shift AS {quoted(name)}")
+    # Row ids count up from 0 within the first range, and from some larger number within each later one.
+    if partition_count(ranged) <= 1:
+        return ranged.selectExpr(*map(quoted, rows.columns), f"_row + 1 AS {quoted(name)}")
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.max("_row")).collect())
+    ends = accumulate(size for _, size, _ in ranges)
+    shifts = [(index, end - last_id) for (index, _, last_id), end in zip(ranges, ends)]
+    per_range = F.broadcast(small_frame(rows.sparkSession, shifts, "_range int, _shift bigint"))
+    return ranged.join(per_range, "_range").selectExpr(*map(quoted, rows.columns), f"_row + _shift AS {quoted(name)}")
 
 
 def place(order: Order, by: Sequence[str] = ()) -> Column:

@@ -191,6 +191,7 @@ def unseen_levels(known: DataFrame, incoming: DataFrame, columns: Sequence[str])
         .agg(F.expr("IF(bool_and(_side = 'incoming'), count(*), NULL) AS n"))
         .dropna(subset="n")
     )
+    # One row per compared column, which bounds the broadcast.
     per_column = unseen.groupBy("column_name").agg(F.sum("n").alias("column_n"))
     return unseen.join(F.broadcast(per_column), "column_name")
 

@@ -75,6 +75,17 @@ def approximate_quartiles(value: str) -> list[Column]:
     return [sketch[index].cast("double").alias(name) for index, name in enumerate(QUARTILES)]
 
 
+def clip_to_fences(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pull each column's outliers in to its approximate fences. A column whose quartiles coincide is left alone."""
+    quartiles = rows.approxQuantile(list(columns), [0.25, 0.75], 1 / SKETCH_ACCURACY)
+    clipped = {}
+    for name, (q1, q3) in zip(columns, (found or (0, 0) for found in quartiles)):
+        if reach := FENCE_REACH * (q3 - q1):
+            value, low, high = F.col(name), q1 - reach, q3 + reach
+            clipped[name] = F.when(value < low, low).when(value > high, high).otherwise(value)
+    return rows.withColumns(clipped)
+
+
 def _boxes(counts: DataFrame, quartiles: DataFrame, by: Sequence[str]) -> DataFrame:
     reach = f"({double(FENCE_REACH)} * (q3 - q1) + {double(FENCE_TOLERANCE)})"
     inside = f"value BETWEEN q1 - {reach} AND q3 + {reach}"

@@ -44,7 +44,8 @@ def stream_category_prices(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_confusion_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each classifier run's confusion matrix and accuracy current, counting a repeated call only once.
 
-    A repeat may come at any time, so the key of every call stays in the stream's state.
+    A repeat may come at any time, so the key of every call stays in the stream's state. ``build_session`` puts
+    that state in RocksDB, where it can outgrow memory.
     """
     calls = stream_table(spark, data_dir, "passenger_runs").drop("score").dropDuplicates(["passenger_id", *MODEL])
     keys = ["run_date", *MODEL]

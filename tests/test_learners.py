@@ -145,5 +145,13 @@ def test_known_distribution_parameters_are_recovered(spark, family, shapes, samp
     assert best.ks_distance == pytest.approx(np.abs(fitted - np.arange(0.5, 20_000) / 20_000).max() + 0.5 / 20_000)
 
 
+def test_a_hard_lower_edge_is_fitted_without_cutting_values_off(spark):
+    values = np.random.default_rng(4).exponential(size=5000)
+    fits = distributions.fit_distributions(small_frame(spark, zip(values.tolist()), "x double"), "x")
+    best_exponential = -1 - np.log(values.mean() - values.min())
+    for fit in fits.where("family != 'johnsonsu'").collect():
+        assert fit.mean_log_likelihood == pytest.approx(best_exponential, abs=0.002)
+
+
 def test_the_kolmogorov_tail_has_its_tabulated_values():
     assert [distributions.kolmogorov_tail(x) for x in (0, 1.3581, 1.6276)] == pytest.approx([1, 0.05, 0.01], abs=1e-4)

@@ -6,6 +6,7 @@ from tabloom.operators.ordering import first_per_key
 from tabloom.plans.catalogue.products import material_components, product_colors_and_descriptions
 from tabloom.plans.passengers.manifest import passenger_features
 from tabloom.plans.passengers.preparation import passenger_impute_iterative, passenger_standard_scale
+from tabloom.plans.vehicles.diagnostics import vehicle_partial_dependence
 from tabloom.plans.vehicles.listings import vehicle_low_price_label, vehicle_pooled_features, vehicle_trial_sample
 
 
@@ -35,6 +36,10 @@ def test_row_by_row_results_need_no_shuffle_join_or_python(spark, small_dir, pla
     assert not [word for word in ("Exchange", "Join", "Python") if word in plan]
 
 
+def test_no_lookup_becomes_a_nested_loop_on_a_grid_of_constants(spark, small_dir, plan_of):
+    assert "NestedLoop" not in plan_of(vehicle_partial_dependence(spark, small_dir))
+
+
 def test_scans_read_only_the_columns_they_need(spark, small_dir, plan_of):
     plan = plan_of(vehicle_low_price_label(spark, small_dir))
     assert "ReadSchema: struct<id:bigint,price:bigint>" in plan and "ReadSchema: struct<price:string>" in plan

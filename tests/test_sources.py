@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tabloom import cli
 from tabloom.operators.reshape import MissingColumnsError
+from tabloom.plans.catalogue import sql as catalogue_sql
 from tabloom.plans.catalogue.products import material_components
-from tabloom.plans.catalogue.sql import MATERIAL_COMPONENTS
+from tabloom.plans.catalogue.reports import catalogue_explore_report
 from tabloom.plans.evaluation.mistakes import passenger_error_report
 from tabloom.plans.passengers.manifest import passenger_features
 from tabloom.plans.passengers.sql import PASSENGER_FEATURES
@@ -41,7 +42,9 @@ def test_jobs_read_csv_tables_too_and_need_no_unused_columns(spark, small_dir, t
     frame(small_dir, "catalogue").drop(columns=["url", "brand_name"]).to_csv(tmp_path / "catalogue.csv", index=False)
     for name in ("passengers_train", "passengers_test"):
         frame(small_dir, name).to_csv(tmp_path / f"{name}.csv", index=False)
-    assert_same_rows(material_components(spark, str(tmp_path)).toArrow(), run_sql(small_dir, MATERIAL_COMPONENTS))
+    assert_same_rows(
+        material_components(spark, str(tmp_path)).toArrow(), run_sql(small_dir, catalogue_sql.MATERIAL_COMPONENTS)
+    )
     assert_same_rows(passenger_features(spark, str(tmp_path)).toArrow(), run_sql(small_dir, PASSENGER_FEATURES))
 
 
@@ -61,6 +64,15 @@ def test_a_rerun_replaces_only_its_own_date(spark, tmp_path):
         RunFolder.dated(spark, str(tmp_path), "job", "../elsewhere")
 
 
+def test_an_exploration_writes_each_report_as_its_own_job_gives_it(spark, small_dir, tmp_path):
+    catalogue_explore_report(spark, small_dir, str(tmp_path), "2025-03-01")
+    reports = {path.parent.name: path for path in tmp_path.glob("catalogue_explore/*/run_date=2025-03-01")}
+    assert {"column_roles", "price_densities", "top_names"} < reports.keys() and len(reports) == 8
+    for name in ("category_price_profile", "category_gender_price_boxes", "price_by_material"):
+        written = spark.read.parquet(str(reports[name])).toArrow()
+        assert_same_rows(written, run_sql(small_dir, getattr(catalogue_sql, name.upper())))
+
+
 def test_written_csv_reads_back_exactly(spark, tmp_path):
     rows = small_frame(
         spark, [(' a, "b"\nc ', 0.1 + 0.2, True), (None, None, False)], "text string, x double, flag boolean"
