@@ -11,8 +11,8 @@ from tabloom.session import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Return ``node`` and ``component``, its smallest node, for the ends of links between ``node`` and ``other``.
 
-    Every step is a partial minimum or an equi-join, so no task gathers the neighbours of a hub. The rounds grow
-    with the logarithm of a component's size, and each is stored in the shared folder.
+    Every step is a partial minimum or an equi-join with a stored table, which adaptive execution can split, so no
+    task gathers the neighbours of a hub. The rounds grow with the logarithm of a component's size.
     """
     downward = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     while True:
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Each node hands its larger neighbours to its smallest one, and then its smaller neighbours.
         lowest = nodes.selectExpr("node AS other", "component")
         raised = downward.join(lowest, "other").selectExpr("node", "component AS other")
-        smallest = raised.groupBy("node").agg(F.min("other").alias("smallest"))
+        smallest = materialize(raised.groupBy("node").agg(F.min("other").alias("smallest")))
         downward = raised.join(smallest, "node").selectExpr(
             "if(other = smallest, node, other) AS node", "smallest AS other"
         )
