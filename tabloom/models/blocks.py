@@ -1,7 +1,8 @@
 """Training rows cached as dense blocks, for learners that make many passes and that MLlib does not offer.
 
 Spark deals the rows at random into partitions of bounded size. A pass runs a NumPy function on every block and
-Spark adds up the small arrays that it returns, level by level, so only their total is ever collected.
+Spark adds up the small arrays that it returns, level by level, so only their total is ever collected. The layout
+follows from the keys and the number of rows alone, never from the cores at hand.
 """
 
 from __future__ import annotations
@@ -18,17 +19,16 @@ from pyspark.sql import functions as F
 
 from tabloom.features.base import FEATURES, fit_number
 from tabloom.functions.arrow import to_matrix
-from tabloom.operators.splits import draw
+from tabloom.operators.splits import SMALL_INPUT_PARTITIONS, draw
 from tabloom.session import materialize
 
-# A block is one `piece` of the `pieces` that a `fit` has in a partition (`part`). It holds the feature matrix `x`
-# and one array per further column.
+# A block is the rows of one `fit` in one partition (`part`): the feature matrix `x`, and an array per further column.
 Block = SimpleNamespace
 Sums = dict[Hashable, np.ndarray]
 
 MIN_BLOCK_ROWS = 2000
-MAX_BLOCK_ROWS = 40_000
 MAX_PARTITION_CELLS = 16_000_000
+MAX_UNSPLIT_CELLS = 4_000_000
 MERGE_FAN_IN = 32
 PASSES_PER_CHECKPOINT = 8
 
@@ -60,13 +60,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, fits = table["_part"][0].as_py(), table["_fit"].to_numpy()
     arrays = {name: table[name].to_numpy() for name in table.column_names if name[0] != "_"}
     arrays["x"] = to_matrix(table["_features"])
-    blocks = []
-    for fit in np.unique(fits).tolist():
-        own = np.flatnonzero(fits == fit)
-        pieces = math.ceil(len(own) / MAX_BLOCK_ROWS)
-        for piece, rows in enumerate(np.array_split(own, pieces)):
-            cells = {name: values[rows] for name, values in arrays.items()}
-            blocks.append(Block(fit=fit, part=part, piece=piece, pieces=pieces, **cells))
+    blocks = [
+        Block(fit=fit, part=part, **{name: values[fits == fit] for name, values in arrays.items()})
+        for fit in np.unique(fits).tolist()
+    ]
     yield _row(part, blocks, {})
 
 
@@ -78,10 +75,23 @@ def _merge(group: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_row(group["parent"][0].as_py(), [], _add_rows(group))])
 
 
+class OneBlock:
+    """A fit's only block, seen from inside its task. There is nothing to add up, so a pass is a plain call."""
+
+    def __init__(self, block: Block):
+        self.rows, self.width, self._block = {block.fit: len(block.x)}, block.x.shape[1], block
+
+    def total(self, step: Callable[[Block], Sums]) -> Sums:
+        return step(self._block)
+
+    advance = total
+
+
 class Blocks:
     """The blocks of all fits. Use it as a context manager, so that its cache is released.
 
-    ``state_width`` is the number of values per row that passes will add to the blocks.
+    ``state_width`` is the number of values per row that passes will add to the blocks. With ``split_small`` off,
+    fits of at most ``MAX_UNSPLIT_CELLS`` stay in one block each, and ``unsplit`` says so.
     """
 
     def __init__(
@@ -91,7 +101,7 @@ class Blocks:
         columns: Mapping[str, Column],
         by: str | None = None,
         state_width: int = 0,
-        min_block_rows: int = MIN_BLOCK_ROWS,
+        split_small: bool = True,
     ):
         named = {"_draw": draw(keys, "blocks"), "_features": F.col(FEATURES), **columns}
         narrow = rows.select(fit_number(by), *(column.alias(name) for name, column in named.items()))
@@ -99,10 +109,14 @@ class Blocks:
         self.rows = {fit: count for fit, count, _ in sizes}
         self.width = max((width for _, _, width in sizes), default=0)
         cells = sum(self.rows.values()) * (self.width + len(columns) + state_width)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(self.rows.values(), default=0) // min_block_rows
-        self.parts = max(2, min(cores, worthwhile), math.ceil(cells / MAX_PARTITION_CELLS))
-        dealt = narrow.withColumn("_part", F.pmod("_draw", self.parts).cast("int"))
+        most_rows = max(self.rows.values(), default=0)
+        self.unsplit = not split_small and most_rows * self.width <= MAX_UNSPLIT_CELLS
+        if self.unsplit:
+            self.parts = max(self.rows, default=0) + 1
+        else:
+            worthwhile = min(SMALL_INPUT_PARTITIONS, most_rows // MIN_BLOCK_ROWS)
+            self.parts = max(2, worthwhile, math.ceil(cells / MAX_PARTITION_CELLS))
+        dealt = narrow.withColumn("_part", F.pmod("_fit" if self.unsplit else "_draw", self.parts).cast("int"))
         self._frame = materialize(dealt.repartitionById(self.parts, "_part").mapInArrow(_pack, SCHEMA)).persist()
         self._passes = 0
 
@@ -125,6 +139,17 @@ class Blocks:
         previous.unpersist()
         return sums
 
+    def in_tasks(self, work: Callable[[OneBlock, int], dict], shares: int) -> dict:
+        """For unsplit fits: run ``work(block, share)`` in a task per fit and share, and merge the dictionaries."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for cell, task in zip(batch["blocks"], batch["task"].to_pylist()):
+                    yield _row(task, [], work(OneBlock(*pickle.loads(cell.as_buffer())), task % shares))
+
+        tasks = self._frame.selectExpr("blocks", f"explode(sequence(part * {shares}, (part + 1) * {shares} - 1)) task")
+        return _add_rows(tasks.repartitionById(self.parts * shares, "task").mapInArrow(run, SCHEMA).toArrow())
+
     def _map(self, step: Callable[[Block], Sums], keep_blocks: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -26,9 +26,12 @@ from tabloom.session import concurrently, materialize
 # Builds an MLlib estimator from the number of training rows and a seed.
 Recipe = Callable[[int, int], Estimator]
 
+# MLlib broadcasts all coefficients of a factorisation machine at every step.
+MAX_COEFFICIENTS = 16_000_000
+
 
 def forest(
-    trees: int, depth: int, features_per_split: str = "all", bootstrap: bool = True, min_leaf_share: float = 0.001
+    trees: int, depth: int, features_per_split: str = "all", bootstrap: bool = True, min_leaf_rows: int = 1
 ) -> Recipe:
     """Averaged regression trees. On a 0/1 label they split as by Gini impurity and predict the share of 1."""
     return lambda size, seed: RandomForestRegressor(
@@ -36,7 +39,7 @@ def forest(
         maxDepth=depth,
         featureSubsetStrategy=features_per_split,
         bootstrap=bootstrap,
-        minWeightFractionPerNode=min_leaf_share,
+        minInstancesPerNode=min_leaf_rows,
         seed=seed,
     )
 
@@ -55,18 +58,13 @@ def _vector(rows: DataFrame) -> Column:
 
 @dataclass(eq=False)
 class MLlibLearner(Learner):
-    """Fits ``bags`` differently seeded MLlib models per fit, side by side. ``features`` may also be a vector.
-
-    ``pool_equal_rows`` trains on one weighted row, with the mean label, per distinct feature vector. That keeps a
-    squared-error objective as it is, and shrinks a table of flags to its combinations however long it is.
-    """
+    """Fits ``bags`` differently seeded MLlib models per fit, side by side. ``features`` may also be a vector."""
 
     recipe: Recipe
     label: str
     keys: Sequence[str]
     bags: int = 1
     seed: int = SEED
-    pool_equal_rows: bool = False
     by: str | None = None
 
     def _fit(self, rows: DataFrame) -> MLlibModel:
@@ -74,17 +72,12 @@ class MLlibLearner(Learner):
         examples = rows.dropna(subset=self.label).select(
             F.xxhash64(*self.keys).alias("key"), fit_number(self.by), *columns
         )
-        if self.pool_equal_rows:
-            pooled = F.avg("label").alias("label"), F.count("*").alias("weight"), F.min("key").alias("key")
-            examples = materialize(examples.groupBy("_fit", FEATURES).agg(*pooled))
         sizes = dict(sorted(examples.groupBy("_fit").count().collect()))
         tasks = [partial(self._fit_bags, examples.where(F.col("_fit") == fit), size) for fit, size in sizes.items()]
         return MLlibModel(dict(zip(sizes, concurrently(rows.sparkSession, tasks))), self.by)
 
     def _fit_bags(self, examples: DataFrame, size: int) -> list[Model]:
         estimators = [self.recipe(size, self.seed + bag) for bag in range(self.bags)]
-        if self.pool_equal_rows:
-            estimators = [estimator.setWeightCol("weight") for estimator in estimators]
         with repeatable_layout(examples, ["key"], examples.drop("key", "_fit").columns, size) as laid_out:
             return concurrently(examples.sparkSession, [partial(estimator.fit, laid_out) for estimator in estimators])
 
@@ -156,7 +149,7 @@ class OriginalScale(Fitted):
 class EmbeddingRegression(Learner):
     """A factorisation machine (Rendle, 2010): learns a vector per level and number, and adds up their products.
 
-    It is trained by mini-batch gradient steps, each on a new random ``batch_share`` of the rows.
+    Each of its gradient ``steps`` is taken on all rows.
     """
 
     label: str
@@ -165,7 +158,6 @@ class EmbeddingRegression(Learner):
     numeric: Sequence[str] = ()
     vector_size: int = 4
     steps: int = 30
-    batch_share: float = 0.2
     rate: float = 0.04
     decay: float = 0.05
     bags: int = 1
@@ -174,6 +166,8 @@ class EmbeddingRegression(Learner):
     def _fit(self, rows: DataFrame) -> PipelineModel:
         stages = SlotEncoder(self.categorical), Standardizer([self.label], by=self.by)
         slots, scaler = concurrently(rows.sparkSession, [partial(stage.fit, rows) for stage in stages])
+        if slots.width * (self.vector_size + 1) > MAX_COEFFICIENTS:
+            raise ValueError(f"more than {MAX_COEFFICIENTS:,} coefficients; merge rare levels first")
         vectors = SlotVector(slots, self.numeric)
         kept = [*self.keys, *filter(None, [self.by]), FEATURES, self.label]
         examples = materialize(scaler.transform(vectors.transform(rows)).select(*kept))
@@ -184,7 +178,6 @@ class EmbeddingRegression(Learner):
         return FMRegressor(
             factorSize=self.vector_size,
             maxIter=self.steps,
-            miniBatchFraction=self.batch_share,
             stepSize=self.rate,
             regParam=self.decay,
             seed=seed,

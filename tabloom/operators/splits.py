@@ -18,6 +18,7 @@ from tabloom.operators.ordering import number_rows
 SEED = 42
 
 # Iterative learners want few tasks on small inputs, and tasks of bounded size on large ones.
+SMALL_INPUT_PARTITIONS = 8
 MIN_PARTITION_ROWS = 12_000
 MAX_PARTITION_ROWS = 500_000
 
@@ -105,8 +106,7 @@ def repeatable_layout(rows: DataFrame, keys: Sequence[str], columns: Sequence[st
 
     MLlib samples by position, so only on such a layout does the same seed give the same model.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(2, min(cores, size // MIN_PARTITION_ROWS), math.ceil(size / MAX_PARTITION_ROWS))
+    partitions = max(2, min(SMALL_INPUT_PARTITIONS, size // MIN_PARTITION_ROWS), math.ceil(size / MAX_PARTITION_ROWS))
     drawn = rows.select(draw(keys, "layout").alias("_draw"), *columns)
     laid_out = drawn.repartition(partitions, "_draw").sortWithinPartitions("_draw").drop("_draw").persist()
     try:

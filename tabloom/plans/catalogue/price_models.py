@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-from dataclasses import replace
 from functools import partial
 
 from pyspark.ml import Estimator
@@ -17,14 +16,14 @@ from tabloom.models.inspection import importance_table
 from tabloom.models.linear import SparseRegression
 from tabloom.models.mllib import MLlibLearner, forest
 from tabloom.models.nearest import NearestNeighbours
-from tabloom.models.support_vectors import SupportVectors, scale_gamma
+from tabloom.models.support_vectors import SupportVectors
 from tabloom.models.validation import fit_and_score
 from tabloom.operators.metrics import best_model, listed_order, regression_report
 from tabloom.operators.splits import holdout_split
 from tabloom.plans import job
 from tabloom.plans.catalogue.feature_table import catalogue_feature_table, product_features, read_stored_features
 from tabloom.plans.catalogue.products import read_classified_products
-from tabloom.session import concurrently, fresh_folder, materialize, small_frame, spread
+from tabloom.session import concurrently, default_output, materialize, small_frame, spread
 from tabloom.sources.outputs import RunDate, RunFolder
 
 KEY = ["row_no"]
@@ -32,7 +31,7 @@ LABEL = "log_price"
 HOLDOUT = 0.2
 
 TREE_MODELS = {
-    "RandomForest": MLlibLearner(forest(trees=100, depth=18, min_leaf_share=0.002), LABEL, KEY, pool_equal_rows=True),
+    "RandomForest": MLlibLearner(forest(trees=100, depth=30, min_leaf_rows=3), LABEL, KEY),
     "GradientBoosting": BoostedTrees(LABEL, KEY, [Boosting(rounds=100, depth=3)]),
 }
 RIDGE = SparseRegression(LABEL, "flag_vector", penalty=1.0)
@@ -42,15 +41,18 @@ NEIGHBOURS = NearestNeighbours(LABEL, KEY, neighbours=5)
 LOG_PRICES = [f"{LABEL} AS true_log_price", f"{PREDICTION} AS predicted_log_price"]
 
 
-def _kernel_regressor(training: DataFrame) -> Estimator:
-    return SupportVectors(LABEL, KEY, cost=1.0, epsilon=0.1, gamma=scale_gamma(training), tolerance=0.003)
+def _kernel_regressor(training: DataFrame, width: int) -> Estimator:
+    """The kernel has the usual gamma: one over the number of flags times the variance of all their cells."""
+    share = (training.agg(F.avg(F.size("flags"))).first()[0] or 0) / max(width, 1)
+    gamma = 1 / (width * share * (1 - share) or 1)
+    return SupportVectors(LABEL, KEY, cost=1.0, epsilon=0.1, gamma=gamma, tolerance=0.003)
 
 
 def _examples(features: DataFrame) -> tuple[DataFrame, list[str]]:
     """The priced rows of a feature table with their flags as numbers, and the names of those features."""
     priced = features.dropna(subset=LABEL).select(*KEY, LABEL, "flags")
     encoder = MultiHot("flags").fit(priced)
-    return materialize(encoder.transform(spread(priced))), encoder.names
+    return encoder.transform(materialize(spread(priced))), encoder.names
 
 
 def _read_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -91,9 +93,10 @@ def catalogue_feature_importance(spark: SparkSession, data_dir: str) -> DataFram
 @job
 def catalogue_kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict log price by Gaussian-kernel support vector regression, with a fifth of the products held out."""
-    rows = holdout_split(_read_examples(spark, data_dir)[0], KEY, HOLDOUT)
+    examples, names = _read_examples(spark, data_dir)
+    rows = holdout_split(examples, KEY, HOLDOUT)
     training = rows.where("split = 'train'")
-    return _kernel_regressor(training).fit(training).transform(rows).selectExpr(*KEY, "split", *LOG_PRICES)
+    return _kernel_regressor(training, len(names)).fit(training).transform(rows).selectExpr(*KEY, "split", *LOG_PRICES)
 
 
 @job
@@ -113,8 +116,8 @@ def compare_price_models(features: DataFrame, run: RunFolder) -> DataFrame:
         **TREE_MODELS,
         "Ridge": RIDGE,
         "Lasso": LASSO,
-        "SVR": _kernel_regressor(training),
-        "KNN": replace(NEIGHBOURS, slack=1.0),
+        "SVR": _kernel_regressor(training, len(names)),
+        "KNN": NEIGHBOURS,
     }
     models, scored = fit_and_score(learners, training, rows.where("split = 'val'"), [*KEY, LABEL])
     report = regression_report(scored, ["model_name"], LABEL, PREDICTION).select("model_name", "mse", "r2")
@@ -134,7 +137,7 @@ def catalogue_price_models(
 
     The table is built first, unless ``stored`` says that an earlier job has done so.
     """
-    output_dir, run_date = output_dir or fresh_folder(spark), run_date or datetime.date.today()
+    output_dir, run_date = output_dir or default_output(spark), run_date or datetime.date.today()
     if not stored:
         catalogue_feature_table(spark, data_dir, output_dir, run_date)
     run = RunFolder.dated(spark, output_dir, "catalogue_models", run_date)

@@ -55,6 +55,11 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+def default_output(spark: SparkSession) -> str:
+    """Where a job writes if it is given no folder: ``spark.tabloom.output.dir``, or else a new scratch folder."""
+    return spark.conf.get("spark.tabloom.output.dir", None) or fresh_folder(spark)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. The result survives the loss of any executor."""
     shared_folder(rows.sparkSession)

@@ -1,16 +1,22 @@
 """The library's own learners, against single-machine calculations and on planted signal."""
 
-from itertools import product
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from tabloom.models import blocks, boosting, distributions
+from tabloom.models import blocks, distributions
+from tabloom.models.binning import as_columns
 from tabloom.models.blending import non_negative_solution
 from tabloom.models.boosting import BoostedTrees, Boosting
+from tabloom.models.mllib import MLlibLearner, forest
+from tabloom.models.stumps import BoostedStumps
 from tabloom.models.support_vectors import SupportVectors
-from tabloom.models.symmetric_trees import SplitFinder, as_columns, leaves
 from tabloom.models.validation import FIT, Folds, out_of_fold
+from tabloom.plans.catalogue.price_models import TREE_MODELS
+from tabloom.plans.vehicles.regressors import PRICE_TREES
+from tabloom.plans.vehicles.stacking import OUTLIER_TREES
 from tabloom.session import small_frame
 from tests.support import r_squared
 
@@ -30,32 +36,67 @@ def as_arrays(rows):
     return np.array(table.features.tolist(), float), table
 
 
-def test_each_level_takes_the_split_that_removes_the_most_loss():
-    random = np.random.default_rng(1)
-    columns = as_columns(random.integers(0, 6, (2500, 4)).astype(float))
-    residual, curvature = random.normal(size=2500) + columns[0] * (columns[3] > 1), random.uniform(0.5, 2, 2500)
-    allowed = np.array([0, 2, 3])
-    features, cuts = SplitFinder(columns, 32).grow(residual, curvature, allowed, depth=4, l2=1.0)
+@pytest.mark.parametrize(("settings", "classify"), [(PRICE_TREES, False), (OUTLIER_TREES, True)])
+def test_every_split_is_the_best_over_all_rows_in_either_plan(planted, monkeypatch, settings, classify):
+    settings = replace(settings, rounds=2, feature_share=1.0)
+    rows = planted.selectExpr("id", "features", "id % 3 + 1 AS w", "int(y > 0.2) AS y" if classify else "y")
+    learner = BoostedTrees("y", ["id"], [settings], classify=classify, weight="w")
+    (in_one_block,) = learner.fit(rows).models[0]
+    monkeypatch.setattr(blocks, "MAX_UNSPLIT_CELLS", 0)
+    monkeypatch.setattr(blocks, "MIN_BLOCK_ROWS", 300)
+    model = learner.fit(rows)
+    (trees,), (x, table) = model.models[0], as_arrays(model.transform(rows))
+    np.testing.assert_equal(trees, in_one_block)
 
-    def removed(level, feature, cut):
-        leaf = leaves(columns, np.append(features[:level], feature), np.append(cuts[:level], cut))
-        return (np.bincount(leaf, residual) ** 2 / (np.bincount(leaf, curvature) + 1)).sum()
+    columns, margin = as_columns(x), np.full(len(x), trees["start"])
+    quantiles = np.sort(columns)[:, np.arange(settings.bins) * len(x) // settings.bins]
+    options = [values > cut for values, cuts in zip(columns, quantiles) for cut in (*cuts, np.inf)]
 
-    for level in range(4):
-        best = max(removed(level, *split) for split in product(allowed, range(6)))
-        assert removed(level, features[level], cuts[level]) == pytest.approx(best)
+    def expected():
+        return 1 / (1 + np.exp(-margin)) if classify else margin
 
+    def leaf_sums(leaf):
+        curvature = expected() * (1 - expected()) if classify else 1
+        return np.bincount(leaf, table.w * (table.y - expected())), np.bincount(leaf, table.w * curvature) + settings.l2
+
+    def removed(leaf):
+        residuals, curvatures = leaf_sums(leaf)
+        return (residuals**2 / curvatures).sum()
 
-def test_leaf_values_and_predictions_come_from_all_rows(planted, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_BATCH_TREES", 1)
-    settings = Boosting(rounds=3, depth=2, rate=0.6, l2=2)
-    model = BoostedTrees("y", ["id"], [settings]).fit(planted)
-    x, table = as_arrays(model.transform(planted))
-    (trees,), expected = model.models[0], np.full(len(x), table.y.mean())
     for features, cuts in zip(trees["features"], trees["cuts"]):
-        leaf = (x.astype(np.float32)[:, features] > cuts) @ [1, 2]
-        expected += 0.6 * (np.bincount(leaf, table.y - expected) / (np.bincount(leaf) + 2))[leaf]
-    np.testing.assert_allclose(table.prediction, expected, atol=1e-9)
+        leaf = np.zeros(len(x), int)
+        for feature, cut in zip(features, cuts):
+            best = max(removed(2 * leaf + option) for option in options)
+            leaf = 2 * leaf + (columns[feature] > cut)
+            assert removed(leaf) == pytest.approx(best)
+        margin += settings.rate * np.divide(*leaf_sums(leaf))[leaf]
+    np.testing.assert_allclose(table.prediction, expected(), atol=1e-9)
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [
+        BoostedTrees("y", ["id"], [Boosting(rounds=30, feature_share=0.5)], patience=3),
+        BoostedStumps("y", ["id"], rounds=3),
+        SupportVectors("y", ["id"], gamma=1.0, landmarks=20, tolerance=0.1),
+        MLlibLearner(forest(trees=3, depth=3), "y", ["id"]),
+    ],
+    ids=lambda learner: type(learner).__name__,
+)
+def test_a_model_does_not_depend_on_cores_or_partitions(spark, monkeypatch, learner):
+    predictions = []
+    for cores in (2, 24):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        points = spark.range(40_000, numPartitions=cores).selectExpr("id", "array(sin(id), cos(id * id)) AS features")
+        rows = points.selectExpr("*", "int(features[0] + features[1] > sin(7 * id)) AS y")
+        predictions.append(as_arrays(learner.fit(rows).transform(rows.where("id < 500")))[1].prediction)
+    np.testing.assert_allclose(*predictions, atol=1e-9)
+
+
+def test_the_catalogue_forest_finds_a_rare_flag_with_a_large_effect(spark):
+    flags = "array(double(id % 1000 = 7), double(id % 2), double(id % 3 = 0), double(id % 7 = 0)) AS features"
+    rows = spark.range(10_000).selectExpr("id AS row_no", flags, "30 * features[0] + features[1] + sin(id) AS log_price")
+    assert TREE_MODELS["RandomForest"].fit(rows).importances.argmax() == 0
 
 
 def test_boosting_learns_an_interaction_whatever_the_row_order(planted):
@@ -77,9 +118,7 @@ def test_boosting_learns_an_interaction_whatever_the_row_order(planted):
 def test_boosting_stops_on_noise_and_on_time(planted):
     noise = planted.selectExpr("id", "features", "pmod(hash(id, 99), 100) AS y")
     assert BoostedTrees("y", ["id"], [Boosting(rounds=2000)], patience=10).fit(noise).rounds[0] < 30
-    assert BoostedTrees(
-        "y", ["id"], [Boosting(rounds=2000)], seconds=0
-    ).fit(planted).rounds == [boosting.MAX_BATCH_TREES]
+    assert BoostedTrees("y", ["id"], [Boosting(rounds=2000)], seconds=0).fit(planted).rounds == [1]
 
 
 def test_a_folds_labels_do_not_reach_its_own_predictions(planted):
@@ -98,7 +137,6 @@ def test_blocks_merge_in_levels_and_survive_losing_their_cache(spark, planted, m
         return {"visits": np.array([len(block.x) * block.passes])}
 
     monkeypatch.setattr(blocks, "MAX_PARTITION_CELLS", 900)
-    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 100)
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 2)
     monkeypatch.setattr(blocks, "PASSES_PER_CHECKPOINT", 3)
     with blocks.Blocks(planted, ["id"], {}) as packed:
