@@ -1,5 +1,7 @@
 """Column expressions on their edge cases."""
 
+import time
+
 import pytest
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tabloom.functions import numeric, text
 from tabloom.functions.sql_text import doubles
 from tabloom.operators import keywords
-from tabloom.plans.vehicles.listings import clean_features
+from tabloom.plans.vehicles.listings import POWER, STRICT_LITRES, STRICT_POWER, clean_features
 from tabloom.session import small_frame
 
 CASES = {
@@ -90,3 +92,10 @@ def test_long_keyword_lists_give_the_same_categories(spark, monkeypatch):
         None: "Other",
         "Tie": "tie",
     }
+
+
+def test_engine_patterns_pass_quickly_over_long_runs_of_digits(spark):
+    engines = spark.range(1).selectExpr("concat(repeat('7', 100000 + id), ' 1.240.5HP 3.0L') AS engine")
+    numbers = (text.extract_number(F.col("engine"), pattern, -1) for pattern in (POWER, STRICT_POWER, STRICT_LITRES))
+    start = time.monotonic()
+    assert engines.select(*numbers).first() == (240.5, 240.5, 3.0) and time.monotonic() - start < 20
