@@ -1,7 +1,7 @@
 """Ready-to-run jobs.
 
 A job takes a session and the folder of input tables, and returns a DataFrame. Jobs that write also take
-``output_dir``; without it they write to a new place in the shared folder.
+``output_dir``; without it they write to ``spark.tabloom.output.dir``, or else to a new scratch folder.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabloom.operators import metrics
 from tabloom.operators.ordering import place
 from tabloom.plans import job
-from tabloom.session import collect_bounded, fresh_folder, materialize
+from tabloom.session import collect_bounded, default_output, fresh_folder, materialize
 from tabloom.sources.outputs import RunDate, RunFolder
 from tabloom.sources.prediction_stores import ValidationRunStore
 from tabloom.sources.tables import read_table
@@ -52,8 +52,11 @@ def classifier_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def dated_run_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """File run after run by date and model, a later run replacing an earlier one, and summarise what is stored."""
-    store = ValidationRunStore(spark, f"{output_dir or fresh_folder(spark)}/validation_runs")
-    calls = read_table(spark, data_dir, "passenger_runs")
+    store = ValidationRunStore(spark, f"{output_dir or default_output(spark)}/validation_runs")
+    incoming, staging = read_table(spark, data_dir, "passenger_runs"), fresh_folder(spark)
+    # The input is scanned once; after that each run reads only its own folder.
+    incoming.write.parquet(staging, partitionBy="run_no")
+    calls = spark.read.schema(incoming.schema).parquet(staging).select(*incoming.columns)
     for (run_no,) in sorted(collect_bounded(calls.select("run_no").distinct(), MAX_RUNS, "runs to file at once")):
         store.write(calls.where(F.col("run_no") == run_no))
     return (

@@ -16,7 +16,7 @@ from tabloom.operators.ordering import first_per_key, place
 from tabloom.operators.reshape import union_tagged
 from tabloom.operators.splits import stratified_folds
 from tabloom.plans import job
-from tabloom.session import fresh_folder, materialize
+from tabloom.session import default_output, materialize
 from tabloom.sources.outputs import RunDate, RunFolder
 from tabloom.sources.prediction_stores import BasePredictionStore
 from tabloom.sources.schemas import BASE_MODELS
@@ -84,7 +84,7 @@ def best_model_residuals(
 @job
 def base_prediction_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """File all base predictions by version and model, then reload the newest version with the prices attached."""
-    store = BasePredictionStore(spark, f"{output_dir or fresh_folder(spark)}/base_predictions")
+    store = BasePredictionStore(spark, f"{output_dir or default_output(spark)}/base_predictions")
     splits = {split: read_table(spark, data_dir, f"base_{split}") for split in ("oof", "test")}
     prices = _prices(spark, data_dir).withColumn("split", F.lit("oof"))
     store.write(union_tagged(splits, "split"), BASE_MODELS)

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.session import concurrently, fresh_folder
+from tabloom.session import concurrently, default_output
 from tabloom.sources.csv_files import DIALECT
 
 RunDate = datetime.date | str | None
@@ -31,14 +31,14 @@ class RunFolder:
 
     @classmethod
     def dated(cls, spark: SparkSession, root: str | None, job: str, run_date: RunDate = None) -> RunFolder:
-        """The run of a date, today by default. Without ``root`` it goes to a new place in the shared folder."""
+        """The run of a date, today by default. Without ``root`` it goes to the default output folder."""
         date = datetime.date.fromisoformat(str(run_date or datetime.date.today()))
-        return cls(spark, root or fresh_folder(spark), job, f"run_date={date}")
+        return cls(spark, root or default_output(spark), job, f"run_date={date}")
 
     @classmethod
     def versioned(cls, spark: SparkSession, root: str | None, job: str, version: int) -> RunFolder:
         """The run of a numbered model version."""
-        return cls(spark, root or fresh_folder(spark), job, f"run_version={int(version)}")
+        return cls(spark, root or default_output(spark), job, f"run_version={int(version)}")
 
     def path(self, output: str) -> str:
         """The folder of one output of this run."""
@@ -52,7 +52,8 @@ class RunFolder:
     def write_csv(self, output: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write CSV with a header and return the rows as read back."""
         rows.write.save(self.path(output), format="csv", mode="overwrite", partitionBy=partition_by, **DIALECT)
-        return self.spark.read.schema(rows.schema).options(**DIALECT, multiLine=True).csv(self.path(output))
+        reader = self.spark.read.schema(rows.schema).options(**DIALECT, multiLine=True, maxColumns=len(rows.columns) + 1)
+        return reader.csv(self.path(output))
 
     def write_reports(
         self, reports: Mapping[str, Callable[[], DataFrame]], as_csv: bool = False

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabloom.plans import job
 from tabloom.plans.vehicles.scoring import fit_price_model, price_listings
-from tabloom.session import fresh_folder
+from tabloom.session import default_output
 from tabloom.sources.deliveries import accepted, parse_records, refused
 from tabloom.sources.outputs import RunFolder
 from tabloom.sources.paths import exists
@@ -22,7 +22,7 @@ def vehicle_csv_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The record that was exported last replaces a listing, so late and repeated deliveries do no harm.
     """
-    folder = f"{output_dir or fresh_folder(spark)}/vehicle_upsert"
+    folder = f"{output_dir or default_output(spark)}/vehicle_upsert"
     files = stream_table(spark, data_dir, "csv_files").where(F.col("dataset") == "vehicles")
     parsed = parse_records(files.select("file_id", "exported_at", "body"), VEHICLES, required=["id", "price"])
     table = KeyedTable(

@@ -14,7 +14,7 @@ from tabloom.operators.profile import level_counts
 from tabloom.plans import job
 from tabloom.plans.catalogue.products import classify_products, usable_products
 from tabloom.plans.evaluation.classifier_runs import CALL, MODEL, TRUTH
-from tabloom.session import fresh_folder, materialize
+from tabloom.session import default_output, materialize
 from tabloom.sources.tables import read_table, stream_table
 from tabloom.streaming.keyed_table import keep_current
 
@@ -37,7 +37,7 @@ def stream_category_prices(spark: SparkSession, data_dir: str, output_dir: str |
             F.avg(F.log1p("price")).alias("mean_log_price"),
         )
     )
-    return keep_current(statistics, keys, f"{output_dir or fresh_folder(spark)}/category_prices")
+    return keep_current(statistics, keys, f"{output_dir or default_output(spark)}/category_prices")
 
 
 @job
@@ -50,7 +50,7 @@ def stream_confusion_counts(spark: SparkSession, data_dir: str, output_dir: str
     calls = stream_table(spark, data_dir, "passenger_runs").drop("score").dropDuplicates(["passenger_id", *MODEL])
     keys = ["run_date", *MODEL]
     counts = calls.groupBy(*keys).agg(*confusion_counts(TRUTH, CALL), accuracy(TRUTH, CALL).alias("accuracy"))
-    return keep_current(counts, keys, f"{output_dir or fresh_folder(spark)}/confusion_counts")
+    return keep_current(counts, keys, f"{output_dir or default_output(spark)}/confusion_counts")
 
 
 @job
@@ -59,7 +59,7 @@ def stream_level_drift(spark: SparkSession, data_dir: str, output_dir: str | Non
     keys = ["column_name", "level"]
     train = read_table(spark, data_dir, "vehicles_train")
     arriving = level_counts(stream_table(spark, data_dir, "vehicles_test"), WATCHED_COLUMNS)
-    seen = materialize(keep_current(arriving, keys, f"{output_dir or fresh_folder(spark)}/level_drift"))
+    seen = materialize(keep_current(arriving, keys, f"{output_dir or default_output(spark)}/level_drift"))
     # Nulls are counted as well, so every row is counted once per column.
     arrived = (seen.agg(F.sum("n")).first()[0] or 0) // len(WATCHED_COLUMNS)
     known = level_counts(train, WATCHED_COLUMNS).withColumnRenamed("n", "train_rows")
