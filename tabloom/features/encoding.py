@@ -19,14 +19,24 @@ from tabloom.features.base import FEATURES, Fitted, Learner
 from tabloom.functions.numeric import sparse_vector
 from tabloom.functions.sql_text import name_list, quoted
 from tabloom.operators.lookup import Lookup
-from tabloom.operators.ordering import number_rows, running_totals
+from tabloom.operators.ordering import first_per_key, number_rows, running_totals
 from tabloom.operators.reshape import level_number, melt_levels
-from tabloom.session import collect_bounded
+from tabloom.session import collect_bounded, materialize
 
 MAX_DUMMY_COLUMNS = 2000
 MAX_FLAGS = 100_000
 
 
+def distinct_headings(names: Sequence[str]) -> list[str]:
+    """The names, with a suffix such as ``~2`` where two differ only in case, which Spark cannot tell apart."""
+    taken: dict[str, str] = {}
+    for name in names:
+        variants = (name if copy == 1 else f"{name}~{copy}" for copy in count(1))
+        free = next(variant for variant in variants if variant.lower() not in taken)
+        taken[free.lower()] = free
+    return list(taken.values())
+
+
 def _distinct_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return melt_levels(rows, columns).dropna().distinct().withColumn("number", level_number(rows))
 
@@ -58,19 +68,18 @@ class DummiesModel(Fitted):
 
     @property
     def column_names(self) -> list[str]:
-        """The flag names, with a suffix such as ``~2`` where two differ only in case, which Spark cannot tell apart."""
-        taken: dict[str, str] = {}
-        for name in self.flag_names:
-            variants = (name if copy == 1 else f"{name}~{copy}" for copy in count(1))
-            free = next(variant for variant in variants if variant.lower() not in taken)
-            taken[free.lower()] = free
-        return list(taken.values())
+        """The flag names, told apart where they differ only in case."""
+        return distinct_headings(self.flag_names)
+
+    def positions(self) -> dict[str, Column]:
+        """For each fitted column, the place of its value among the levels from 1, or 0 for another value."""
+        return {
+            name: F.array_position(F.lit(listed).cast("array<string>"), F.col(name).cast("string"))
+            for name, listed in self.levels.items()
+        }
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        positions = {
-            f"_position_{index}": F.array_position(F.lit(listed).cast("array<string>"), F.col(name).cast("string"))
-            for index, (name, listed) in enumerate(self.levels.items())
-        }
+        positions = {f"_position_{index}": position for index, position in enumerate(self.positions().values())}
         tests = [
             f"int({position} <=> {at + 1})"
             for position, listed in zip(positions, self.levels.values())
@@ -88,13 +97,20 @@ class DummiesModel(Fitted):
 
 @dataclass(eq=False)
 class SlotEncoder(Learner):
-    """One-hot encodes wide columns: every fitted level gets a slot, numbered from 0 column after column."""
+    """One-hot encodes wide columns: every fitted level gets a slot, numbered from 0 column after column.
+
+    With ``drop_first`` each column's smallest level gets none.
+    """
 
     columns: Sequence[str]
+    drop_first: bool = False
 
     def _fit(self, rows: DataFrame) -> SlotModel:
         position = F.array_position(F.lit(list(self.columns)), F.col("column_name"))
         levels = _distinct_levels(rows, self.columns).withColumn("position", position)
+        if self.drop_first:
+            levels = materialize(levels)
+            levels = levels.subtract(first_per_key(levels, ["column_name"], ["number", "level"]))
         numbered = number_rows(levels, ["position", "number", "level"])
         book = Lookup.of(numbered.selectExpr("column_name", "level", "int(place - 1) AS slot"))
         return SlotModel(self.columns, book, book.table.count())

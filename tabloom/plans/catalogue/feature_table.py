@@ -1,7 +1,7 @@
 """The catalogue as a training table: log price and 0/1 flags for category, gender and materials.
 
 A product has only a handful of the flags, and their names may differ in case alone, so the table holds the
-names of the flags that are 1 rather than a column for each.
+names of the flags that are 1 rather than a column for each. ``catalogue_training_matrix`` exports it in full width.
 """
 
 from __future__ import annotations
@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.features.base import FEATURES
+from tabloom.features.encoding import MultiHot, distinct_headings
 from tabloom.functions.text import join_flags
 from tabloom.operators.lookup import Lookup
 from tabloom.operators.quantiles import describe
 from tabloom.plans import job
 from tabloom.plans.catalogue.products import OTHER, components, read_classified_products
-from tabloom.session import concurrently, materialize
+from tabloom.session import concurrently, materialize, small_frame
 from tabloom.sources.outputs import RunDate, RunFolder
 
 FEATURE_JOB = "catalogue_features"
@@ -67,3 +69,33 @@ def catalogue_feature_table(
     stored = run.write("features", product_features(read_classified_products(spark, data_dir)))
     run.write("feature_names", stored.select(F.explode("flags").alias("feature")).groupBy("feature").count())
     return stored.withColumn("flags", join_flags(F.col("flags")))
+
+
+@job
+def catalogue_training_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: RunDate = None
+) -> DataFrame:
+    """Export the training table as CSV with a named 0/1 column per feature, and summarise each column as read back.
+
+    The summary covers the rows with a log price: how many have the feature and how many lack it, and their means.
+    """
+    features = materialize(product_features(read_classified_products(spark, data_dir)))
+    encoder, leading = MultiHot("flags").fit(features), ["row_no", "product_id", "log_price"]
+    positions = range(len(encoder.names))
+    matrix = encoder.transform(features).selectExpr(*leading, *(f"int({FEATURES}[{at}])" for at in positions))
+    run = RunFolder.dated(spark, output_dir, "catalogue_matrix", run_date)
+    stored = run.write_csv("matrix", matrix.toDF(*distinct_headings([*leading, *encoder.names])))
+    cells = [f"cell_{at}" for at in positions]
+    melted = (
+        stored.toDF(*leading, *cells)
+        .dropna(subset="log_price")
+        .selectExpr("log_price", f"posexplode(CAST(array({', '.join(cells)}) AS ARRAY<INT>)) AS (position, cell)")
+    )
+    summary = melted.groupBy("position").agg(
+        F.expr("count_if(cell = 1) AS ones"),
+        F.expr("count_if(cell = 0) AS zeros"),
+        F.expr("avg(log_price) FILTER (WHERE cell = 1) AS mean_log_price_with"),
+        F.expr("avg(log_price) FILTER (WHERE cell = 0) AS mean_log_price_without"),
+    )
+    names = small_frame(spark, enumerate(encoder.names), "position int, feature string")
+    return names.join(summary, "position", "left").drop("position").fillna(0, ["ones", "zeros"])

@@ -14,6 +14,7 @@ from tabloom.operators.quantiles import box_stats, describe
 from tabloom.operators.reshape import log1p_columns, union_tagged
 from tabloom.plans import job
 from tabloom.plans.catalogue.products import OTHER, PRODUCT_FIELDS, components, read_classified_products, read_products
+from tabloom.session import materialize
 from tabloom.sources.outputs import RunDate, RunFolder
 
 PRICE_SCALES = ["price", "log_price"]
@@ -41,6 +42,31 @@ def category_boxes(products: DataFrame) -> DataFrame:
     return box_stats(shelves, ["category", "gender"], "price").withColumnRenamed("n", "products")
 
 
+def color_premiums(products: DataFrame) -> DataFrame:
+    """Compare each colour's prices with those of its peers: the rows of the same name in any other colour.
+
+    Peers are a name's totals less the colour's own, so no pairs are formed however common the name is.
+    """
+    channels = hex_channels(F.col("colors"))
+    colored = products.withColumns({**channels, "product_name": F.lower("product_name")}).dropna(subset=list(channels))
+    variants = materialize(colored.groupBy("product_name", *channels).agg(F.expr("count(*) n"), F.expr("sum(price) own")))
+    names = variants.groupBy("product_name").agg(F.expr("sum(n) AS namesakes"), F.expr("sum(own) AS total"))
+    return (
+        attach(variants, names, ["product_name"])
+        .withColumn("peer", F.expr("try_divide(total - own, namesakes - n)"))
+        .withColumn("compared", F.expr("IF(peer IS NULL, 0, n)"))
+        .groupBy(*channels)
+        .agg(
+            F.expr("sum(n) AS products"),
+            F.expr("sum(own) / sum(n) AS mean_price"),
+            F.expr("sum(compared) AS compared"),
+            F.expr("try_divide(sum(own) FILTER (WHERE compared > 0), sum(compared)) AS own_price"),
+            F.expr("try_divide(sum(n * peer), sum(compared)) AS peer_price"),
+        )
+        .withColumn("price_ratio", F.expr("IF(peer_price > 0, own_price / peer_price, NULL)"))
+    )
+
+
 def material_prices(products: DataFrame) -> DataFrame:
     """The mean price per material, with each component counted against every product of the same name.
 
@@ -106,6 +132,12 @@ def category_gender_price_boxes(spark: SparkSession, data_dir: str) -> DataFrame
     return category_boxes(read_classified_products(spark, data_dir))
 
 
+@job
+def color_premium_within_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether a colour is dearer in itself or only comes on dearer products, by comparing within each name."""
+    return color_premiums(read_products(spark, data_dir))
+
+
 @job
 def price_by_material(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank materials by the mean price of the products whose names they occur under."""

@@ -93,3 +93,19 @@ SELECT row_no, product_id, CASE WHEN price > -1 THEN ln(1 + price) END AS log_pr
        coalesce(string_agg(flag, '|' ORDER BY flag), '') AS flags
 FROM products LEFT JOIN ones USING (row_no) WHERE category != 'Other' GROUP BY row_no, product_id, price
 """
+
+COLOR_PREMIUM_WITHIN_PRODUCT = f"""
+WITH colored AS (
+    SELECT row_no, red, green, blue, catalogue.price, lower(product_name) AS name
+    FROM ({PRODUCT_COLORS_AND_DESCRIPTIONS}) JOIN catalogue USING (row_no) WHERE red IS NOT NULL
+), with_peers AS (
+    SELECT own.row_no, own.red, own.green, own.blue, own.price, avg(other.price) AS peer
+    FROM colored own LEFT JOIN colored other
+      ON own.name = other.name AND [own.red, own.green, own.blue] != [other.red, other.green, other.blue]
+    GROUP BY ALL
+)
+SELECT red, green, blue, count(*) AS products, avg(price) AS mean_price, count(peer) AS compared,
+       avg(price) FILTER (peer IS NOT NULL) AS own_price, avg(peer) AS peer_price,
+       CASE WHEN peer_price > 0 THEN own_price / peer_price END AS price_ratio
+FROM with_peers GROUP BY red, green, blue
+"""
