@@ -6,7 +6,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from tabloom import plans, streaming
 from tabloom.session import build_session
@@ -21,6 +21,9 @@ OPTIONS = {
     "trial": {"action": "store_true", "help": "train on a fifth of the listings"},
     "stored": {"action": "store_true", "help": "restart from what an earlier run left in the output folder"},
     "strategy": {"type": lambda text: None if text == "none" else text, "help": "mean, iterative, knn or none"},
+    "model_name": {"help": "one of the compared models"},
+    "one_hot": {"action": argparse.BooleanOptionalAction, "help": "give each category level a 0/1 column (default)"},
+    "scale": {"action": argparse.BooleanOptionalAction, "help": "standardise the numeric features (default)"},
 }
 
 
@@ -32,11 +35,11 @@ def all_jobs() -> dict[str, plans.Job]:
     return dict(sorted(plans.JOBS.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(jobs: Mapping[str, plans.Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for ``jobs``, by default all tabular ones."""
     parser = argparse.ArgumentParser(prog="tabloom", description="Tabular profiling, features and models on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function).replace("%", "%%")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder of the input tables")
@@ -49,10 +52,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
-    function, destination = plans.JOBS[options.pop("job")], options.pop("save")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, plans.Job] | None = None) -> None:
+    """Run one of ``jobs``, by default of all tabular ones."""
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
+    function, destination = jobs[options.pop("job")], options.pop("save")
     result = function(build_session(), **options)
     if destination:
         result.write.parquet(destination)
