@@ -71,8 +71,9 @@ def _patterns(before: Column, after: Column) -> Column:
 def find_mentions(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per identifier-like mention: its place, ``value``, ``patterns``, and ``kind`` if it is a seed."""
     text = whole_text()
-    mentions = F.when(text.rlike("[0-9@]"), matches(text, MENTION))
-    found = docs.select(*named(document_key()), F.inline_outer(mentions))
+    mentions = F.when(text.rlike("[0-9@]"), matches(text, MENTION)).alias("mentions")
+    # The text is left behind before a row becomes many.
+    found = docs.select(*named(document_key()), mentions).select(*document_key(), F.inline_outer("mentions"))
     value = F.col("value")
     kinds = (F.when(value.rlike(rf"\A(?:{rule.pattern})\z") & rule.accepts(value), rule.kind) for rule in rules)
     return found.where(F.length(value) >= MIN_MENTION_CHARS).select(
@@ -98,7 +99,7 @@ def bootstrap(
         raise ValueError("bootstrapping takes at least one round")
     pairs = mentions.select(F.explode("patterns").alias("pattern"), "value", F.col("kind").alias("seed")).distinct()
     reach = pairs.groupBy("pattern").agg(F.count("*").alias("reach")).where(F.col("reach") >= min_support)
-    graph = materialize(pairs.join(reach, "pattern"))
+    graph = materialize(pairs.join(materialize(reach), "pattern"))
     seeded = graph.where("seed IS NOT NULL").selectExpr("pattern", "reach", "seed AS kind", "1D AS confidence")
     unknown = graph.where("seed IS NULL").drop("seed")
     evidence, trusted_before = seeded, 0

@@ -135,9 +135,13 @@ def _one_of(strings: Iterable[str]) -> str:
 
 def build_index(docs: DataFrame, vocabulary: Collection[str] | None = None) -> DataFrame:
     """Postings as ``trigram``, ``block`` and ``bitmap``: for all trigrams, or only for those in ``vocabulary``."""
-    wanted = "..." if vocabulary is None else _one_of(vocabulary)
+    wanted = "..."
+    if vocabulary is not None:
+        # Three character classes turn most positions away before the alternatives are tried.
+        classes = "".join(f"[{re.escape(''.join(sorted(set(letters))))}]" for letters in zip(*vocabulary))
+        wanted = f"(?={classes}){_one_of(vocabulary)}"
     present = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(f"(?s)(?=({wanted}))"), 1))
-    posted = docs.select(posting_block().alias("block"), posting_bit().alias("bit"), F.explode(present).alias("trigram"))
+    posted = docs.select(posting_block(), posting_bit(), F.explode(present)).toDF("block", "bit", "trigram")
     return posted.groupBy("trigram", "block").agg(F.bit_or("bit").alias("bitmap"))
 
 
