@@ -8,7 +8,7 @@ the reference shard of its anchor. Hashes only route passages; the automata comp
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,33 +54,46 @@ def _cut(words: Words, min_words: int) -> tuple[np.ndarray, ...]:
 
 
 def _anchors(texts: DataFrame, min_words: int) -> DataFrame:
+    """Every passage's ``number`` within its document, and its ``anchor``."""
+
     def anchor(chunk: pa.RecordBatch) -> list:
-        rows, starts, _, anchors = _cut(Words.of(chunk["text"]), min_words)
-        return [chunk["doc_id"].take(rows), chunk["text_hash"].take(rows), starts, anchors]
+        rows, _, _, anchors = _cut(Words.of(chunk["text"]), min_words)
+        return [chunk["doc_id"].take(rows), chunk["text_hash"].take(rows), expand(np.bincount(rows))[1], anchors]
+
+    return corpus.map_batches(texts, anchor, "doc_id long, text_hash int, number int, anchor long")
 
-    return corpus.map_batches(texts, anchor, "doc_id long, text_hash int, start int, anchor long")
+
+def _runs(items: Column, continues: Callable[[Column, Column], Column]) -> Column:
+    """The ``first`` and ``last`` item of every maximal run in which each item ``continues`` the one before."""
+    first = F.filter(items, lambda item, index: ~continues(F.get(items, index - 1), item).eqNullSafe(True))
+    last = F.filter(items, lambda item, index: ~continues(item, F.get(items, index + 1)).eqNullSafe(True))
+    return F.arrays_zip(first.alias("first"), last.alias("last"))
 
 
 def _passages(texts: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
-    """Fetch the words of the passages at ``places``."""
+    """Fetch the words of the passages at ``places``. A document is told of them in runs, which are far fewer."""
 
     def fetch(chunk: pa.RecordBatch) -> list:
         words = Words.of(chunk["text"])
-        rows, starts, lengths, anchors = _cut(words, min_words)
-        wanted_rows = pc.list_parent_indices(chunk["starts"]).to_numpy()
-        wanted = wanted_rows + len(chunk) * chunk["starts"].flatten().to_numpy().astype(np.int64)
-        found, entries = Postings(wanted).find(rows + len(chunk) * starts)
-        rows, starts = rows[found], starts[found]
+        passages = _cut(words, min_words)
+        numbers, counts, salts = chunk["runs"].flatten().flatten().to_numpy().reshape(-1, 3).T
+        runs, steps = expand(counts)
+        openings = np.searchsorted(passages[0], pc.list_parent_indices(chunk["runs"]).to_numpy()) + numbers
+        rows, starts, lengths, anchors = (column[openings[runs] + steps] for column in passages)
         first = words.bounds[rows] + starts
-        limits = zip(words.starts[first].tolist(), words.ends[first + lengths[found] - 1].tolist())
+        limits = zip(words.starts[first].tolist(), words.ends[first + lengths - 1].tolist())
         keys = [chunk["doc_id"].take(rows), chunk["text_hash"].take(rows), starts]
-        return [*keys, anchors[found], chunk["salts"].flatten().take(entries), [words.data[a:b] for a, b in limits]]
+        return [*keys, anchors, salts[runs], [words.data[start:end] for start, end in limits]]
 
     key = {name: F.col(name) for name in corpus.document_key()}
-    listed = places.groupBy(*key).agg(F.collect_set(F.struct("start", "salts")).alias("places"))
-    wanted = listed.selectExpr(*key, "places.start AS starts", "places.salts AS salts")
+    listed = places.groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("number", "salts"))).alias("places"))
+    runs = F.transform(
+        _runs(F.col("places"), lambda a, b: (a.number + 1 == b.number) & (a.salts == b.salts)),
+        lambda run: F.array(run.first.number, run.last.number - run.first.number + 1, run.first.salts),
+    )
     schema = "doc_id long, text_hash int, start int, anchor long, salts int, words binary"
-    return corpus.map_batches(corpus.join_findings(texts, wanted, key, "inner"), fetch, schema)
+    wanted = corpus.join_findings(texts, listed.select(*key, runs.alias("runs")), key, "inner")
+    return corpus.map_batches(wanted, fetch, schema)
 
 
 def _read(passages: pa.RecordBatch | pa.Table) -> Iterator[tuple[tuple, list[bytes]]]:
@@ -140,7 +153,8 @@ def _match_in_shards(passages: DataFrame, count: int, route: Column, min_words:
         current, automaton = None, SuffixAutomaton()
         for batch in batches:
             found = []
-            for shard, salts, (origin, words) in zip(batch["shard"].to_pylist(), batch["salts"].to_pylist(), _read(batch)):
+            routes = zip(batch["shard"].to_pylist(), batch["salts"].to_pylist())
+            for (shard, salts), (origin, words) in zip(routes, _read(batch)):
                 if shard != current:
                     current, automaton = shard, SuffixAutomaton()
                 spans = automaton.earlier_spans(words, origin, min_words)
@@ -177,9 +191,8 @@ def _matches(texts: DataFrame, min_words: int) -> DataFrame:
 
 def _merged(spans: Column) -> Column:
     """Join sorted spans that touch or overlap. None lies within another, so their ends are sorted too."""
-    opening = F.filter(spans, lambda span, index: F.coalesce(F.get(spans, index - 1).end < span.start, F.lit(True)))
-    closing = F.filter(spans, lambda span, index: F.coalesce(F.get(spans, index + 1).start > span.end, F.lit(True)))
-    return F.zip_with(opening, closing, lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end")))
+    runs = _runs(spans, lambda a, b: a.end >= b.start)
+    return F.transform(runs, lambda run: F.struct(run.first.start.alias("start"), run.last.end.alias("end")))
 
 
 def _trim(texts: pa.Array, spans: pa.Array) -> list[tuple[int, int, bytes]]:
