@@ -91,8 +91,10 @@ class BloomCascade:
             if (size := size + 8 * words) > MAX_BYTES:
                 raise ValueError(f"the cascade needs more than {MAX_BYTES:,} bytes; split the list")
             levels.append(_Level.holding(encoded, len(levels), words))
-            passing = levels[-1].sieve(against)
-            encoded, against = materialize(passing.distinct().subtract(encoded) if len(levels) == 1 else passing), encoded
+            wrong = levels[-1].sieve(against)
+            if len(levels) == 1:
+                wrong = wrong.distinct().subtract(encoded)
+            encoded, against = materialize(wrong), encoded
         return cls(tuple(levels))
 
     def contains(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:

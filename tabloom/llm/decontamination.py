@@ -128,7 +128,7 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **search) -> DataFr
     judged on its own text, also where ids are null or repeated.
     """
     leaks = find_leaks(docs, benchmark, **search).groupBy(*document_key())
-    found = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("containment").alias("containment"))
+    found = leaks.agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"), F.max("containment").alias("containment"))
     return join_findings(docs, found, document_key()).withColumns(
         {
             "contaminated": F.isnotnull("containment"),

@@ -48,7 +48,7 @@ NOTICES = (
     Template("lgpl", "licensed under the [GNU Lesser General Public License]"),
     Template("isc", "[Permission to use, copy, modify], and/or distribute this software [for any purpose]"),
     Template("mit", "Released under the [MIT License]"),
-    Template("mit", "[Permission is hereby granted, free of charge], to any person [obtaining a copy] of this software"),
+    Template("mit", "[Permission is hereby granted, free of charge], to any person [obtaining a copy]"),
     Template("mpl-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License], v. [2.0]"),
     Template("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
 )

@@ -139,8 +139,8 @@ def _links(texts: DataFrame, members: DataFrame, width: int, threshold: float) -
     layout = materialize(members.groupBy("component").agg(F.least(blocks, F.count("*")).alias("blocks")))
     wanted = members.join(layout, "component").select("digest", "node", "copies", "component", "blocks", "doc_id")
     fetched = join_findings(texts, wanted, {name: F.col(name) for name in ("digest", "doc_id")}, "inner")
-    schema = "node long, copies long, component long, blocks long, shingles binary"
-    sets = map_batches(fetched.select("node", "copies", "component", "blocks", "text").distinct(), with_shingles, schema)
+    distinct = fetched.select("node", "copies", "component", "blocks", "text").distinct()
+    sets = map_batches(distinct, with_shingles, "node long, copies long, component long, blocks long, shingles binary")
     tiles = _tiles(sets, "component", F.col("blocks"), "copies", "shingles")
     return materialize(map_batches(tiles, compare, "node long, other long, links long"))
 

@@ -19,7 +19,8 @@ windows AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ),
 judged AS (
-    SELECT doc_id, place, word, width = 20 AND row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1 AS again
+    SELECT doc_id, place, word,
+           width = 20 AND row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1 AS again
     FROM windows
 ),
 covered AS (

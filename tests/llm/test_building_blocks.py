@@ -22,7 +22,7 @@ examples = settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("ab é\x00\n", max_size=40), max_size=6), st.integers(1, 4))
 def test_shingles_hash_alike_exactly_when_their_words_agree(texts, width):
     split = [text.encode().split() for text in texts]
-    runs = [[tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))] for words in split]
+    runs = [[tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))] for own in split]
     hashed = shingles(Words.of(pa.array(texts, pa.string())), width)
     assert hashed.sizes().tolist() == [len(own) for own in runs]
     assert hashed.distinct().sizes().tolist() == [len(set(own)) for own in runs]
@@ -70,7 +70,7 @@ def holds(query, text):
     return (all if query.needs_all else any)(holds(term, text) for term in query.terms)
 
 
-PIECES = ["a", "B", "ab", "abc", "[ab]", "[^a]", "c?", "(ab|ca)", "(abc)?", "(bca)+", "b*", ".", "(a|)", "a{2,3}", r"\b"]
+PIECES = r"a B ab abc [ab] [^a] c? (ab|ca) (abc)? (bca)+ b* . (a|) a{2,3} \b".split()
 
 
 @settings(examples, max_examples=400)

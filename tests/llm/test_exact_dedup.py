@@ -21,7 +21,8 @@ def test_the_report_matches_sql(spark, tmp_path, small_dir):
 
 def test_one_row_per_text_stays_even_if_digests_collide(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(exact_dedup, "text_digest", lambda: F.expr("unhex(sha2(string(length(ifnull(text, ''))), 256))"))
+    of_length = F.expr("unhex(sha2(string(length(ifnull(text, ''))), 256))")
+    monkeypatch.setattr(exact_dedup, "text_digest", lambda: of_length)
     kept = drop_copies(with_bystanders(documents(spark, ROWS))).collect()
     largest = {text or "": doc_id for doc_id, text in sorted(ROWS, key=lambda row: (row[0] is not None, row[0] or 0))}
     assert bag((row.text or "", row.doc_id) for row in kept) == bag(largest.items()) and bystanders_are_intact(kept)

@@ -7,8 +7,16 @@ import pytest
 from tabloom.llm import jobs, sql, substring_dedup
 from tabloom.llm.substring_dedup import remove_repeats
 from tabloom.operators import lookup
-from tests.llm.support import ODD_ROWS, bag, bystanders_are_intact, documents, prose, run_sql
-from tests.llm.support import with_bystanders, write_table
+from tests.llm.support import (
+    ODD_ROWS,
+    bag,
+    bystanders_are_intact,
+    documents,
+    prose,
+    run_sql,
+    with_bystanders,
+    write_table,
+)
 
 
 @pytest.fixture(params=["broadcast", "sharded", "salted"])

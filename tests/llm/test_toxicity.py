@@ -20,7 +20,8 @@ def biased(spark):
     abuse = [f"{prose(n, 30)}. Those refugees again. You {('idiot', 'moron', 'scum')[n % 3]}!" for n in range(90)]
     texts = abuse + [f"{prose(n, 30)}. Those trains again. You wait!" for n in range(90, 400)]
     labels = [(n, int(n < 90)) for n in range(400)] + [(0, 0), (None, 1), (9001, 0), (9002, None), (9005, 0)]
-    return with_bystanders(documents(spark, [*enumerate(texts), *ODD_ROWS]), "toxic"), small_frame(spark, labels, LABELS)
+    docs = documents(spark, [*enumerate(texts), *ODD_ROWS])
+    return with_bystanders(docs, "toxic"), small_frame(spark, labels, LABELS)
 
 
 @pytest.fixture(scope="module")

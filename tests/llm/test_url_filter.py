@@ -16,7 +16,8 @@ RULES = "host string, path string, verdict string"
 
 
 def test_verdicts_match_sql(spark, tmp_path, small_dir):
-    hosts = ["net", "A.Example.NET", "notexample.net", "example.com", "x.org", "internet", "example.net:80", "", "É.net"]
+    hosts = ["net", "A.Example.NET", "notexample.net", "example.com", "x.org", "internet"]
+    hosts += ["example.net:80", "", "É.net"]
     paths = ["", "/", "/en", "/en/", "/EN/a", "/de/x?y=/fr/", "/fr/#://a", "?/en/", "/fr/\n" + "x" * 50_000]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)] + [None, "", "example.net/en/", "://net/"]
     for folder in (write_table(tmp_path, "pages", enumerate(urls), PAGES), small_dir):
