@@ -49,7 +49,8 @@ def color_premiums(products: DataFrame) -> DataFrame:
     """
     channels = hex_channels(F.col("colors"))
     colored = products.withColumns({**channels, "product_name": F.lower("product_name")}).dropna(subset=list(channels))
-    variants = materialize(colored.groupBy("product_name", *channels).agg(F.expr("count(*) n"), F.expr("sum(price) own")))
+    totals = F.expr("count(*) AS n"), F.expr("sum(price) AS own")
+    variants = materialize(colored.groupBy("product_name", *channels).agg(*totals))
     names = variants.groupBy("product_name").agg(F.expr("sum(n) AS namesakes"), F.expr("sum(own) AS total"))
     return (
         attach(variants, names, ["product_name"])

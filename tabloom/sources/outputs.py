@@ -52,8 +52,8 @@ class RunFolder:
     def write_csv(self, output: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write CSV with a header and return the rows as read back."""
         rows.write.save(self.path(output), format="csv", mode="overwrite", partitionBy=partition_by, **DIALECT)
-        reader = self.spark.read.schema(rows.schema).options(**DIALECT, multiLine=True, maxColumns=len(rows.columns) + 1)
-        return reader.csv(self.path(output))
+        reader = self.spark.read.schema(rows.schema).options(**DIALECT, multiLine=True)
+        return reader.csv(self.path(output), maxColumns=len(rows.columns) + 1)
 
     def write_reports(
         self, reports: Mapping[str, Callable[[], DataFrame]], as_csv: bool = False

@@ -95,7 +95,8 @@ def test_a_model_does_not_depend_on_cores_or_partitions(spark, monkeypatch, lear
 
 def test_the_catalogue_forest_finds_a_rare_flag_with_a_large_effect(spark):
     flags = "array(double(id % 1000 = 7), double(id % 2), double(id % 3 = 0), double(id % 7 = 0)) AS features"
-    rows = spark.range(10_000).selectExpr("id AS row_no", flags, "30 * features[0] + features[1] + sin(id) AS log_price")
+    price = "30 * features[0] + features[1] + sin(id) AS log_price"
+    rows = spark.range(10_000).selectExpr("id AS row_no", flags, price)
     assert TREE_MODELS["RandomForest"].fit(rows).importances.argmax() == 0
 
 
