@@ -12,7 +12,7 @@ from tabloom import plans, streaming
 from tabloom.session import build_session
 
 OPTIONS = {
-    "output_dir": {"help": "folder for the job's tables and reports (default: a new one in spark.checkpoint.dir)"},
+    "output_dir": {"help": "folder for the job's tables and reports (default: spark.tabloom.output.dir)"},
     "run_date": {"help": "date to file the outputs under, as YYYY-MM-DD (default: today)"},
     "version": {"type": int, "help": "model version"},
     "run_no": {"type": int, "help": "stored run (default: the latest)"},
