@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 
-from tabloom.models import blocks, distributions
+from tabloom.models import blocks, distributions, support_vectors
 from tabloom.models.binning import as_columns
 from tabloom.models.blending import non_negative_solution
 from tabloom.models.boosting import BoostedTrees, Boosting
@@ -156,6 +156,14 @@ def test_a_kernel_separates_what_a_line_cannot(planted):
     assert ((held_out.prediction > 0) == held_out.y).mean() > 0.95
 
 
+def test_the_support_vector_solver_settles_on_one_label_and_reports_running_out_of_passes(planted, monkeypatch):
+    rows = planted.selectExpr("id", "slice(features, 1, 2) AS features", "y", "true AS always")
+    assert (as_arrays(SupportVectors("always", ["id"]).fit(rows).transform(rows))[1].prediction > 0).all()
+    monkeypatch.setattr(support_vectors, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        SupportVectors("y", ["id"], epsilon=0.1).fit(rows)
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_non_negative_weights_meet_the_conditions_of_a_minimum(seed):
     random = np.random.default_rng(seed)
