@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType
 
 from tabloom.llm import corpus
 from tabloom.llm.suffix_automaton import SuffixAutomaton
-from tabloom.llm.words import Postings, Words, expand, run_hashes
+from tabloom.llm.words import Words, expand, run_hashes
 from tabloom.operators.lookup import Lookup
 from tabloom.session import materialize
 
