@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from tabloom.llm.sieve import mark_possible
 from tabloom.operators import lookup
 
 T = TypeVar("T")
@@ -57,19 +58,27 @@ def scratch_name(hint: str) -> str:
 def join_findings(docs: DataFrame, findings: DataFrame, on: Mapping[str, Column], how: str = "left") -> DataFrame:
     """Join a table with one row per key to the documents, whatever their other columns are called.
 
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
     ``on`` maps each key column of ``findings`` to its value for a document; null matches null. The table is stored
-    and measured. A small one is broadcast, so that no text moves. Otherwise the join stands alone between shuffles,
-    which lets adaptive execution split the partition of a hot key.
+    and measured. A small one is broadcast, so that no text moves. Of a larger one only a Bloom filter is, and just
+    the documents that pass it are shuffled. That join stands alone between shuffles, which lets adaptive execution
+    split the partition of a hot key.
     """
     stored = lookup.Lookup.of(findings)
     ours = {name: scratch_name(name) for name in on}
     theirs = {name: scratch_name(name) for name in findings.columns}
     table = stored.table.withColumnsRenamed(theirs)
-    joined = docs.withColumns({ours[name]: value for name, value in on.items()}).join(
-        table.hint("broadcast" if stored.size <= lookup.BROADCAST_BYTES else "merge"),
-        [F.col(ours[name]).eqNullSafe(F.col(theirs[name])) for name in on],
-        how,
-    )
+    keyed = docs.withColumns({ours[name]: value for name, value in on.items()})
+    equal = [F.col(ours[name]).eqNullSafe(F.col(theirs[name])) for name in on]
+    if stored.size <= lookup.BROADCAST_BYTES:
+        joined = keyed.join(table.hint("broadcast"), equal, how)
+    else:
+        possible = scratch_name("possible")
+        sifted = mark_possible(keyed, list(map(F.col, ours.values())), stored.table.select(*on), possible)
+        joined = sifted.where(F.col(possible)).drop(possible).join(table.hint("merge"), equal, how)
+        if how in ("left", "left_anti"):
+            joined = joined.unionByName(sifted.where(~F.col(possible)).drop(possible), allowMissingColumns=True)
     added = {name: F.col(hidden) for name, hidden in theirs.items() if name not in on and hidden in joined.columns}
     return joined.withColumns(added).drop(*ours.values(), *theirs.values())
 
