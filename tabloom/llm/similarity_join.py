@@ -5,31 +5,32 @@
    tokens. Nodes that may be similar form neighbourhoods.
 3. Within each neighbourhood the shingles are compared exactly, which gives the links and the classes.
 
-Pairs never leave a task: it returns each node's count of links, and one edge per node to keep things connected. A
-large bucket or neighbourhood is cut into blocks, and each pair of blocks is a tile of its own.
+Pairs never leave a task: it returns each node's count of links, and one edge per node to keep things connected. In
+a large bucket or neighbourhood the nodes near its centre are not compared with each other at all; see ``tiling``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.chosen_path import TOKENS, decode_tokens, encode_tokens, similar_buckets
 from tabloom.llm.components import connected_components
 from tabloom.llm.corpus import join_findings, map_batches, readable_text, text_digest
+from tabloom.llm.tiling import LINKS, Core, blocks_needed, deal, tile_slices
 from tabloom.llm.words import Ragged, Words, shingles
 from tabloom.session import materialize
 
 BLOCK_NODES = 1024
 BLOCK_SHINGLES = 500_000
 PRODUCT_COLUMNS = 2048
+ROUNDING_MARGIN = 1e-9
 
 
 def _shingles(texts: pa.Array, width: int) -> Ragged:
@@ -52,19 +53,44 @@ def _nodes(texts: DataFrame, width: int) -> DataFrame:
     return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _tiles(members: DataFrame, group: str, blocks: Column, *payload: str) -> DataFrame:
-    """One row per pair of blocks of each group, with the ``members`` of both in node order."""
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), blocks - 1))
+def _agreeing_core(needed: float) -> Core:
+    """The nodes that have ``needed`` tokens in common with the majority."""
+
+    def tokens(packed: bytes) -> np.ndarray:
+        return np.frombuffer(packed, np.uint16)
+
+    return Core(
+        lambda sample: np.sort(list(map(tokens, sample)), axis=0)[len(sample) // 2].tobytes(),
+        lambda own, centre: (tokens(own) == tokens(centre)).sum() >= needed,
     )
-    tiles = dealt.groupBy(group, F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-    gathered = tiles.agg(F.sort_array(F.collect_list(F.struct("node", "block", *payload))).alias("members"))
-    return gathered.selectExpr("members", "low = high AS diagonal")
 
 
-def _tile_slices(batch: pa.RecordBatch) -> Iterator[slice]:
-    ends = np.cumsum(pc.list_value_length(batch["members"]).to_numpy()).tolist()
-    return (slice(*bounds) for bounds in pairwise([0, *ends]))
+def _jaccard(one: bytes, other: bytes) -> float:
+    first, second = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+    common = len(np.intersect1d(first, second, assume_unique=True))
+    return common / (len(first) + len(second) - common)
+
+
+def _majority(sample: list[bytes]) -> bytes:
+    """The shingles that more than half of the sets hold."""
+    values, counts = np.unique(np.frombuffer(b"".join(sample), np.uint64), return_counts=True)
+    return values[2 * counts > len(sample)].tobytes()
+
+
+def _linked_core(threshold: float) -> Core:
+    """Sets that all link to each other: Jaccard distance is a metric, and each is within half the allowed one."""
+    least = (1 + threshold) / 2 + ROUNDING_MARGIN
+    return Core(_majority, lambda own, centre: _jaccard(own, centre) >= least)
+
+
+def _connected_core(threshold: float) -> Core:
+    """Sets of one class: those that link to the most typical one. They need not link to each other."""
+
+    def most_typical(sample: list[bytes]) -> bytes:
+        majority = _majority(sample)
+        return max(sample, key=lambda own: _jaccard(own, majority))
+
+    return Core(most_typical, lambda own, centre: _jaccard(own, centre) >= threshold)
 
 
 def _roots(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -87,17 +113,20 @@ def _neighbourhoods(nodes: DataFrame, threshold: float, recall: float) -> DataFr
 
     def compare(batch: pa.RecordBatch) -> list[np.ndarray]:
         members = batch["members"].flatten()
-        ids, all_tokens = members.field("node").to_numpy(), decode_tokens(members.field("tokens"))
+        ids, all_tokens = members.field("node").to_numpy(), decode_tokens(members.field("payload"))
         others = ids.copy()
-        for tile in _tile_slices(batch):
+        for tile in tile_slices(batch):
             tokens = all_tokens[tile]
             roots = _roots(len(tokens), lambda one, rest: (tokens[rest] == tokens[one]).sum(axis=1) >= needed)
             others[tile] = ids[tile][roots]
         return [ids[ids != others], others[ids != others]]
 
-    members = similar_buckets(nodes, threshold, recall).join(nodes.select("node", "tokens"), "node")
-    tiles = _tiles(members, "path", F.ceil(F.col("size") / BLOCK_NODES), "tokens")
-    return connected_components(map_batches(tiles, compare, "node long, other long"))
+    buckets = similar_buckets(nodes, threshold, recall).selectExpr(
+        "node", "path AS group", f"1 / {BLOCK_NODES} AS load", f"ceil(size / {BLOCK_NODES}) AS blocks"
+    )
+    members = buckets.join(nodes.selectExpr("node", "copies", "tokens AS payload"), "node")
+    tiles, cores = deal(members, _agreeing_core(needed))
+    return connected_components(map_batches(tiles, compare, "node long, other long").union(cores.drop("links")))
 
 
 def _similar(sets: Ragged, threshold: float) -> np.ndarray:
@@ -116,8 +145,8 @@ def _similar(sets: Ragged, threshold: float) -> np.ndarray:
     return common / (np.add.outer(sets.sizes(), sets.sizes()) - common) >= threshold
 
 
-def _links(texts: DataFrame, members: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Per node and tile: ``links``, the documents there that are similar to it, and a node it is connected to."""
+def _links(texts: DataFrame, members: DataFrame, width: int, threshold: float, core: Core) -> DataFrame:
+    """Per node and tile or core: ``links``, the documents there that are similar to it, and a connected node."""
 
     def with_shingles(chunk: pa.RecordBatch) -> list:
         sets = _shingles(chunk["text"], width).distinct()
@@ -127,33 +156,36 @@ def _links(texts: DataFrame, members: DataFrame, width: int, threshold: float) -
         members = batch["members"].flatten()
         ids, blocks, copies = (members.field(name).to_numpy() for name in ("node", "block", "copies"))
         others, links = ids.copy(), np.zeros_like(ids)
-        for tile, diagonal in zip(_tile_slices(batch), batch["diagonal"].to_pylist()):
-            sets = [np.frombuffer(packed, np.uint64) for packed in members.field("shingles")[tile].to_pylist()]
+        for tile, diagonal in zip(tile_slices(batch), batch["diagonal"].to_pylist()):
+            sets = [np.frombuffer(packed, np.uint64) for packed in members.field("payload")[tile].to_pylist()]
             similar = _similar(Ragged.of_sizes(np.concatenate(sets), np.array(list(map(len, sets)))), threshold)
             others[tile] = ids[tile][_roots(len(sets), lambda one, rest: similar[one, rest])]
             # Pairs within one block are counted in that block's own tile.
             links[tile] = (similar & (diagonal | np.not_equal.outer(blocks[tile], blocks[tile]))) @ copies[tile]
         return [ids, others, links]
 
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("length") / BLOCK_SHINGLES))
-    layout = materialize(members.groupBy("component").agg(F.least(blocks, F.count("*")).alias("blocks")))
-    wanted = members.join(layout, "component").select("digest", "node", "copies", "component", "blocks", "doc_id")
+    load = F.greatest(F.lit(1 / BLOCK_NODES), F.col("length") / BLOCK_SHINGLES).alias("load")
+    layout = materialize(members.groupBy("component").agg(blocks_needed(load).alias("blocks")))
+    wanted = members.join(layout, "component").select("digest", "doc_id", "node", "copies", "component", load, "blocks")
     fetched = join_findings(texts, wanted, {name: F.col(name) for name in ("digest", "doc_id")}, "inner")
-    distinct = fetched.select("node", "copies", "component", "blocks", "text").distinct()
-    sets = map_batches(distinct, with_shingles, "node long, copies long, component long, blocks long, shingles binary")
-    tiles = _tiles(sets, "component", F.col("blocks"), "copies", "shingles")
-    return materialize(map_batches(tiles, compare, "node long, other long, links long"))
+    distinct = fetched.select("node", "copies", "component", "load", "blocks", "text").distinct()
+    schema = "node long, copies long, group long, load double, blocks long, payload binary"
+    tiles, cores = deal(materialize(map_batches(distinct, with_shingles, schema)), core)
+    return materialize(map_batches(tiles, compare, LINKS).union(cores))
+
 
+def _linked_texts(docs: DataFrame, width: int, threshold: float, recall: float, core: Core) -> DataFrame:
+    """For each text with a link: ``digest``, ``n_links``, and as ``leader`` the first id and digest of its class.
 
-def _linked_texts(docs: DataFrame, width: int, threshold: float, recall: float) -> DataFrame:
-    """For each text with a link: ``digest``, ``n_links``, and as ``leader`` the first id and digest of its class."""
+    ``n_links`` takes all members of a ``core`` to link to each other.
+    """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
     texts = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), readable_text().alias("text"))
     sketches = _nodes(texts, width)
     nodes = sketches.drop("tokens")
     members = materialize(nodes.join(_neighbourhoods(sketches, threshold, recall), "node"))
-    links = _links(texts, members, width, threshold)
+    links = _links(texts, members, width, threshold, core)
     linked = materialize(
         nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(links), "node", "left")
@@ -175,7 +207,8 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
 
     Texts without words, and null, link to nothing. Repeated rows are copies, which link to each other.
     """
-    found = _linked_texts(docs, width, threshold, recall).selectExpr("digest", "leader.doc_id AS class_id", "n_links")
+    linked = _linked_texts(docs, width, threshold, recall, _linked_core(threshold))
+    found = linked.selectExpr("digest", "leader.doc_id AS class_id", "n_links")
     return join_findings(docs, found, {"digest": text_digest()}).withColumns(
         {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0))}
     )
@@ -183,7 +216,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
     """Exactly one unchanged row of each class of ``similarity_classes``: one with the smallest id."""
-    linked = materialize(_linked_texts(docs, width, threshold, recall))
+    linked = materialize(_linked_texts(docs, width, threshold, recall, _connected_core(threshold)))
     alone = join_findings(docs, linked.select("digest"), {"digest": text_digest()}, "left_anti")
     leaders = linked.where("digest = leader.digest").select("digest", "leader.doc_id")
     leading = join_findings(docs, leaders, {"digest": text_digest(), "doc_id": F.col("doc_id")}, "left_semi")
