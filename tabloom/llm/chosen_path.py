@@ -16,9 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.llm.corpus import map_batches
+from tabloom.llm.corpus import map_batches, store
 from tabloom.llm.words import Ragged, expand, min_hashes, mix
-from tabloom.session import materialize
 
 TOKENS = 128
 SMALL_BUCKET = 512
@@ -76,7 +75,7 @@ def _run(sets: DataFrame, seeds: range, threshold: float) -> list[DataFrame]:
         dense = F.coalesce(F.col("size") >= F.col("parent_size") * (DENSE * threshold) ** STRIDE, F.lit(False))
         final = ((F.col("size") <= SMALL_BUCKET) | dense).alias("final")
         # Stored sizes are shuffled anew for the join, which lets adaptive execution split a hot bucket.
-        shared = materialize(members.join(materialize(sizes), "path").select("node", "path", "size", final))
+        shared = store(members.join(store(sizes), "path").select("node", "path", "size", final))
         leaves.append(shared.where("final").drop("final"))
         if (large := shared.where("NOT final")).isEmpty():
             return leaves

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.session import materialize
+from tabloom.llm.corpus import store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     downward = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     while True:
-        downward = materialize(downward.where("node != other").distinct())
+        downward = store(downward.where("node != other").distinct())
         both_ways = downward.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-        nodes = materialize(
+        nodes = store(
             both_ways.groupBy("node").agg(
                 F.min(F.least("node", "other")).alias("component"), F.count("*").alias("neighbours")
             )
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Each node hands its larger neighbours to its smallest one, and then its smaller neighbours.
         lowest = nodes.selectExpr("node AS other", "component")
         raised = downward.join(lowest, "other").selectExpr("node", "component AS other")
-        smallest = materialize(raised.groupBy("node").agg(F.min("other").alias("smallest")))
+        smallest = store(raised.groupBy("node").agg(F.min("other").alias("smallest")))
         downward = raised.join(smallest, "node").selectExpr(
             "if(other = smallest, node, other) AS node", "smallest AS other"
         )

@@ -19,12 +19,16 @@ from pyspark.sql.types import DataType
 
 from tabloom.llm.sieve import mark_possible
 from tabloom.operators import lookup
+from tabloom.session import materialize
 
 T = TypeVar("T")
 
 # Tasks work on this much text at a time, plus the one document that crosses the mark.
 CHUNK_BYTES = 1 << 20
 
+# A stored result is not read in smaller pieces than this, unless cores would idle.
+TASK_BYTES = 8 << 20
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -55,6 +59,18 @@ def scratch_name(hint: str) -> str:
     return f"_{hint}_{uuid.uuid4().hex[:8]}"
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Materialise ``rows``, to be read by as many tasks as their size warrants rather than as many as made them.
+
+    The tables of an iteration shrink from round to round, while the session's shuffles are sized for the corpus.
+    """
+    stored, context = materialize(rows), rows.sparkSession.sparkContext
+    checkpoint = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    folder = context._jvm.org.apache.hadoop.fs.Path(checkpoint)
+    size = folder.getFileSystem(context._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+    return stored.coalesce(max(context.defaultParallelism, size // TASK_BYTES + 1, 2))
+
+
 def join_findings(docs: DataFrame, findings: DataFrame, on: Mapping[str, Column], how: str = "left") -> DataFrame:
     """Join a table with one row per key to the documents, whatever their other columns are called.
 

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from tabloom.llm.chosen_path import TOKENS, decode_tokens, encode_tokens, similar_buckets
 from tabloom.llm.components import connected_components
-from tabloom.llm.corpus import join_findings, map_batches, readable_text, text_digest
+from tabloom.llm.corpus import join_findings, map_batches, readable_text, store, text_digest
 from tabloom.llm.tiling import LINKS, Core, blocks_needed, deal, tile_slices
 from tabloom.llm.words import Ragged, Words, shingles
-from tabloom.session import materialize
 
 BLOCK_NODES = 1024
 BLOCK_SHINGLES = 500_000
@@ -50,7 +49,7 @@ def _nodes(texts: DataFrame, width: int) -> DataFrame:
     distinct = sketched.groupBy("digest", "length", "tokens").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    return store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _agreeing_core(needed: float) -> Core:
@@ -165,13 +164,13 @@ def _links(texts: DataFrame, members: DataFrame, width: int, threshold: float, c
         return [ids, others, links]
 
     load = F.greatest(F.lit(1 / BLOCK_NODES), F.col("length") / BLOCK_SHINGLES).alias("load")
-    layout = materialize(members.groupBy("component").agg(blocks_needed(load).alias("blocks")))
+    layout = store(members.groupBy("component").agg(blocks_needed(load).alias("blocks")))
     wanted = members.join(layout, "component").select("digest", "doc_id", "node", "copies", "component", load, "blocks")
     fetched = join_findings(texts, wanted, {name: F.col(name) for name in ("digest", "doc_id")}, "inner")
     distinct = fetched.select("node", "copies", "component", "load", "blocks", "text").distinct()
     schema = "node long, copies long, group long, load double, blocks long, payload binary"
-    tiles, cores = deal(materialize(map_batches(distinct, with_shingles, schema)), core)
-    return materialize(map_batches(tiles, compare, LINKS).union(cores))
+    tiles, cores = deal(store(map_batches(distinct, with_shingles, schema)), core)
+    return store(map_batches(tiles, compare, LINKS).union(cores))
 
 
 def _linked_texts(docs: DataFrame, width: int, threshold: float, recall: float, core: Core) -> DataFrame:
@@ -184,9 +183,9 @@ def _linked_texts(docs: DataFrame, width: int, threshold: float, recall: float,
     texts = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), readable_text().alias("text"))
     sketches = _nodes(texts, width)
     nodes = sketches.drop("tokens")
-    members = materialize(nodes.join(_neighbourhoods(sketches, threshold, recall), "node"))
+    members = store(nodes.join(_neighbourhoods(sketches, threshold, recall), "node"))
     links = _links(texts, members, width, threshold, core)
-    linked = materialize(
+    linked = store(
         nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(links), "node", "left")
         .selectExpr(
@@ -194,7 +193,7 @@ def _linked_texts(docs: DataFrame, width: int, threshold: float, recall: float,
         )
         .where("n_links > 0")
     )
-    leaders = materialize(linked.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest"))))
+    leaders = store(linked.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest"))))
     return linked.join(leaders.toDF("component", "leader"), "component").select("digest", "n_links", "leader")
 
 
@@ -216,7 +215,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
     """Exactly one unchanged row of each class of ``similarity_classes``: one with the smallest id."""
-    linked = materialize(_linked_texts(docs, width, threshold, recall, _connected_core(threshold)))
+    linked = store(_linked_texts(docs, width, threshold, recall, _connected_core(threshold)))
     alone = join_findings(docs, linked.select("digest"), {"digest": text_digest()}, "left_anti")
     leaders = linked.where("digest = leader.digest").select("digest", "leader.doc_id")
     leading = join_findings(docs, leaders, {"digest": text_digest(), "doc_id": F.col("doc_id")}, "left_semi")

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.llm.corpus import join_findings, map_batches, text_function
-from tabloom.session import materialize, small_frame
+from tabloom.llm.corpus import join_findings, map_batches, store, text_function
+from tabloom.session import small_frame
 
 LINKS = "node long, other long, links long"
 
@@ -49,7 +49,7 @@ def _mark_cores(crowded: DataFrame, core: Core) -> DataFrame:
     samples = first_blocks.agg(F.sort_array(F.collect_list("payload")).alias("sample"))
     centres = map_batches(samples, centre, "group long, centre binary")
     centred = join_findings(crowded, centres, {"group": F.col("group")})
-    return materialize(centred.withColumn("core", text_function(near, "boolean")("payload", "centre")).drop("centre"))
+    return store(centred.withColumn("core", text_function(near, "boolean")("payload", "centre")).drop("centre"))
 
 
 def _lay_out(marked: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def deal(members: DataFrame, core: Core) -> tuple[DataFrame, DataFrame]:
     the core's first node as ``other``, and the copies of the rest of the core as ``links``.
     """
     whole = members.where("blocks = 1").withColumns({"block": F.lit(0), "partner": F.lit(0)})
-    if (crowded := materialize(members.where("blocks > 1"))).isEmpty():
+    if (crowded := store(members.where("blocks > 1"))).isEmpty():
         return _gather(whole), small_frame(members.sparkSession, [], LINKS)
     placed = _lay_out(_mark_cores(crowded, core))
     cut = placed.where("rim_blocks > 0").select(
