@@ -2,6 +2,8 @@
 
 from tabloom.sources.schemas import TABLES
 
+INPUTS = ("catalogue", "vehicles_train", "vehicles_test", "vehicles_extra", "passengers_train", "passengers_test")
+
 COLUMN_ROLES = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS table_rows,
@@ -21,7 +23,6 @@ MISSING_VALUE_REPORT = " UNION ALL ".join(
            (SELECT count(*) FROM {table} WHERE COLUMNS(*) IS NOT NULL) AS complete_rows
     FROM {table}
     """
-    for table in TABLES
-    if table.startswith(("catalogue", "vehicles", "passengers"))
+    for table in INPUTS
     for column in TABLES[table]
 )

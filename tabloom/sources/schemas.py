@@ -95,6 +95,7 @@ TABLES: dict[str, Schema] = {
     "vehicles_train": VEHICLES,
     "vehicles_test": without(VEHICLES, "price"),
     "vehicles_extra": EXTRA_VEHICLES,
+    "vehicles_intake": VEHICLES,
     "base_oof": BASE_PREDICTIONS,
     "base_test": without(BASE_PREDICTIONS, "fold"),
     "passengers_train": PASSENGERS,

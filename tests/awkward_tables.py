@@ -171,6 +171,7 @@ def write_awkward_tables(folder, seed: int = 7) -> str:
         for model in models
         for key in dice.sample(ids[:100], 30)
     ]
+    tables["vehicles_intake"] = [{**row, "price": 5000} for row in tables["vehicles_test"]]
     tables["passenger_runs"] = calls + calls[::7]
     tables["csv_files"] = _deliveries(dice, tables)
     for name, rows in tables.items():
