@@ -96,10 +96,10 @@ def _passages(texts: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
     return corpus.map_batches(wanted, fetch, schema)
 
 
-def _read(passages: pa.RecordBatch | pa.Table) -> Iterator[tuple[tuple, list[bytes]]]:
-    """Each passage's origin, which orders it in the corpus, and its words."""
+def _read(passages: pa.RecordBatch | pa.Table) -> Iterator[tuple[tuple, bytes]]:
+    """Each passage's origin, which orders it in the corpus, and its text."""
     origins = zip(*(passages[name].to_pylist() for name in ORIGIN))
-    return zip(origins, map(bytes.split, passages["words"].to_pylist()))
+    return zip(origins, passages["words"].to_pylist())
 
 
 def _with_origin(passages: DataFrame) -> DataFrame:
@@ -128,14 +128,14 @@ def _match_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
     """Broadcast the automaton of a small stored reference, and stream the passages past it where they lie."""
     passages, reference = _with_origin(passages), SuffixAutomaton()
     firsts = passages.groupBy("words").agg(F.min(F.struct(*ORIGIN)).alias("origin")).select("origin.*", "words")
-    for origin, words in sorted(_read(firsts.toArrow())):
-        reference.add(words, origin)
+    for origin, passage in sorted(_read(firsts.toArrow())):
+        reference.add(passage.split(), origin)
     automaton = corpus.broadcast(passages.sparkSession, reference)
 
     def stream(batch: pa.RecordBatch) -> list:
         found = []
-        for origin, words in _read(batch):
-            found += _span_rows(origin, automaton().earlier_spans(words, origin, min_words))
+        for origin, passage in _read(batch):
+            found += _span_rows(origin, automaton().earlier_spans(passage.split(), origin, min_words))
         return _columns(found)
 
     return corpus.map_batches(passages, stream, MATCHES)
@@ -145,23 +145,26 @@ def _match_in_shards(passages: DataFrame, count: int, route: Column, min_words:
     """Stream each shard's passages, in corpus order, past the automaton of those before them that held anything new.
 
     A passage with several ``salts`` meets only some of its anchor's passages, so its unmatched windows are returned
-    too, with their ``words``.
+    too, with their ``words``. An automaton only grows, so a passage that it has matched in full is not walked again.
     """
     schema = to_arrow_schema(DataType.fromDDL(MATCHES))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, automaton = None, SuffixAutomaton()
+        current, automaton, matched = None, SuffixAutomaton(), {}
         for batch in batches:
             found = []
-            routes = zip(batch["shard"].to_pylist(), batch["salts"].to_pylist())
-            for (shard, salts), (origin, words) in zip(routes, _read(batch)):
+            routes = zip(batch["shard"].to_numpy().tolist(), batch["salts"].to_numpy().tolist())
+            for (shard, salts), (origin, passage) in zip(routes, _read(batch)):
                 if shard != current:
-                    current, automaton = shard, SuffixAutomaton()
-                spans = automaton.earlier_spans(words, origin, min_words)
+                    current, automaton, matched = shard, SuffixAutomaton(), {}
+                if (spans := matched.get(passage)) is None:
+                    words = passage.split()
+                    if (spans := automaton.earlier_spans(words, origin, min_words)) == [[0, len(words)]]:
+                        matched[passage] = spans
+                    else:
+                        automaton.add(words, origin)
+                        found += _open_windows(origin, words, spans, min_words) if salts > 1 else []
                 found += _span_rows(origin, spans)
-                if spans != [[0, len(words)]]:
-                    automaton.add(words, origin)
-                    found += _open_windows(origin, words, spans, min_words) if salts > 1 else []
             yield pa.record_batch(_columns(found), schema=schema)
 
     shard = F.pmod(route, F.lit(count // SHARD_PASSAGES + 1)).alias("shard")
