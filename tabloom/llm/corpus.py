@@ -20,12 +20,17 @@ from pyspark.sql.types import DataType
 from tabloom.llm.sieve import mark_possible
 from tabloom.operators import lookup
 from tabloom.session import materialize
+from tabloom.sources.paths import total_bytes
 
 T = TypeVar("T")
 
 # Tasks work on this much text at a time, plus the one document that crosses the mark.
 CHUNK_BYTES = 1 << 20
 
+# By default a batch of texts may take 64 MB outside the JVM's heap, and as much again in each Python worker.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 # A stored result is not read in smaller pieces than this, unless cores would idle.
 TASK_BYTES = 8 << 20
 
@@ -64,11 +69,9 @@ def store(rows: DataFrame) -> DataFrame:
 
     The tables of an iteration shrink from round to round, while the session's shuffles are sized for the corpus.
     """
-    stored, context = materialize(rows), rows.sparkSession.sparkContext
-    checkpoint = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-    folder = context._jvm.org.apache.hadoop.fs.Path(checkpoint)
-    size = folder.getFileSystem(context._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
-    return stored.coalesce(max(context.defaultParallelism, size // TASK_BYTES + 1, 2))
+    spark, stored = rows.sparkSession, materialize(rows)
+    size = total_bytes(spark, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored.coalesce(max(spark.sparkContext.defaultParallelism, size // TASK_BYTES + 1, 2))
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, on: Mapping[str, Column], how: str = "left") -> DataFrame:
@@ -118,7 +121,12 @@ def _chunks(texts: pa.Array) -> Iterator[slice]:
 
 
 def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
-    """Let ``work`` turn batches of rows into the columns of ``schema``. Rows with a ``text`` come in small chunks."""
+    """Let ``work`` turn batches of rows into the columns of ``schema``. Rows with a ``text`` come in small chunks.
+
+    A session that has not chosen a ``BATCH_SETTING`` is given one.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
