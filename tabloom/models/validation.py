@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, singledispatch
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
@@ -48,6 +48,12 @@ class Folds:
         return rows.withColumn(FIT, F.explode(unseen))
 
 
+@singledispatch
+def score_folds(learner: Estimator, folds: Folds, training: DataFrame, scoring: DataFrame) -> DataFrame:
+    """Each scoring row with a ``prediction`` per fit that has not seen it. A learner may register a cheaper way."""
+    return learner.fit(folds.training(training)).transform(folds.scoring(scoring))
+
+
 def out_of_fold(
     learner: Estimator, folds: Folds, training: DataFrame, scoring: DataFrame, keep: Sequence[str]
 ) -> DataFrame:
@@ -55,8 +61,7 @@ def out_of_fold(
 
     ``keep`` lists the columns to return, which must include the row's key.
     """
-    scored = learner.fit(folds.training(training)).transform(folds.scoring(scoring))
-    return scored.groupBy(*keep).agg(F.avg(PREDICTION).alias(PREDICTION))
+    return score_folds(learner, folds, training, scoring).groupBy(*keep).agg(F.avg(PREDICTION).alias(PREDICTION))
 
 
 def fit_and_score(
