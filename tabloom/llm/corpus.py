@@ -84,9 +84,13 @@ def join_findings(docs: DataFrame, findings: DataFrame, on: Mapping[str, Column]
     the documents that pass it are shuffled. That join stands alone between shuffles, which lets adaptive execution
     split the partition of a hot key.
     """
-    stored = lookup.Lookup.of(findings)
+    return join_stored(docs, lookup.Lookup.of(findings), on, how)
+
+
+def join_stored(docs: DataFrame, stored: lookup.Lookup, on: Mapping[str, Column], how: str) -> DataFrame:
+    """``join_findings`` for a table that is already stored and measured."""
     ours = {name: scratch_name(name) for name in on}
-    theirs = {name: scratch_name(name) for name in findings.columns}
+    theirs = {name: scratch_name(name) for name in stored.table.columns}
     table = stored.table.withColumnsRenamed(theirs)
     keyed = docs.withColumns({ours[name]: value for name, value in on.items()})
     equal = [F.col(ours[name]).eqNullSafe(F.col(theirs[name])) for name in on]

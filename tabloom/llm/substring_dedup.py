@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from tabloom.llm import corpus
+from tabloom.llm.shelf import Shelf
 from tabloom.llm.suffix_automaton import SuffixAutomaton
 from tabloom.llm.words import Words, expand, run_hashes
 from tabloom.operators.lookup import Lookup
@@ -53,6 +54,10 @@ def _cut(words: Words, min_words: int) -> tuple[np.ndarray, ...]:
     return texts[opens], starts[opens], lengths, anchors[opens].view(np.int64)
 
 
+def _texts(docs: DataFrame, *more: str) -> DataFrame:
+    return docs.select(*corpus.named(corpus.document_key()), corpus.whole_text().alias("text"), *more)
+
+
 def _anchors(texts: DataFrame, min_words: int) -> DataFrame:
     """Every passage's ``number`` within its document, and its ``anchor``."""
 
@@ -70,7 +75,7 @@ def _runs(items: Column, continues: Callable[[Column, Column], Column]) -> Colum
     return F.arrays_zip(first.alias("first"), last.alias("last"))
 
 
-def _passages(texts: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
+def _passages(shelf: Shelf, places: DataFrame, min_words: int) -> DataFrame:
     """Fetch the words of the passages at ``places``. A document is told of them in runs, which are far fewer."""
 
     def fetch(chunk: pa.RecordBatch) -> list:
@@ -85,15 +90,15 @@ def _passages(texts: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
         keys = [chunk["doc_id"].take(rows), chunk["text_hash"].take(rows), starts]
         return [*keys, anchors, salts[runs], [words.data[start:end] for start, end in limits]]
 
-    key = {name: F.col(name) for name in corpus.document_key()}
+    key = corpus.document_key()
     listed = places.groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("number", "salts"))).alias("places"))
     runs = F.transform(
         _runs(F.col("places"), lambda a, b: (a.number + 1 == b.number) & (a.salts == b.salts)),
         lambda run: F.array(run.first.number, run.last.number - run.first.number + 1, run.first.salts),
     )
     schema = "doc_id long, text_hash int, start int, anchor long, salts int, words binary"
-    wanted = corpus.join_findings(texts, listed.select(*key, runs.alias("runs")), key, "inner")
-    return corpus.map_batches(wanted, fetch, schema)
+    wanted = shelf.join(listed.select(*key, runs.alias("runs")), "inner")
+    return corpus.map_batches(_texts(wanted, "runs"), fetch, schema)
 
 
 def _read(passages: pa.RecordBatch | pa.Table) -> Iterator[tuple[tuple, bytes]]:
@@ -172,13 +177,13 @@ def _match_in_shards(passages: DataFrame, count: int, route: Column, min_words:
     return _with_origin(routed).sortWithinPartitions("shard", *ORIGIN).mapInArrow(stream, MATCHES)
 
 
-def _matches(texts: DataFrame, min_words: int) -> DataFrame:
+def _matches(shelf: Shelf, min_words: int) -> DataFrame:
     """Spans that together hold every repeated window."""
-    anchors = _anchors(texts, min_words)
+    anchors = _anchors(_texts(shelf.docs), min_words)
     repeated = materialize(anchors.groupBy("anchor").count().where("count > 1"))
     count, most = (value or 0 for value in repeated.agg(F.sum("count"), F.max("count")).first())
     salts = repeated.select("anchor", F.ceil(F.col("count") / HOT_PASSAGES).cast("int").alias("salts"))
-    passages = _passages(texts, anchors.join(salts, "anchor"), min_words)
+    passages = _passages(shelf, anchors.join(salts, "anchor"), min_words)
     if count <= BROADCAST_PASSAGES and (stored := Lookup.of(passages)).size <= BROADCAST_BYTES:
         return _match_broadcast(stored.table, min_words)
     salt = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), "salts")
@@ -225,12 +230,10 @@ def remove_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """
     if min_words < 1:
         raise ValueError("a repeat has at least one word")
-    key = corpus.document_key()
-    texts = docs.select(*corpus.named(key), corpus.whole_text().alias("text"))
-    listed = _matches(texts, min_words).groupBy(*key).agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    )
-    marked = corpus.join_findings(docs, listed.withColumn("spans", _merged(F.col("spans"))), key)
+    shelf = Shelf(docs)
+    matches = _matches(shelf, min_words).groupBy(*corpus.document_key())
+    listed = matches.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    marked = shelf.join(listed.withColumn("spans", _merged(F.col("spans"))))
     trim = corpus.text_function(_trim, "struct<n_words: long, n_removed: long, text: binary>")
     name = corpus.scratch_name("trimmed")
     trimmed = F.col(name)
