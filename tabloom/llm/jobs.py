@@ -1,4 +1,4 @@
-"""Ready-to-run corpus reports. Each takes a session and the folder of input tables, and returns a row per input row."""
+"""Ready-to-run corpus reports. Each takes a session and the folder of input tables, and covers every input row."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.llm import licenses, personal_data, secret_scan, toxicity
-from tabloom.llm.corpus import whole_text
+from tabloom.llm.chat_format import format_chats
+from tabloom.llm.conversation_repair import repair_conversations, repaired_turns
+from tabloom.llm.corpus import store, whole_text
 from tabloom.llm.decontamination import mark_contaminated
 from tabloom.llm.exact_dedup import mark_copies
 from tabloom.llm.mixing import mix_sources, word_count
@@ -16,6 +18,7 @@ from tabloom.llm.similarity_join import similarity_classes
 from tabloom.llm.spans import Rule
 from tabloom.llm.substring_dedup import remove_repeats
 from tabloom.llm.url_filter import judge_urls
+from tabloom.llm.whitening import fit_whitening, identity_error, is_usable
 from tabloom.operators.ordering import number_rows
 from tabloom.session import materialize, small_frame, spread
 
@@ -26,6 +29,9 @@ URL_RULES = (
     ("org", "/fr/", "allow"),
 )
 
+# Embeddings that agree in steps of one over this are copies of each other.
+EMBEDDING_STEPS = 256
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -140,6 +146,49 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def _exact_deviation(vector: Column, count: int, sums: Sequence[int | None]) -> Column:
+    """An integer vector's squared distance from the mean, times the squared count; null if that exceeds 64 bits."""
+    totals, scale = F.lit(list(sums)).cast("array<long>"), F.lit(count).cast("long")
+    offsets = F.zip_with(vector, totals, lambda entry, total: F.try_subtract(F.try_multiply(entry, scale), total))
+    return F.aggregate(offsets, F.lit(0).cast("long"), lambda total, one: F.try_add(total, F.try_multiply(one, one)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Whiten every usable embedding, in steps of 1/256, on its leading components, fitted with copies counted once.
+
+    A row per embedding and component also gives the fitted count, the embedding's exact deviation from the mean, the
+    component's share of the variance, and how far the whitened covariance is from the identity.
+    """
+    embedding, vector = F.col("embedding").cast("array<double>"), F.col("vector")
+    steps = F.transform(embedding, lambda entry: F.floor(entry * EMBEDDING_STEPS))
+    rows = read(spark, data_dir, "embeddings").where(is_usable(embedding)).select("vec_id", steps.alias("vector"))
+    distinct = store(rows.select(vector).distinct())
+    model = fit_whitening(distinct, "vector", components)
+    entries = distinct.where(model.accepts(vector)).select(F.posexplode(vector).alias("dimension", "entry"))
+    sums = [total for _, total in sorted(entries.groupBy("dimension").agg(F.try_sum("entry")).collect())]
+    measures = _exact_deviation(vector, model.count, sums).alias("deviation"), model.apply(vector).alias("scores")
+    scored = rows.where(F.size(vector) == len(sums)).select("vec_id", *measures)
+    return scored.select("vec_id", "deviation", F.posexplode_outer("scores").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "at").alias("explained"),
+        F.lit(identity_error(model, distinct, "vector")).alias("identity_error"),
+    )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every conversation into alternating turns at the least cost, and give the turns with their edits."""
+    return repaired_turns(repair_conversations(read(spark, data_dir, "conversations")))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every conversation as a training text, with a loss mask over what the assistant says."""
+    return format_chats(read(spark, data_dir, "conversations"))
+
+
 REPORTS = (
     toxicity_scores,
     personal_data_spans,
@@ -151,4 +200,7 @@ REPORTS = (
     benchmark_leaks,
     repeated_passages,
     url_verdicts,
+    whitened_embeddings,
+    repaired_conversations,
+    formatted_chats,
 )
