@@ -20,7 +20,7 @@ OPTIONS = {
     "seconds": {"type": float, "help": "time budget"},
     "trial": {"action": "store_true", "help": "train on a fifth of the listings"},
     "stored": {"action": "store_true", "help": "restart from what an earlier run left in the output folder"},
-    "strategy": {"type": lambda text: None if text == "none" else text, "help": "mean, iterative, knn or none"},
+    "strategy": {"type": lambda text: None if text == "none" else text, "help": "mean, iterative, bayesian, knn, none"},
     "model_name": {"help": "one of the compared models"},
     "one_hot": {"action": argparse.BooleanOptionalAction, "help": "give each category level a 0/1 column (default)"},
     "scale": {"action": argparse.BooleanOptionalAction, "help": "standardise the numeric features (default)"},

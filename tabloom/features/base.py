@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields
-from typing import Any, ClassVar
+from dataclasses import dataclass, fields, replace
+from typing import Any, ClassVar, Self
 
 import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.param import Param
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tabloom.functions.numeric import feature_array
 from tabloom.functions.sql_text import doubles, quoted
 from tabloom.operators.lookup import Lookup
 
-# Learners read an array<double> column of features and add a double column.
+# Learners read a column of features, an array<double> or for wide data an MLlib vector, and add a double column.
 FEATURES = "features"
 PREDICTION = "prediction"
 
@@ -43,11 +44,49 @@ def of_own_fit(values: Sequence, by: str | None) -> str:
 
 @dataclass(eq=False)
 class Learner(Estimator):
-    """An estimator whose settings are its dataclass fields."""
+    """An estimator whose settings are its dataclass fields.
+
+    Each is also the MLlib parameter ``getParam(name)``, so it can be varied by ``fit`` and by Spark's tuning tools.
+    """
 
     def __post_init__(self) -> None:
         super().__init__()
 
+    @property
+    def params(self) -> list[Param]:
+        return [self.getParam(field.name) for field in fields(self)]
+
+    def hasParam(self, paramName: str) -> bool:
+        return paramName in {field.name for field in fields(self)}
+
+    def getParam(self, paramName: str) -> Param:
+        if not self.hasParam(paramName):
+            raise ValueError(f"{type(self).__name__} has no setting {paramName!r}")
+        return Param(self, paramName, f"the {paramName} of {type(self).__name__}")
+
+    def isSet(self, param: str | Param) -> bool:
+        return self.hasParam(self._resolveParam(param).name)
+
+    def getOrDefault(self, param: str | Param) -> Any:
+        return getattr(self, self._resolveParam(param).name)
+
+    def set(self, param: Param, value: Any) -> None:
+        setattr(self, self._resolveParam(param).name, value)
+
+    def explainParam(self, param: str | Param) -> str:
+        return f"{self._resolveParam(param).name}: {self.getOrDefault(param)!r}"
+
+    def extractParamMap(self, extra: Mapping[Param, Any] | None = None) -> dict[Param, Any]:
+        return {**{param: self.getOrDefault(param) for param in self.params}, **(extra or {})}
+
+    def copy(self, extra: Mapping[Param, Any] | None = None) -> Self:
+        """The same learner with the settings of ``extra``, which also reach the estimators that it wraps."""
+        settings = {param.name: (extra or {}).get(param, getattr(self, param.name)) for param in self.params}
+        wrapped = {name: value.copy(extra) for name, value in settings.items() if isinstance(value, Estimator)}
+        twin = replace(self, **settings | wrapped)
+        twin.uid = self.uid
+        return twin
+
 
 @dataclass(eq=False)
 class Fitted(Model, MLReadable, MLWritable):

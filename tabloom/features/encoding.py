@@ -1,98 +1,54 @@
-"""Categories as 0/1 columns, slots of a sparse vector, or integer codes.
+"""Categories and flags as slots of a sparse vector, or as integer codes.
 
-``Dummies`` is for columns with a few levels and gives real columns. The other encoders keep their levels in a
-Spark table, so a column may have any number of them.
+Every encoder keeps its levels in a Spark table, so a column may have any number of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.features.base import FEATURES, Fitted, Learner
-from tabloom.functions.numeric import sparse_vector
-from tabloom.functions.sql_text import name_list, quoted
-from tabloom.operators.lookup import Lookup
+from tabloom.functions.numeric import feature_array, sparse_vector
+from tabloom.operators.lookup import Lookup, attach
 from tabloom.operators.ordering import first_per_key, number_rows, running_totals
 from tabloom.operators.reshape import level_number, melt_levels
-from tabloom.session import collect_bounded, materialize
-
-MAX_DUMMY_COLUMNS = 2000
-MAX_FLAGS = 100_000
-
-
-def distinct_headings(names: Sequence[str]) -> list[str]:
-    """The names, with a suffix such as ``~2`` where two differ only in case, which Spark cannot tell apart."""
-    taken: dict[str, str] = {}
-    for name in names:
-        variants = (name if copy == 1 else f"{name}~{copy}" for copy in count(1))
-        free = next(variant for variant in variants if variant.lower() not in taken)
-        taken[free.lower()] = free
-    return list(taken.values())
+from tabloom.session import materialize, small_frame
 
 
 def _distinct_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return melt_levels(rows, columns).dropna().distinct().withColumn("number", level_number(rows))
 
 
-@dataclass(eq=False)
-class Dummies(Learner):
-    """Adds a 0/1 column ``<column>_<level>`` per fitted level, by default without each column's smallest level."""
-
-    columns: Sequence[str]
-    drop_first: bool = True
-
-    def _fit(self, rows: DataFrame) -> DummiesModel:
-        found = collect_bounded(_distinct_levels(rows, self.columns), MAX_DUMMY_COLUMNS, "levels; use SlotEncoder")
-        found.sort(key=lambda row: (row.number or 0, row.level))
-        levels = {name: [row.level for row in found if row.column_name == name] for name in self.columns}
-        return DummiesModel({name: listed[int(self.drop_first) :] for name, listed in levels.items()})
-
-
-@dataclass(eq=False)
-class DummiesModel(Fitted):
-    """The levels that have a column. Any other level, and null, leaves all of a feature's columns 0."""
+def slot_vector(slots: Column, width: int, numeric: Sequence[str] = ()) -> Column:
+    """A sparse vector of ``width`` 0/1 features, of which the ascending ``slots`` are 1, and then some numbers.
 
-    levels: dict[str, list[str]]
+    Null numbers count as 0. MLlib needs at least one feature, so a vector without any gets one that is always 0.
+    """
+    # Zeros are left out, because MLlib's factorisation machine fails on a sparse vector that stores one.
+    numbers = feature_array(numeric)
+    positions = F.array_compact(F.transform(numbers, lambda value, at: F.when(value != 0, at + width)))
+    values = F.concat(F.array_repeat(F.lit(1.0), F.size(slots)), F.filter(numbers, lambda value: value != 0))
+    return sparse_vector(max(width + len(numeric), 1), F.concat(slots, positions), values)
 
-    @property
-    def flag_names(self) -> list[str]:
-        """``<column>_<level>`` for every 0/1 column."""
-        return [f"{name}_{level}" for name, listed in self.levels.items() for level in listed]
 
-    @property
-    def column_names(self) -> list[str]:
-        """The flag names, told apart where they differ only in case."""
-        return distinct_headings(self.flag_names)
+def vector_names(slot_names: DataFrame, width: int, numeric: Sequence[str]) -> DataFrame:
+    """The ``feature`` at every ``slot`` of a ``slot_vector``, from the names of its 0/1 features."""
+    numbers = small_frame(slot_names.sparkSession, enumerate(numeric, width), "slot int, feature string")
+    return slot_names.unionByName(numbers)
 
-    def positions(self) -> dict[str, Column]:
-        """For each fitted column, the place of its value among the levels from 1, or 0 for another value."""
-        return {
-            name: F.array_position(F.lit(listed).cast("array<string>"), F.col(name).cast("string"))
-            for name, listed in self.levels.items()
-        }
 
-    def _transform(self, rows: DataFrame) -> DataFrame:
-        positions = {f"_position_{index}": position for index, position in enumerate(self.positions().values())}
-        tests = [
-            f"int({position} <=> {at + 1})"
-            for position, listed in zip(positions, self.levels.values())
-            for at in range(len(listed))
-        ]
-        dummies = (f"{test} AS {quoted(name)}" for test, name in zip(tests, self.column_names))
-        return rows.withColumns(positions).selectExpr(*map(quoted, rows.columns), *dummies)
+def translate_sets(rows: DataFrame, column: str, book: Lookup, key: str, value: str, result: str) -> DataFrame:
+    """Add as ``result`` the sorted ``value`` of each item of an array ``column`` that ``book`` has as a ``key``.
 
-    def flags(self) -> Column:
-        """On transformed rows: the flag names of the columns that are 1."""
-        cells = F.expr(f"CAST(array({name_list(self.column_names)}) AS ARRAY<INT>)")
-        names = F.lit(self.flag_names).cast("array<string>")
-        return F.array_compact(F.zip_with(cells, names, lambda cell, name: F.when(cell == 1, name)))
+    Only the distinct arrays are taken apart.
+    """
+    items = rows.select(column).distinct().select(column, F.explode_outer(column).alias(key))
+    translated = book.attach(items, [key]).groupBy(column).agg(F.sort_array(F.collect_set(value)).alias(result))
+    return attach(rows.drop(result), translated, [column])
 
 
 @dataclass(eq=False)
@@ -138,14 +94,30 @@ class SlotModel(Fitted):
 
     def vector(self) -> Column:
         """On transformed rows: all 0/1 columns as one sparse MLlib vector."""
-        slots = self.slots()
-        return sparse_vector(self.width, slots, F.array_repeat(F.lit(1.0), F.size(slots)))
+        return slot_vector(self.slots(), self.width)
 
     def slot_names(self) -> DataFrame:
         """The ``feature`` name of every ``slot``."""
         return self.book.table.select("slot", F.concat_ws("_", "column_name", "level").alias("feature"))
 
 
+@dataclass(eq=False)
+class SlotVector(Fitted):
+    """Builds sparse ``features`` from one-hot slots followed by numeric columns."""
+
+    slots: SlotModel
+    numeric: Sequence[str]
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        slotted = self.slots.transform(rows).withColumn("_slots", self.slots.slots())
+        vector = slot_vector(F.col("_slots"), self.slots.width, self.numeric)
+        return slotted.select(*rows.drop(FEATURES).columns, vector.alias(FEATURES))
+
+    def feature_names(self) -> DataFrame:
+        """The ``feature`` at every ``slot`` of the vector."""
+        return vector_names(self.slots.slot_names(), self.slots.width, self.numeric)
+
+
 def code_book(rows: DataFrame, columns: Sequence[str], min_count: int, is_training: str = "true") -> DataFrame:
     """Number each column's levels from 1 in sorted order, with the sizes that an embedding of it needs.
 
@@ -205,18 +177,19 @@ class MultiHot(Learner):
     column: str
 
     def _fit(self, rows: DataFrame) -> MultiHotModel:
-        names = collect_bounded(rows.select(F.explode(self.column)).dropna().distinct(), MAX_FLAGS, "distinct flags")
-        return MultiHotModel(self.column, sorted(name for (name,) in names))
+        names = rows.select(F.explode(self.column).alias("feature")).dropna().distinct()
+        book = Lookup.of(number_rows(names, ["feature"]).selectExpr("int(place - 1) AS slot", "feature"))
+        return MultiHotModel(self.column, book, book.table.count())
 
 
 @dataclass(eq=False)
 class MultiHotModel(Fitted):
-    """Adds the flags as the ``features`` array and as the sparse MLlib vector ``flag_vector``."""
+    """Adds a row's known flags as ``slots`` and as sparse ``features``. ``book`` has the ``feature`` of each slot."""
 
     column: str
-    names: list[str]
+    book: Lookup
+    width: int
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        # MLlib needs at least one feature, so a table without any flag gets one that is always 0.
-        vectorizer = CountVectorizerModel.from_vocabulary(self.names or [""], self.column, "flag_vector", binary=True)
-        return vectorizer.transform(rows).withColumn(FEATURES, vector_to_array(F.col("flag_vector")))
+        slotted = translate_sets(rows, self.column, self.book, "feature", "slot", "slots")
+        return slotted.withColumn(FEATURES, slot_vector(F.col("slots"), self.width))

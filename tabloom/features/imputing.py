@@ -4,25 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
-import numpy as np
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.features.base import Fitted, Learner, by_fit, fit_number, of_own_fit
+from tabloom.features.bayesian_imputing import BayesianImputer
+from tabloom.features.iterative_imputing import IterativeImputer, column_means
 from tabloom.functions.numeric import feature_array
 from tabloom.functions.sql_text import double, doubles, quoted
-from tabloom.operators.moments import MAX_GROUPS, product_sums, solve_ridge
-from tabloom.operators.neighbours import NeighbourIndex
-from tabloom.operators.ordering import first_per_key
+from tabloom.operators.donors import DonorIndex
 from tabloom.operators.profile import level_counts
 from tabloom.operators.reshape import level_number, require_columns
-from tabloom.session import collect_bounded, concurrently
-
-# A ridge penalty per row, just enough to settle regressions on constant or coinciding columns.
-STABILIZER = 1e-9
+from tabloom.session import concurrently
 
 
 def null_count(columns: Sequence[str]) -> Column:
@@ -30,17 +26,6 @@ def null_count(columns: Sequence[str]) -> Column:
     return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in columns))
 
 
-def _null_pattern(columns: Sequence[str]) -> Column:
-    """A bit mask of the columns that are null in a row."""
-    if len(columns) > 62:
-        raise ValueError("at most 62 columns can be imputed from each other")
-    return F.expr(" + ".join(f"IF({quoted(name)} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(columns)))
-
-
-def _means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    return dict(zip(columns, rows.selectExpr(*(f"avg({quoted(name)})" for name in columns)).first()))
-
-
 @dataclass(eq=False)
 class MeanImputer(Learner):
     """Fills numbers with their mean."""
@@ -96,145 +81,71 @@ class ModeFillModel(Fitted):
         )
 
 
-@dataclass(eq=False)
-class IterativeImputer(Learner):
-    """Starts from means, then repeatedly regresses each column on the others, those with the fewest nulls first.
-
-    Among rows that lack the same columns, every filled value is a linear function of the known ones. So one
-    matrix of product sums per null pattern determines all the regressions, and the rows are not read per round.
-    """
-
-    columns: Sequence[str]
-    rounds: int = 10
-
-    def _fit(self, rows: DataFrame) -> IterativeImputerModel:
-        means = {name: mean or 0.0 for name, mean in _means(rows, self.columns).items()}
-        sums = product_sums(rows.withColumn("_nulls", _null_pattern(self.columns)), _offsets(means), ["_nulls"])
-        by_pattern = {pattern: matrix for (pattern,), matrix in sorted(sums.items())}
-        return IterativeImputerModel(means, _regression_steps(by_pattern, self.rounds) if sums else [])
-
-
-def _regression_steps(by_pattern: dict[int, np.ndarray], rounds: int) -> list[list]:
-    """The target term and weights of every regression in turn. Term 0 is the constant, which is never missing."""
-    products = np.array(list(by_pattern.values()))
-    terms = range(products.shape[1])
-    missing = np.array([[(2 * pattern >> term) & 1 for term in terms] for pattern in by_pattern], bool)
-    missing_cells = products[:, 0, 0] @ missing
-    targets = sorted((term for term in terms[1:] if not missing[:, term].all()), key=lambda term: missing_cells[term])
-
-    # Per pattern, the linear map from a row as it came to the row as filled so far.
-    fillers = np.tile(np.eye(len(terms)), (len(products), 1, 1))
-    steps = []
-    for target in targets * rounds:
-        known, inputs = ~missing[:, target], [term for term in terms if term != target]
-        as_filled = fillers[known][:, [*inputs, target]]
-        pooled = (as_filled @ products[known] @ as_filled.transpose(0, 2, 1)).sum(axis=0)
-        weights = np.insert(solve_ridge(pooled, STABILIZER * pooled[0, 0]), target, 0.0)
-        fillers[~known, target] = weights @ fillers[~known]
-        steps.append([target, weights.tolist()])
-    return steps
-
-
-def _offsets(means: dict[str, float]) -> list[str]:
-    """SQL for each column's distance from its mean, which is 0 for a missing cell."""
-    return [f"coalesce({quoted(name)} - {double(mean)}, 0D)" for name, mean in means.items()]
-
-
-@dataclass(eq=False)
-class IterativeImputerModel(Fitted):
-    """Column means, and the regressions in the order in which they are replayed on each incomplete row."""
-
-    means: dict[str, float]
-    steps: list[list]
-
-    def _transform(self, rows: DataFrame) -> DataFrame:
-        filled = f"array(1D, {', '.join(_offsets(self.means))})"
-        if self.steps:
-            steps = ", ".join(f"named_struct('target', {term}, 'weights', {doubles(w)})" for term, w in self.steps)
-            estimate = "aggregate(zip_with(terms, step.weights, (a, b) -> a * b), 0D, (a, b) -> a + b)"
-            update = f"transform(terms, (term, at) -> IF(at = step.target, {estimate}, term))"
-            replay = f"(terms, step) -> IF(getbit(_nulls, step.target - 1) = 1, {update}, terms)"
-            filled = f"aggregate(array({steps}), {filled}, {replay})"
-        return (
-            rows.withColumn("_nulls", _null_pattern(list(self.means)))
-            .withColumn("_filled", F.expr(f"IF(_nulls = 0, NULL, {filled})"))
-            .withColumns(
-                {
-                    name: F.expr(f"coalesce(double({quoted(name)}), _filled[{term}] + {double(mean)})")
-                    for term, (name, mean) in enumerate(self.means.items(), 1)
-                }
-            )
-            .drop("_nulls", "_filled")
-        )
+def _centred_point(means: dict[str, float | None]) -> Column:
+    return F.expr(f"array({', '.join(f'{quoted(name)} - {double(mean or 0)}' for name, mean in means.items())})")
 
 
 @dataclass(eq=False)
 class NeighbourImputer(Learner):
     """Fills a cell with the mean of the nearest fitted rows that have it, or with the column mean if there are none.
 
-    Distance is Euclidean over the columns that both rows know, scaled up as if they knew all.
+    Distance is Euclidean over the columns that both rows know, scaled up as if they knew all. The search is exact
+    unless ``slack`` allows donors that are up to 1 + slack times too far.
     """
 
     columns: Sequence[str]
     keys: Sequence[str]
     neighbours: int = 3
+    slack: float = 0.0
 
     def _fit(self, rows: DataFrame) -> NeighbourImputerModel:
-        point = feature_array(self.columns)
-        member = F.struct(F.struct(*self.keys).alias("key"), point.alias("values"))
-        donors = rows.select(_null_pattern(self.columns).alias("space"), point.alias("point"), member.alias("member"))
-        return NeighbourImputerModel(_means(rows, self.columns), self.keys, self.neighbours, donors)
+        means = column_means(rows, self.columns)
+        member = F.struct(F.struct(*self.keys).alias("key"), feature_array(self.columns).alias("values"))
+        donors = rows.select(F.lit(0), _centred_point(means), member).toDF("space", "point", "member")
+        return NeighbourImputerModel(means, self.keys, self.neighbours, self.slack, donors)
 
 
 @dataclass(eq=False)
 class NeighbourImputerModel(Fitted):
-    """The donor rows. Those that lack the same columns form one search space."""
+    """The donor rows, as a table."""
 
     means: dict[str, float | None]
     keys: Sequence[str]
     neighbours: int
+    slack: float
     donors: DataFrame
 
+    @cached_property
+    def index(self) -> DonorIndex:
+        """The one index of all donors, which is built when it is first needed."""
+        return DonorIndex.build(self.donors, self.neighbours)
+
     def filled_cells(self, rows: DataFrame) -> DataFrame:
         """One row per missing cell: keys, ``measure``, ``filled_value``, and ``donors`` from the nearest on."""
-        columns, width = list(self.means), len(self.means)
-        spaces = [row.space for row in collect_bounded(self.donors.select("space").distinct(), MAX_GROUPS, "patterns")]
-        query = F.struct(F.struct(*self.keys).alias("key"), _null_pattern(columns).alias("nulls"))
-        incomplete = rows.select(query.alias("query"), feature_array(columns).alias("point")).where("query.nulls > 0")
-        shared = f"({width} - bit_count(query.nulls | space))"
-        queries = (
-            incomplete.withColumn("space", F.explode(F.lit(spaces).cast("array<bigint>")))
-            .where(f"(query.nulls & ~space) > 0 AND {shared} > 0")
-            .withColumn("point", F.expr("transform(point, (x, bit) -> IF(getbit(space, bit) = 0, x, NULL))"))
+        gaps = (
+            rows.select(F.struct(*self.keys).alias("key"), _centred_point(self.means).alias("point"))
+            .selectExpr("*", "posexplode(point) AS (position, value)")
+            .where("value IS NULL")
         )
-        offers = (
-            NeighbourIndex.build(self.donors, self.neighbours)
-            .search(queries)
-            .selectExpr(
-                "query.key",
-                "query.nulls",
-                f"distance * sqrt({width} / {shared}) AS distance",
-                "member.key AS donor",
-                "posexplode(member.values) AS (position, value)",
-            )
-            .where("getbit(nulls, position) = 1 AND value IS NOT NULL")
+        mean = f"{doubles(self.means.values())}[position]"
+        # A row or a column without any value can have no donor, and would be sent to all of them in vain.
+        queries = gaps.where(f"array_max(point) IS NOT NULL AND {mean} IS NOT NULL").selectExpr(
+            "0 AS space", "struct(key, position) AS query", "array_append(point, double(position)) AS point"
         )
         chosen = (
-            first_per_key(offers, ["key", "position"], ["distance", "donor"], self.neighbours)
-            .groupBy("key", "position")
-            .agg(F.avg("value").alias("value"), F.expr("sort_array(collect_list(struct(distance, donor))) AS donors"))
-        )
-        gaps = f"explode(filter(sequence(0, {width - 1}), bit -> getbit(query.nulls, bit) = 1)) AS position"
-        return (
-            incomplete.selectExpr("query.key", gaps)
-            .join(chosen, ["key", "position"], "left")
-            .select(
-                "key.*",
-                F.lit(columns)[F.col("position")].alias("measure"),
-                F.expr(f"coalesce(value, {doubles(self.means.values())}[position]) AS filled_value"),
-                "donors",
+            self.index.search(queries, self.slack)
+            .groupBy("query.key", "query.position")
+            .agg(
+                F.expr("avg(member.values[query.position]) AS lent"),
+                F.expr("sort_array(collect_list(struct(distance, member.key AS donor))) AS donors"),
             )
         )
+        return gaps.join(chosen, ["key", "position"], "left").select(
+            "key.*",
+            F.lit(list(self.means))[F.col("position")].alias("measure"),
+            F.expr(f"coalesce(lent, {mean}) AS filled_value"),
+            "donors",
+        )
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         per_row = F.map_from_entries(F.collect_list(F.struct("measure", "filled_value"))).alias("_fills")
@@ -255,7 +166,7 @@ class CompleteRows(Fitted):
 
 @dataclass(eq=False)
 class TableImputer(Learner):
-    """Fills a table's categories by mode and its numbers by ``strategy``: 'mean', 'iterative' or 'knn'.
+    """Fills a table's categories by mode and its numbers by ``strategy``: 'mean', 'iterative', 'bayesian' or 'knn'.
 
     With no strategy, incomplete rows are dropped instead. 'knn' needs the ``keys`` of the rows.
     """
@@ -276,6 +187,7 @@ class TableImputer(Learner):
         strategies = {
             "mean": MeanImputer(self.numeric),
             "iterative": IterativeImputer(self.numeric),
+            "bayesian": BayesianImputer(self.numeric),
             "knn": NeighbourImputer(self.numeric, self.keys),
         }
         if self.strategy not in strategies:

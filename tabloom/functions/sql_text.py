@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import count
 
 
 def quoted(name: str) -> str:
@@ -16,6 +17,16 @@ def name_list(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def distinct_headings(names: Sequence[str]) -> list[str]:
+    """The names, with a suffix such as ``~2`` where two differ only in case, which Spark cannot tell apart."""
+    taken: dict[str, str] = {}
+    for name in names:
+        variants = (name if copy == 1 else f"{name}~{copy}" for copy in count(1))
+        free = next(variant for variant in variants if variant.lower() not in taken)
+        taken[free.lower()] = free
+    return list(taken.values())
+
+
 def double(value: float | None) -> str:
     """Write a double literal that reads back exactly."""
     if value is None:

@@ -14,11 +14,12 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.features.base import FEATURES, fit_number
-from tabloom.functions.arrow import to_matrix
+from tabloom.functions.sparse import feature_rows, for_tasks, is_vector
 from tabloom.operators.splits import SMALL_INPUT_PARTITIONS, draw
 from tabloom.session import materialize
 
@@ -49,8 +50,8 @@ def _add(parts: Iterable[Sums]) -> Sums:
 
 
 def _row(part: int, blocks: list[Block], sums: Sums) -> pa.RecordBatch:
-    cells = {"part": pa.array([part], pa.int32()), "blocks": [pickle.dumps(blocks)], "sums": [pickle.dumps(sums)]}
-    return pa.record_batch(cells)
+    cells = {"part": pa.array([part], pa.int32()), "blocks": [cloudpickle.dumps(blocks)]}
+    return pa.record_batch({**cells, "sums": [pickle.dumps(sums)]})
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +60,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(received).sort_by([("_fit", "ascending"), ("_draw", "ascending")])
     part, fits = table["_part"][0].as_py(), table["_fit"].to_numpy()
     arrays = {name: table[name].to_numpy() for name in table.column_names if name[0] != "_"}
-    arrays["x"] = to_matrix(table["_features"])
+    arrays["x"] = feature_rows(table["_features"])
     blocks = [
         Block(fit=fit, part=part, **{name: values[fits == fit] for name, values in arrays.items()})
         for fit in np.unique(fits).tolist()
@@ -91,7 +92,8 @@ class Blocks:
     """The blocks of all fits. Use it as a context manager, so that its cache is released.
 
     ``state_width`` is the number of values per row that passes will add to the blocks. With ``split_small`` off,
-    fits of at most ``MAX_UNSPLIT_CELLS`` stay in one block each, and ``unsplit`` says so.
+    fits of at most ``MAX_UNSPLIT_CELLS`` stay in one block each, and ``unsplit`` says so. ``width`` is the most
+    cells that a row holds, which for a sparse vector are its entries.
     """
 
     def __init__(
@@ -103,9 +105,10 @@ class Blocks:
         state_width: int = 0,
         split_small: bool = True,
     ):
-        named = {"_draw": draw(keys, "blocks"), "_features": F.col(FEATURES), **columns}
+        named = {"_draw": draw(keys, "blocks"), "_features": for_tasks(rows, FEATURES), **columns}
         narrow = rows.select(fit_number(by), *(column.alias(name) for name, column in named.items()))
-        sizes = sorted(narrow.groupBy("_fit").agg(F.count("*"), F.max(F.size("_features"))).collect())
+        held = F.size("_features.values" if is_vector(rows, FEATURES) else "_features")
+        sizes = sorted(narrow.groupBy("_fit").agg(F.count("*"), F.max(held)).collect())
         self.rows = {fit: count for fit, count, _ in sizes}
         self.width = max((width for _, _, width in sizes), default=0)
         cells = sum(self.rows.values()) * (self.width + len(columns) + state_width)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tabloom.features.base import FEATURES, PREDICTION, Assembler, Fitted, Learner, by_fit, fit_number, of_own_fit
 from tabloom.functions.numeric import dot
+from tabloom.functions.sparse import entries, is_vector
 from tabloom.functions.sql_text import quoted
-from tabloom.operators.moments import product_sums, solve_ridge
+from tabloom.operators.moments import product_sums, solve_lasso, solve_ridge
 
 
 @dataclass(eq=False)
@@ -24,8 +26,12 @@ class LinearModel(Fitted):
     by: str | None = None
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        terms = F.array_prepend(FEATURES, 1.0)
-        return rows.withColumn(PREDICTION, dot(terms, F.expr(of_own_fit(self.coefficients, self.by))))
+        own = F.expr(of_own_fit(self.coefficients, self.by))
+        if not is_vector(rows, FEATURES):
+            return rows.withColumn(PREDICTION, dot(F.array_prepend(FEATURES, 1.0), own))
+        point = entries(rows, FEATURES)
+        weights = F.transform(point["indices"], lambda index: F.get(own, index + 1))
+        return rows.withColumn(PREDICTION, F.get(own, 0) + dot(point["values"], weights))
 
 
 @dataclass(eq=False)
@@ -44,37 +50,46 @@ class Ridge(Learner):
     def _fit(self, rows: DataFrame) -> PipelineModel:
         labelled = rows.dropna(subset=self.label).select("*", fit_number(self.by))
         sums = product_sums(labelled, [quoted(name) for name in (*self.columns, self.label)], ["_fit"], self.weight)
-        solved = {fit: solve_ridge(matrix, self.penalty).tolist() for (fit,), matrix in sums.items()}
+        solved = {fit: self._solve(matrix).tolist() for (fit,), matrix in sums.items()}
         return PipelineModel([Assembler(self.columns), LinearModel(by_fit(solved, [None]), self.by)])
 
+    def _solve(self, sums: np.ndarray) -> np.ndarray:
+        return solve_ridge(sums, self.penalty)
+
+
+@dataclass(eq=False)
+class Lasso(Ridge):
+    """Like ``Ridge``, but minimises half the mean squared error plus ``penalty`` times the summed absolute weights."""
+
+    def _solve(self, sums: np.ndarray) -> np.ndarray:
+        return solve_lasso(sums, self.penalty)
+
 
 @dataclass(eq=False)
 class SparseRegression(Learner):
-    """Ridge or lasso on a wide, sparse ``vector`` column, through MLlib. The intercept is not penalised.
+    """Ridge or lasso on wide, sparse ``features``, through MLlib. The intercept is not penalised.
 
     Ridge has the objective of ``Ridge``. Lasso minimises half the mean squared error plus ``penalty`` times the
     summed absolute weights.
     """
 
     label: str
-    vector: str
     penalty: float
     lasso: bool = False
 
     def _fit(self, rows: DataFrame) -> LinearModel:
         size, deviation, low, high = rows.agg(*(f(self.label) for f in (F.count, F.stddev_pop, F.min, F.max))).first()
         if low == high:
-            sample = rows.select(self.vector).first()
+            sample = rows.select(FEATURES).first()
             return LinearModel([[low, *[0.0] * (len(sample[0]) if sample else 0)]])
         # MLlib averages the error, and divides a squared penalty by the label's deviation.
         strength = self.penalty if self.lasso else self.penalty * deviation / size
         model = LinearRegression(
-            featuresCol=self.vector,
             labelCol=self.label,
             regParam=strength,
             elasticNetParam=float(self.lasso),
             standardization=False,
             tol=1e-12,
             maxIter=1000,
-        ).fit(rows.select(self.vector, self.label))
+        ).fit(rows.select(FEATURES, self.label))
         return LinearModel([[model.intercept, *model.coefficients.toArray().tolist()]])

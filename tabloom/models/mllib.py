@@ -1,4 +1,4 @@
-"""MLlib's forests, logistic regression and factorisation machines behind the library's learner interface."""
+"""MLlib's tree ensembles, linear classifiers and factorisation machines behind the library's learner interface."""
 
 from __future__ import annotations
 
@@ -8,17 +8,22 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LinearSVC,
+    LinearSVCModel,
+    LogisticRegression,
+    ProbabilisticClassificationModel,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import FMRegressor, RandomForestRegressor
+from pyspark.ml.regression import FMRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tabloom.features.base import FEATURES, PREDICTION, Fitted, Learner, fit_number
-from tabloom.features.encoding import SlotEncoder, SlotModel
+from tabloom.features.encoding import SlotEncoder, SlotVector
 from tabloom.features.scaling import Standardizer, StandardizerModel
-from tabloom.functions.numeric import feature_array, sparse_vector
+from tabloom.functions.sparse import is_vector
 from tabloom.operators.reshape import union_all
 from tabloom.operators.splits import SEED, repeatable_layout
 from tabloom.session import concurrently, materialize
@@ -29,6 +34,9 @@ Recipe = Callable[[int, int], Estimator]
 # MLlib broadcasts all coefficients of a factorisation machine at every step.
 MAX_COEFFICIENTS = 16_000_000
 
+# Tells MLlib that a label has two classes, even where the rows show only one.
+TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 def forest(
     trees: int, depth: int, features_per_split: str = "all", bootstrap: bool = True, min_leaf_rows: int = 1
@@ -44,6 +52,22 @@ def forest(
     )
 
 
+def gradient_boosting(
+    rounds: int, depth: int, rate: float = 0.1, classify: bool = False, min_leaf_rows: int = 1
+) -> Recipe:
+    """Boosted trees, by squared error or by log loss. Each round takes a Spark job per level of its tree."""
+    # MLlib fits twice the residual of a regression, so half the step moves the predictions by the usual rate.
+    kind, step = (GBTClassifier, rate) if classify else (GBTRegressor, rate / 2)
+    return lambda size, seed: kind(
+        maxIter=rounds, maxDepth=depth, stepSize=step, minInstancesPerNode=min_leaf_rows, seed=seed
+    )
+
+
+def linear_svc(cost: float, tolerance: float = 1e-3) -> Recipe:
+    """Minimises half the squared norm plus ``cost`` times the summed hinge loss, and predicts the margin."""
+    return lambda size, seed: LinearSVC(regParam=1 / (cost * size), standardization=False, tol=tolerance, maxIter=1000)
+
+
 def logistic(penalty: float = 1.0, tolerance: float = 1e-14) -> Recipe:
     """Minimises the summed log loss plus half ``penalty`` times the summed squared weights."""
     return lambda size, seed: LogisticRegression(
@@ -52,8 +76,7 @@ def logistic(penalty: float = 1.0, tolerance: float = 1e-14) -> Recipe:
 
 
 def _vector(rows: DataFrame) -> Column:
-    features = F.col(FEATURES)
-    return array_to_vector(features) if isinstance(rows.schema[FEATURES].dataType, ArrayType) else features
+    return F.col(FEATURES) if is_vector(rows, FEATURES) else array_to_vector(F.col(FEATURES))
 
 
 @dataclass(eq=False)
@@ -79,6 +102,8 @@ class MLlibLearner(Learner):
     def _fit_bags(self, examples: DataFrame, size: int) -> list[Model]:
         estimators = [self.recipe(size, self.seed + bag) for bag in range(self.bags)]
         with repeatable_layout(examples, ["key"], examples.drop("key", "_fit").columns, size) as laid_out:
+            if isinstance(estimators[0], LinearSVC):
+                laid_out = laid_out.withMetadata("label", TWO_CLASSES)
             return concurrently(examples.sparkSession, [partial(estimator.fit, laid_out) for estimator in estimators])
 
 
@@ -87,12 +112,15 @@ def _add_score(rows: DataFrame, model: Model, share: float) -> DataFrame:
     if isinstance(model, ProbabilisticClassificationModel):
         outputs |= {model.predictionCol: "", model.rawPredictionCol: "", model.probabilityCol: "_score"}
         score = F.coalesce(F.get(vector_to_array(score), 1), F.lit(0.0))
+    elif isinstance(model, LinearSVCModel):
+        outputs |= {model.predictionCol: "", model.rawPredictionCol: "_score"}
+        score = F.get(vector_to_array(score), 1)
     return model.transform(rows, outputs).withColumn("_mean", F.col("_mean") + share * score).drop("_score")
 
 
 @dataclass(eq=False)
 class MLlibModel(Fitted):
-    """The bags of each fit. ``prediction`` is their mean value or, for classifiers, their mean probability of 1."""
+    """The bags of each fit. ``prediction`` is their mean value or, for classifiers, margin or probability of 1."""
 
     models: dict[int, list[Model]]
     by: str | None
@@ -116,24 +144,6 @@ class MLlibModel(Fitted):
         return np.mean(shares, axis=0) if shares else np.zeros(0)
 
 
-@dataclass(eq=False)
-class SlotVector(Fitted):
-    """Builds sparse ``features`` from one-hot slots followed by null-free numeric columns."""
-
-    slots: SlotModel
-    numeric: Sequence[str]
-
-    def _transform(self, rows: DataFrame) -> DataFrame:
-        size = self.slots.width + len(self.numeric)
-        # Zeros are left out, because MLlib's factorisation machine fails on a sparse vector that stores one.
-        numbers = feature_array(self.numeric)
-        positions = F.array_compact(F.transform(numbers, lambda value, at: F.when(value != 0, at + self.slots.width)))
-        indices = F.concat("_slots", positions)
-        values = F.concat(F.array_repeat(F.lit(1.0), F.size("_slots")), F.filter(numbers, lambda value: value != 0))
-        slotted = self.slots.transform(rows).withColumn("_slots", self.slots.slots())
-        return slotted.select(*rows.drop(FEATURES).columns, sparse_vector(size, indices, values).alias(FEATURES))
-
-
 @dataclass(eq=False)
 class OriginalScale(Fitted):
     """Takes predictions of a standardised label back to the label's own scale."""

@@ -22,6 +22,16 @@ def mse(truth: str, prediction: str) -> Column:
     return F.avg(error * error)
 
 
+def mae(truth: str, prediction: str) -> Column:
+    """Aggregate: the mean absolute error over the rows that have both values."""
+    return F.avg(F.abs(F.col(truth) - F.col(prediction)))
+
+
+def r_squared(truth: str, prediction: str) -> Column:
+    """Aggregate: the share of the truth's variance that the predictions explain; null for a constant truth."""
+    return F.when(F.min(truth) < F.max(truth), 1 - F.try_divide(mse(truth, prediction), F.var_pop(truth)))
+
+
 def original_scale_score(truth: str, prediction: str) -> Column:
     """Aggregate: the negated RMSE after undoing ln(1+x) on both sides, so greater is better."""
     return -F.sqrt(F.avg(F.pow(F.expm1(truth) - F.expm1(prediction), 2)))
@@ -61,8 +71,8 @@ def regression_report(scored: DataFrame, by: Sequence[str], truth: str, predicti
             F.count("*").alias("n"),
             mse(truth, prediction).alias("mse"),
             F.sqrt(mse(truth, prediction)).alias("rmse"),
-            F.avg(F.abs(F.col(truth) - F.col(prediction))).alias("mae"),
-            F.when(varies, 1 - F.try_divide(mse(truth, prediction), F.var_pop(truth))).alias("r2"),
+            mae(truth, prediction).alias("mae"),
+            r_squared(truth, prediction).alias("r2"),
             F.when(varies, F.regr_slope(prediction, truth)).alias("slope"),
             F.when(varies, F.regr_intercept(prediction, truth)).alias("intercept"),
             F.min(truth).alias(f"min_{truth}"),

@@ -12,6 +12,7 @@ from tabloom.functions.sql_text import quoted
 from tabloom.session import collect_bounded
 
 MAX_GROUPS = 65_536
+MAX_SWEEPS = 100_000
 
 
 def product_sums(
@@ -49,3 +50,19 @@ def solve_ridge(sums: np.ndarray, penalty: float) -> np.ndarray:
     means, scatter = centred(sums)
     weights = np.linalg.solve(scatter[:-1, :-1] + penalty * np.eye(len(means) - 1), scatter[:-1, -1])
     return np.concatenate([[means[-1] - means[:-1] @ weights], weights])
+
+
+def solve_lasso(sums: np.ndarray, penalty: float) -> np.ndarray:
+    """Like ``solve_ridge``, for half the mean squared error and absolute weights, by coordinate descent."""
+    means, scatter = centred(sums)
+    covariance, weights = scatter / sums[0, 0], np.zeros(len(means) - 1)
+    # What is left of a constant column's variance is rounding error.
+    varying = np.flatnonzero(np.diag(covariance)[:-1] > 1e-13 * means[:-1] ** 2)
+    for _ in range(MAX_SWEEPS):
+        before = weights.copy()
+        for at in varying:
+            pull = covariance[at, -1] - covariance[at, :-1] @ weights + covariance[at, at] * weights[at]
+            weights[at] = np.sign(pull) * max(abs(pull) - penalty, 0) / covariance[at, at]
+        if (weights - before) ** 2 @ np.diag(covariance)[:-1] <= 1e-26 * sums[-1, -1] / sums[0, 0]:
+            return np.concatenate([[means[-1] - means[:-1] @ weights], weights])
+    raise RuntimeError(f"the lasso did not converge in {MAX_SWEEPS:,} sweeps")

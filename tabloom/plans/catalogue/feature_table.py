@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.features.base import FEATURES
-from tabloom.features.encoding import MultiHot, distinct_headings
+from tabloom.features.encoding import MultiHot
+from tabloom.functions.sql_text import double
 from tabloom.functions.text import join_flags
 from tabloom.operators.lookup import Lookup
 from tabloom.operators.quantiles import describe
 from tabloom.plans import job
 from tabloom.plans.catalogue.products import OTHER, components, read_classified_products
-from tabloom.session import concurrently, materialize, small_frame
+from tabloom.session import concurrently, materialize
+from tabloom.sources.flag_matrix import FlagMatrix
 from tabloom.sources.outputs import RunDate, RunFolder
 
 FEATURE_JOB = "catalogue_features"
@@ -80,22 +81,19 @@ def catalogue_training_matrix(
     The summary covers the rows with a log price: how many have the feature and how many lack it, and their means.
     """
     features = materialize(product_features(read_classified_products(spark, data_dir)))
-    encoder, leading = MultiHot("flags").fit(features), ["row_no", "product_id", "log_price"]
-    positions = range(len(encoder.names))
-    matrix = encoder.transform(features).selectExpr(*leading, *(f"int({FEATURES}[{at}])" for at in positions))
+    encoder = MultiHot("flags").fit(features)
+    matrix = FlagMatrix.of(features, ["row_no", "product_id", "log_price"], encoder.book.table)
     run = RunFolder.dated(spark, output_dir, "catalogue_matrix", run_date)
-    stored = run.write_csv("matrix", matrix.toDF(*distinct_headings([*leading, *encoder.names])))
-    cells = [f"cell_{at}" for at in positions]
-    melted = (
-        stored.toDF(*leading, *cells)
-        .dropna(subset="log_price")
-        .selectExpr("log_price", f"posexplode(CAST(array({', '.join(cells)}) AS ARRAY<INT>)) AS (position, cell)")
+    priced = materialize(run.write_matrix("matrix", matrix, encoder.transform(features))).dropna(subset="log_price")
+    # The rows that lack a feature are all the others, so only the cells that are 1 need to be visited.
+    rows, total = priced.agg(F.count("*"), F.sum("log_price")).first()
+    ones = priced.select(F.explode("slots").alias("slot"), "log_price").groupBy("slot")
+    summary = ones.agg(F.count("*").alias("ones"), F.sum("log_price").alias("total"))
+    counted = encoder.book.table.join(summary, "slot", "left").fillna(0, ["ones", "total"])
+    return counted.selectExpr(
+        "feature",
+        "ones",
+        f"{rows}L - ones AS zeros",
+        "try_divide(total, ones) AS mean_log_price_with",
+        f"try_divide({double(total)} - total, {rows}L - ones) AS mean_log_price_without",
     )
-    summary = melted.groupBy("position").agg(
-        F.expr("count_if(cell = 1) AS ones"),
-        F.expr("count_if(cell = 0) AS zeros"),
-        F.expr("avg(log_price) FILTER (WHERE cell = 1) AS mean_log_price_with"),
-        F.expr("avg(log_price) FILTER (WHERE cell = 0) AS mean_log_price_without"),
-    )
-    names = small_frame(spark, enumerate(encoder.names), "position int, feature string")
-    return names.join(summary, "position", "left").drop("position").fillna(0, ["ones", "zeros"])

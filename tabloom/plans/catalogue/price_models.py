@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.features.base import PREDICTION
-from tabloom.features.encoding import MultiHot
-from tabloom.models.boosting import BoostedTrees, Boosting
+from tabloom.features.encoding import MultiHot, MultiHotModel
+from tabloom.features.fourier import WithGaussianKernel
 from tabloom.models.inspection import importance_table
 from tabloom.models.linear import SparseRegression
-from tabloom.models.mllib import MLlibLearner, forest
+from tabloom.models.mllib import MLlibLearner, forest, gradient_boosting
 from tabloom.models.nearest import NearestNeighbours
 from tabloom.models.support_vectors import SupportVectors
 from tabloom.models.validation import fit_and_score
@@ -32,42 +32,40 @@ HOLDOUT = 0.2
 
 TREE_MODELS = {
     "RandomForest": MLlibLearner(forest(trees=100, depth=30, min_leaf_rows=3), LABEL, KEY),
-    "GradientBoosting": BoostedTrees(LABEL, KEY, [Boosting(rounds=100, depth=3)]),
+    "GradientBoosting": MLlibLearner(gradient_boosting(rounds=100, depth=3), LABEL, KEY),
 }
-RIDGE = SparseRegression(LABEL, "flag_vector", penalty=1.0)
-LASSO = SparseRegression(LABEL, "flag_vector", penalty=0.1, lasso=True)
-NEIGHBOURS = NearestNeighbours(LABEL, KEY, neighbours=5)
+RIDGE = SparseRegression(LABEL, penalty=1.0)
+LASSO = SparseRegression(LABEL, penalty=0.1, lasso=True)
+NEIGHBOURS = NearestNeighbours(LABEL, KEY, neighbours=5, search="flags")
 
 LOG_PRICES = [f"{LABEL} AS true_log_price", f"{PREDICTION} AS predicted_log_price"]
 
 
 def _kernel_regressor(training: DataFrame, width: int) -> Estimator:
     """The kernel has the usual gamma: one over the number of flags times the variance of all their cells."""
-    share = (training.agg(F.avg(F.size("flags"))).first()[0] or 0) / max(width, 1)
+    share = (training.agg(F.avg(F.size("slots"))).first()[0] or 0) / max(width, 1)
     gamma = 1 / (width * share * (1 - share) or 1)
-    return SupportVectors(LABEL, KEY, cost=1.0, epsilon=0.1, gamma=gamma, tolerance=0.003)
+    return WithGaussianKernel(SupportVectors(LABEL, KEY, cost=1.0, epsilon=0.1, tolerance=0.003), gamma)
 
 
-def _examples(features: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The priced rows of a feature table with their flags as numbers, and the names of those features."""
+def _examples(features: DataFrame) -> tuple[DataFrame, MultiHotModel]:
+    """The priced rows of a feature table with their flags as a sparse vector, and the encoder of those."""
     priced = features.dropna(subset=LABEL).select(*KEY, LABEL, "flags")
     encoder = MultiHot("flags").fit(priced)
-    return encoder.transform(materialize(spread(priced))), encoder.names
+    return materialize(encoder.transform(spread(priced)).drop("flags")), encoder
 
 
-def _read_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+def _read_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, MultiHotModel]:
     return _examples(materialize(product_features(read_classified_products(spark, data_dir))))
 
 
-def _weights(learner: SparseRegression, examples: DataFrame, names: list[str]) -> DataFrame:
-    spark, intercept = examples.sparkSession, "(intercept)"
-    coefficients = zip([intercept, *names], learner.fit(examples).coefficients[0])
-    uses = examples.select(F.explode(F.array_append("flags", intercept)).alias("feature"))
-    return (
-        uses.groupBy("feature")
-        .agg(F.count("*").alias("products"))
-        .join(small_frame(spark, coefficients, "feature string, weight double"), "feature")
-    )
+def _weights(learner: SparseRegression, examples: DataFrame, encoder: MultiHotModel) -> DataFrame:
+    """The intercept is listed like a flag that every product has, in slot -1."""
+    spark, coefficients = examples.sparkSession, enumerate(learner.fit(examples).coefficients[0], -1)
+    names = encoder.book.table.unionByName(small_frame(spark, [(-1, "(intercept)")], "slot int, feature string"))
+    uses = examples.select(F.explode(F.array_append("slots", -1)).alias("slot")).groupBy("slot").count()
+    weighted = uses.join(names, "slot").join(small_frame(spark, coefficients, "slot int, weight double"), "slot")
+    return weighted.selectExpr("feature", "count AS products", "weight")
 
 
 @job
@@ -85,18 +83,19 @@ def catalogue_lasso_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def catalogue_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the twenty flags that a random forest, and that boosted trees, rely on most."""
-    examples, names = _read_examples(spark, data_dir)
+    examples, encoder = _read_examples(spark, data_dir)
     models = concurrently(spark, [partial(learner.fit, examples) for learner in TREE_MODELS.values()])
-    return importance_table(spark, dict(zip(TREE_MODELS, models)), names)
+    return importance_table(dict(zip(TREE_MODELS, models)), encoder.book.table)
 
 
 @job
 def catalogue_kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict log price by Gaussian-kernel support vector regression, with a fifth of the products held out."""
-    examples, names = _read_examples(spark, data_dir)
+    examples, encoder = _read_examples(spark, data_dir)
     rows = holdout_split(examples, KEY, HOLDOUT)
     training = rows.where("split = 'train'")
-    return _kernel_regressor(training, len(names)).fit(training).transform(rows).selectExpr(*KEY, "split", *LOG_PRICES)
+    model = _kernel_regressor(training, encoder.width).fit(training)
+    return model.transform(rows).selectExpr(*KEY, "split", *LOG_PRICES)
 
 
 @job
@@ -109,14 +108,14 @@ def catalogue_neighbour_regression(spark: SparkSession, data_dir: str) -> DataFr
 
 def compare_price_models(features: DataFrame, run: RunFolder) -> DataFrame:
     """Train six regressors on a feature table, write their reports, and return their held-out predictions."""
-    examples, names = _examples(features)
+    examples, encoder = _examples(features)
     rows = holdout_split(examples, KEY, HOLDOUT)
     training = rows.where("split = 'train'")
     learners = {
         **TREE_MODELS,
         "Ridge": RIDGE,
         "Lasso": LASSO,
-        "SVR": _kernel_regressor(training, len(names)),
+        "SVR": _kernel_regressor(training, encoder.width),
         "KNN": NEIGHBOURS,
     }
     models, scored = fit_and_score(learners, training, rows.where("split = 'val'"), [*KEY, LABEL])
@@ -125,7 +124,7 @@ def compare_price_models(features: DataFrame, run: RunFolder) -> DataFrame:
     residuals = scored.selectExpr("model_name", *KEY, *LOG_PRICES, f"{LABEL} - {PREDICTION} AS residual")
     predictions = residuals.withColumn("is_best", F.col("model_name").eqNullSafe(winner))
     run.write_csv("best_model_residuals", predictions.where("is_best").drop("is_best"))
-    run.write_csv("feature_importance", importance_table(run.spark, models, names))
+    run.write_csv("feature_importance", importance_table(models, encoder.book.table))
     return predictions
 
 

@@ -18,15 +18,13 @@ MODEL_INPUTS = {
     "damaged": "accident <=> 'Damage on record'",
     "has_clean_title": "clean_title <=> 'Yes'",
 }
+MODEL_NUMBERS = ["model_year", "log_milage"]
+MODEL_FEATURES = [*MODEL_NUMBERS, "damaged", "has_clean_title"]
 
 
 def fit_price_model(listings: DataFrame) -> Bundle:
     """Ridge regression of log price on year, milage, damage and title, together with its fill values."""
-    stages = [
-        Derived(MODEL_INPUTS),
-        MeanImputer(["model_year", "log_milage"]),
-        Ridge("log_price", ["model_year", "log_milage", "damaged", "has_clean_title"]),
-    ]
+    stages = [Derived(MODEL_INPUTS), MeanImputer(MODEL_NUMBERS), Ridge("log_price", MODEL_FEATURES)]
     priced = listings.where("price > -1").withColumn("log_price", F.log1p("price"))
     return Bundle(Pipeline(stages=stages).fit(priced))
 

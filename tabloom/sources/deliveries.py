@@ -118,6 +118,37 @@ def parse_records(
     return records.select(*kept, record_no, *values, "record", F.coalesce(*faults).alias("reason"))
 
 
+def undeclared_records(files: DataFrame) -> DataFrame:
+    """Like ``parse_records``, for files with any header: a record's text ``cells`` are a map from that header's names.
+
+    Every file also has a row without ``record_no``, whose cells are all null. It is the only one of a file that is
+    refused for having no header or an empty or repeated name in it. A record is refused if its cell count is wrong.
+    """
+    kept = [name for name in files.columns if name != "body"]
+    fault = (
+        F.when(F.isnull("header"), "empty")
+        .when(F.array_contains("header", ""), "empty_name")
+        .when(F.size(F.array_distinct("header")) < F.size("header"), "repeated_name")
+    )
+    nothing = F.array(F.lit(None).cast("string"))
+    listed = F.when(F.isnull("file_fault"), F.concat(nothing, "records")).otherwise(nothing)
+    blanks = F.array_repeat(nothing[0], F.size("header"))
+    return (
+        _split_files(files)
+        .withColumn("file_fault", fault)
+        .select(*kept, "header", "file_fault", F.posexplode(listed).alias("position", "record"))
+        .withColumn("texts", F.coalesce(F.transform(_cells(F.col("record")), null_if_missing), blanks))
+        .withColumn("reason", F.coalesce("file_fault", F.when(F.size("texts") != F.size("header"), "wrong_cell_count")))
+        .select(
+            *kept,
+            F.nullif("position", F.lit(0)).alias("record_no"),
+            F.when(F.isnull("reason"), F.map_from_arrays("header", "texts")).alias("cells"),
+            F.when(F.isnotnull("reason"), F.col("record")).alias("record"),
+            "reason",
+        )
+    )
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The typed records of ``parse_records`` that passed every check."""
     return parsed.where("reason IS NULL").drop("record", "reason")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.session import concurrently, default_output
 from tabloom.sources.csv_files import DIALECT
+from tabloom.sources.flag_matrix import RECORD_END, FlagMatrix
 
 RunDate = datetime.date | str | None
 
@@ -40,6 +42,12 @@ class RunFolder:
         """The run of a numbered model version."""
         return cls(spark, root or default_output(spark), job, f"run_version={int(version)}")
 
+    @classmethod
+    def stamped(cls, spark: SparkSession, root: str | None, job: str) -> RunFolder:
+        """A run of its own, named by the time, that replaces no earlier one."""
+        stamp = f"{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        return cls(spark, root or default_output(spark), job, f"run_id={stamp}")
+
     def path(self, output: str) -> str:
         """The folder of one output of this run."""
         return f"{self.root}/{self.job}/{output}/{self.run}"
@@ -55,6 +63,12 @@ class RunFolder:
         reader = self.spark.read.schema(rows.schema).options(**DIALECT, multiLine=True)
         return reader.csv(self.path(output), maxColumns=len(rows.columns) + 1)
 
+    def write_matrix(self, output: str, matrix: FlagMatrix, rows: DataFrame, part: str = "") -> DataFrame:
+        """Write rows with ``slots`` as CSV in full width, if wanted to a subfolder, and return them as read back."""
+        path, options = f"{self.path(output)}/{part}", {"lineSep": RECORD_END, "maxRecordsPerFile": 0}
+        matrix.lines(rows).write.save(path, format="text", mode="overwrite", **options)
+        return matrix.rows(self.spark.read.text(path, lineSep=RECORD_END))
+
     def write_reports(
         self, reports: Mapping[str, Callable[[], DataFrame]], as_csv: bool = False
     ) -> dict[str, DataFrame]:

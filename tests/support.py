@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tabloom.plans.vehicles.sql import VEHICLE_CLEAN_FEATURES
 from tabloom.sources.schemas import SPENDS, TABLES
 
 ARROW_TYPES = {
@@ -41,7 +42,7 @@ def frame(folder, name: str) -> pd.DataFrame:
 
 def written_csv(folder, pattern: str) -> pd.DataFrame:
     """All CSV files below the folders that match the pattern."""
-    parts = map(pd.read_csv, Path(folder).glob(f"{pattern}/**/*.csv"))
+    parts = map(pd.read_csv, Path(folder).glob(f"{pattern}/**/part-*"))
     return pd.concat([part for part in parts if len(part)], ignore_index=True)
 
 
@@ -123,6 +124,12 @@ def passenger_table(folder) -> pd.DataFrame:
     return pooled.assign(**{name: log1p(pooled[name]) for name in SPENDS})
 
 
+def vehicle_table(folder) -> pd.DataFrame:
+    """The cleaned training and test listings by origin and id, with milage and power on the log scale."""
+    listings = run_sql(folder, VEHICLE_CLEAN_FEATURES).to_pandas().set_index(["origin", "id"]).sort_index()
+    return listings.assign(**{name: log1p(listings[name]) for name in ("milage", "engine_hp")})
+
+
 def core_features(folder) -> pd.DataFrame:
     numbers = passenger_table(folder)[["age", *SPENDS, "cryo_sleep"]].astype(float)
     return ((numbers - numbers.loc["train"].mean()) / numbers.loc["train"].std(ddof=0).replace(0, np.inf)).fillna(0)
