@@ -14,7 +14,7 @@ from tabloom.sources.flag_matrix import FlagMatrix
 from tabloom.sources.outputs import RunFolder
 from tests.support import records, run_together, write_table, written_csv
 
-DECKS = 5000
+LEVELS = 5000
 MATERIALS = 20_000
 
 SMALL_GRID = {"grid": BoostingGrid(trees=(1, 15), depths=(3,), rates=(0.09,))}
@@ -31,10 +31,10 @@ PASSENGER_JOBS = {
 
 @pytest.fixture(scope="module")
 def results(spark, medium_dir, tmp_path_factory):
-    """Every passenger has a deck of their own, except those of the one deck that is transported."""
-    folder = tmp_path_factory.mktemp("decks")
+    """Every passenger has a destination of their own, except the transported ones, who share one."""
+    folder = tmp_path_factory.mktemp("destinations")
     passengers = [
-        {**row, "cabin": f"D{min(number, DECKS)}/1/S", "transported": number >= DECKS}
+        {**row, "destination": f"D{min(number, LEVELS)}", "transported": number >= LEVELS}
         for number, row in enumerate(records(medium_dir, "passengers_train"))
     ]
     write_table(folder, "passengers_train", passengers)
@@ -44,12 +44,12 @@ def results(spark, medium_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", PASSENGER_JOBS, ids=lambda job: job.__name__)
-def test_passenger_jobs_find_the_one_telling_deck_among_thousands(results, job):
+def test_passenger_jobs_find_the_one_telling_level_among_thousands(results, job):
     found = results[job].result().dropna()
     if job is selection.passenger_grid_scores:
         assert found.cv_accuracy.max() > 0.99
     elif job is preparation.passenger_prepared_splits:
-        assert (found["flags"].str.contains(f"deck_D{DECKS}") == found.transported).all()
+        assert (found["flags"].str.contains(f"destination_D{LEVELS}") == found.transported).all()
     else:
         calls = found.predicted_transport if "predicted_transport" in found else found.probability > 0.5
         right = (calls == found.true_transport).groupby(found.get("model_name", np.zeros(len(found)))).mean()
