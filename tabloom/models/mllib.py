@@ -34,6 +34,9 @@ Recipe = Callable[[int, int], Estimator]
 # MLlib broadcasts all coefficients of a factorisation machine at every step.
 MAX_COEFFICIENTS = 16_000_000
 
+# What trees may read a null as, so that it sorts below every real value.
+BELOW_ALL = -1e30
+
 # Tells MLlib that a label has two classes, even where the rows show only one.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -75,29 +78,36 @@ def logistic(penalty: float = 1.0, tolerance: float = 1e-14) -> Recipe:
     )
 
 
-def _vector(rows: DataFrame) -> Column:
-    return F.col(FEATURES) if is_vector(rows, FEATURES) else array_to_vector(F.col(FEATURES))
+def _vector(rows: DataFrame, missing: float | None) -> Column:
+    if is_vector(rows, FEATURES):
+        return F.col(FEATURES)
+    filled = F.transform(FEATURES, lambda value: F.coalesce(value, F.lit(missing)))
+    return array_to_vector(F.col(FEATURES) if missing is None else filled)
 
 
 @dataclass(eq=False)
 class MLlibLearner(Learner):
-    """Fits ``bags`` differently seeded MLlib models per fit, side by side. ``features`` may also be a vector."""
+    """Fits ``bags`` differently seeded MLlib models per fit, side by side.
+
+    ``features`` is a vector, or an array whose nulls are read as ``missing``.
+    """
 
     recipe: Recipe
     label: str
     keys: Sequence[str]
     bags: int = 1
     seed: int = SEED
+    missing: float | None = None
     by: str | None = None
 
     def _fit(self, rows: DataFrame) -> MLlibModel:
-        columns = _vector(rows).alias(FEATURES), F.col(self.label).cast("double").alias("label")
+        columns = _vector(rows, self.missing).alias(FEATURES), F.col(self.label).cast("double").alias("label")
         examples = rows.dropna(subset=self.label).select(
             F.xxhash64(*self.keys).alias("key"), fit_number(self.by), *columns
         )
         sizes = dict(sorted(examples.groupBy("_fit").count().collect()))
         tasks = [partial(self._fit_bags, examples.where(F.col("_fit") == fit), size) for fit, size in sizes.items()]
-        return MLlibModel(dict(zip(sizes, concurrently(rows.sparkSession, tasks))), self.by)
+        return MLlibModel(dict(zip(sizes, concurrently(rows.sparkSession, tasks))), self.missing, self.by)
 
     def _fit_bags(self, examples: DataFrame, size: int) -> list[Model]:
         estimators = [self.recipe(size, self.seed + bag) for bag in range(self.bags)]
@@ -123,12 +133,13 @@ class MLlibModel(Fitted):
     """The bags of each fit. ``prediction`` is their mean value or, for classifiers, margin or probability of 1."""
 
     models: dict[int, list[Model]]
+    missing: float | None
     by: str | None
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         if not self.models:
             return rows.withColumn(PREDICTION, F.lit(None).cast("double"))
-        ready = rows.withColumns({"_vector": _vector(rows), "_mean": F.lit(0.0)})
+        ready = rows.withColumns({"_vector": _vector(rows, self.missing), "_mean": F.lit(0.0)})
         scored = []
         for fit, bags in self.models.items():
             own = ready.where(fit_number(self.by) == fit)

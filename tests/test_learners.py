@@ -14,7 +14,8 @@ from tabloom.models import blocks, distributions, support_vectors
 from tabloom.models.binning import as_columns
 from tabloom.models.blending import non_negative_solution
 from tabloom.models.boosting import BoostedTrees, Boosting
-from tabloom.models.mllib import MLlibLearner, forest, linear_svc
+from tabloom.models.dependence import AveragedTrees
+from tabloom.models.mllib import BELOW_ALL, MLlibLearner, forest, gradient_boosting, linear_svc
 from tabloom.models.stumps import BoostedStumps
 from tabloom.models.support_vectors import SupportVectors
 from tabloom.models.validation import FIT, Folds, out_of_fold
@@ -131,8 +132,11 @@ def test_boosting_learns_an_interaction_whatever_the_row_order(planted):
     again = learner.fit(planted.where("fold > 0").repartition(5))
     np.testing.assert_array_equal(again.models[0][0]["values"], model.models[0][0]["values"])
 
+
+def test_averaged_trees_equal_scoring_all_rows_with_a_feature_fixed(planted):
+    model = MLlibLearner(gradient_boosting(rounds=4, depth=5), "y", ["id"], missing=BELOW_ALL).fit(planted)
     fixed = planted.selectExpr("id", "array(0.3D, features[1], features[2]) AS features")
-    averaged = model.averaged_over(planted, ["id"], kept=[0]).transform(fixed)
+    averaged = AveragedTrees.over(model, planted, ["id"], kept=[0]).transform(fixed)
     np.testing.assert_allclose(
         as_arrays(averaged)[1].prediction, as_arrays(model.transform(fixed))[1].prediction.mean()
     )
