@@ -43,7 +43,8 @@ def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: st
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Shuffle both sides, giving each hot key as many salts as it needs and copying its table row to each."""
-    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on)).alias("_digest")
+    types = rows.schema.toNullable()
+    digest = F.xxhash64(*(F.col(name).cast(types[name].dataType) for name in on)).alias("_digest")
     table = table.select("*", digest)
     # Salts come from stored row ids: identical rows are spread too, and a retried task deals them the same way.
     rows = materialize(rows.select("*", digest, F.monotonically_increasing_id().alias("_row")))

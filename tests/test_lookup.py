@@ -56,3 +56,8 @@ def test_the_measured_size_counts_long_cells(spark):
 )
 def test_jobs_need_no_broadcast(spark, awkward_dir, job, sql):
     assert_same_rows(job(spark, awkward_dir).toArrow(), run_sql(awkward_dir, sql))
+
+
+def test_a_large_table_can_be_keyed_by_a_struct_whose_fields_are_never_null(spark, nothing_is_small):
+    table = small_frame(spark, [({"id": 1}, "found")], "k struct<id: bigint>, v string")
+    assert lookup.attach(spark.range(3).selectExpr("struct(id) AS k"), table, ["k"], "inner").first().v == "found"
