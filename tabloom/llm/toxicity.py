@@ -4,8 +4,9 @@ Labelled data mentions some groups mostly in abuse, so a plain classifier takes
 labelled sentences that name a group are paired with copies that name another, and the fit pays for any difference
 between the two logits.
 
-The model is a sparse logistic regression on words and word stems whose weights are not negative, so that harmless
-words cannot be added to cancel an insult. Spark extracts and screens the features and scores the corpus.
+The model is a sparse logistic regression on words and word stems whose weights are not negative. A text is scored
+as a whole and in overlapping windows, and gets the highest of those scores, so that harmless words can neither cancel
+an insult nor dilute it. Spark extracts the features, finds those that the fit needs, and scores the corpus.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.corpus import map_batches, readable_text, text_function
-from tabloom.llm.words import Postings, Ragged, Words, plain_words
+from tabloom.llm.words import Postings, Ragged, Words, expand, plain_words
 from tabloom.session import materialize
 
 # Names of groups of people. Each can stand in for the others of its line.
@@ -44,9 +45,17 @@ STEM_BYTES = (4, 5, 6, 7)
 # In a text well below this many words a feature's count matters, and in a longer one its rate.
 SHORT_TEXT = 100
 
+# A window begins every so many words, and is twice as long.
+WINDOW_STEP = 50
+
 SPARSITY = 0.1
-TOLERANCE = 1e-3
-MAX_SWEEPS = 500
+
+# The fit has converged when a sweep gains less than this share of the objective. It fails if that takes too long.
+TOLERANCE = 1e-6
+MAX_SWEEPS = 100_000
+
+# Features join the fit this many at a time, for as long as any other one would improve it.
+FEATURES_PER_STEP = 2000
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -66,15 +75,23 @@ class Vocabulary:
         self.features = features
         self._postings = Postings(features)
 
+    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the column of every occurrence of a feature."""
+        found = [(features, *self._postings.find(features.values)) for features in _features(words)]
+        owners = [features.owners_of(positions) for features, positions, _ in found]
+        return np.concatenate(owners), np.concatenate([columns for *_, columns in found])
+
     def cells(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse matrix of the texts, as row, column and value. Repeats and long texts are both damped."""
-        words, found = plain_words(texts), []
-        for features in _features(words):
-            positions, columns = self._postings.find(features.values)
-            found.append(features.owners_of(positions) << 32 | columns)
-        cells, counts = np.unique(np.concatenate(found), return_counts=True)
-        rows = cells >> 32
-        return rows, cells & 0xFFFFFFFF, np.sqrt(counts / (1 + np.diff(words.bounds)[rows] / SHORT_TEXT))
+        """The sparse matrix of the texts, as row, column and value."""
+        words = plain_words(texts)
+        return _damped(*self.hits(words), np.diff(words.bounds))
+
+
+def _damped(rows: np.ndarray, columns: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Turn occurrences in texts of so many words into cells. Repeats and long texts are both damped."""
+    cells, counts = np.unique(rows << 32 | columns, return_counts=True)
+    rows = cells >> 32
+    return rows, cells & 0xFFFFFFFF, np.sqrt(counts / (1 + sizes[rows] / SHORT_TEXT))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -87,9 +104,23 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    def logits(self, rows: np.ndarray, columns: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """From the ``hits`` in texts of so many words, the logit of each."""
+        rows, columns, values = _damped(rows, columns, sizes)
+        return self.intercept + np.bincount(rows, values * self.weights[columns], len(sizes))
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        rows, columns, values = self.vocabulary.cells(texts)
-        return _sigmoid(self.intercept + np.bincount(rows, values * self.weights[columns], len(texts)))
+        words = plain_words(texts)
+        sizes = np.diff(words.bounds)
+        owners, steps = expand(-(-sizes // WINDOW_STEP))
+        bounds = np.append(words.bounds[owners] + steps * WINDOW_STEP, words.bounds[-1])
+        halves, columns = self.vocabulary.hits(replace(words, bounds=bounds))
+        highest = self.logits(owners[halves], columns, sizes)
+        # Window i is made of the halves i - 1 and i, and counts if both belong to one text.
+        lengths = np.append(np.diff(bounds), 0) + np.append(0, np.diff(bounds))
+        windows = self.logits(np.append(halves, halves + 1), np.tile(columns, 2), lengths)
+        np.maximum.at(highest, owners[steps > 0], windows[:-1][steps > 0])
+        return _sigmoid(highest)
 
     def score(self) -> Column:
         """The probability that the whole ``text`` is toxic. Null and empty texts get the model's lowest score."""
@@ -128,8 +159,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return materialize(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
 
-def _screen(examples: DataFrame, limit: int) -> Vocabulary:
-    """The features that lean most clearly towards toxic texts, by the G statistic of their document counts."""
+def _screen(examples: DataFrame) -> DataFrame:
+    """Each ``feature`` that leans towards toxic texts, with the G statistic of its document counts as ``promise``."""
 
     def count(chunk: pa.RecordBatch) -> list[np.ndarray]:
         present = [features.distinct() for features in _features(plain_words(chunk["text"]))]
@@ -144,8 +175,29 @@ def _screen(examples: DataFrame, limit: int) -> Vocabulary:
     share = F.col("toxic") / F.col("texts")
     surprise = share * F.log(share / usual) + F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
     leaning = counts.where((F.col("toxic") > 1) & (share > usual))
-    best = leaning.orderBy((F.col("texts") * surprise).desc(), "feature").limit(limit)
-    return Vocabulary(np.array([row.feature for row in best.collect()], np.int64).view(np.uint64))
+    return leaning.select("feature", (F.col("texts") * surprise).alias("promise"))
+
+
+def _would_help(examples: DataFrame, screened: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The screened features outside the model whose pull on the labelled loss, their ``promise``, beats the penalty."""
+
+    def pulls(chunk: pa.RecordBatch) -> list[np.ndarray]:
+        words = plain_words(chunk["text"])
+        sizes, kinds = np.diff(words.bounds), list(_features(words))
+        chances = _sigmoid(model.logits(*model.vocabulary.hits(words), sizes))
+        errors = chunk["toxic"].to_numpy(zero_copy_only=False) - chances
+        features, columns = np.unique(np.concatenate([kind.values for kind in kinds]), return_inverse=True)
+        rows, columns, values = _damped(np.concatenate([kind.owners() for kind in kinds]), columns, sizes)
+        outside = ~np.isin(features, model.vocabulary.features)
+        return [features[outside].view(np.int64), np.bincount(columns, values * errors[rows])[outside].astype(float)]
+
+    partial = map_batches(examples.select("text", "toxic"), pulls, "feature long, pull double")
+    strong = partial.groupBy("feature").agg(F.round(F.sum("pull"), 9).alias("promise")).where(f"promise > {SPARSITY}")
+    return strong.join(screened, "feature", "left_semi")
+
+
+def _most_promising(features: DataFrame) -> list[int]:
+    return [row.feature for row in features.orderBy(F.desc("promise"), "feature").limit(FEATURES_PER_STEP).collect()]
 
 
 def _design(examples: DataFrame, vocabulary: Vocabulary, swapper: IdentitySwapper) -> pa.Table:
@@ -169,8 +221,8 @@ def _design(examples: DataFrame, vocabulary: Vocabulary, swapper: IdentitySwappe
     return summed.where("value != 0").toArrow()
 
 
-def _solve(cells: pa.Table, width: int, pairing: float) -> np.ndarray:
-    """Minimise the penalised log loss by coordinate descent, and return the intercept followed by the weights.
+def _solve(cells: pa.Table, start: np.ndarray, pairing: float) -> np.ndarray:
+    """Minimise the penalised log loss by coordinate descent from ``start``: an intercept, and then the weights.
 
     A difference row has the target one half, which makes its log loss a smooth absolute value of the logit gap.
     """
@@ -178,10 +230,15 @@ def _solve(cells: pa.Table, width: int, pairing: float) -> np.ndarray:
     doc_ids, paired, toxic, columns, values = (column.to_numpy() for column in cells.columns)
     rows = 2 * np.unique(doc_ids, return_inverse=True)[1] + paired
     targets, weighted = np.where(paired, 0.5, toxic), np.where(paired, pairing, 1.0) * values
-    bounds = np.searchsorted(columns, np.arange(width + 1))
-    logits, weights = np.zeros(rows.max(initial=0) + 1), np.zeros(width)
+    weights, width, firsts = start.copy(), len(start), np.unique(rows, return_index=True)[1]
+    bounds, logits = np.searchsorted(columns, np.arange(width + 1)), np.bincount(rows, values * start[columns]) + 0.0
+
+    def objective() -> float:
+        losses = np.logaddexp(0, logits[rows[firsts]]) - targets[firsts] * logits[rows[firsts]]
+        losses = np.where(paired[firsts], pairing * (losses - np.log(2)), losses)
+        return losses.sum() + SPARSITY * weights[1:].sum() + 0.005 * weights[0] ** 2
 
-    def improve(column: int) -> float:
+    def improve(column: int) -> None:
         own = slice(bounds[column], bounds[column + 1])
         chances = _sigmoid(logits[rows[own]])
         # A weak pull towards zero keeps the intercept finite when all labels agree.
@@ -190,14 +247,16 @@ def _solve(cells: pa.Table, width: int, pairing: float) -> np.ndarray:
         step = np.clip(-slope / curvature, max(-1.0, -weights[column]) if column else -1.0, 1.0)
         weights[column] += step
         logits[rows[own]] += step * values[own]
-        return abs(step)
 
     for _ in range(MAX_SWEEPS):
+        before = objective()
         slopes = np.bincount(columns, weighted * (_sigmoid(logits)[rows] - targets), width)
         movable = np.flatnonzero((weights[1:] > 0) | (slopes[1:] < -SPARSITY)) + 1
-        if max(improve(column) for column in (0, *movable)) < TOLERANCE:
-            break
-    return weights
+        for column in (0, *movable):
+            improve(column)
+        if abs(before - objective()) <= TOLERANCE * before:
+            return weights
+    raise RuntimeError(f"the toxicity fit did not converge in {MAX_SWEEPS:,} sweeps")
 
 
 def fit_toxicity(
@@ -206,23 +265,28 @@ def fit_toxicity(
     pairing: float = 5.0,
     identities: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 30_000,
-    max_features: int = 2_000,
 ) -> ToxicityModel:
     """Fit a model on the documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
     ``pairing`` weighs a counterfactual pair against a labelled example; 0 turns the regulariser off. ``identities``
     lists sets of two or more interchangeable lower-case terms. The fit takes the whole texts of at most
-    ``max_examples`` labelled ids, and solves on their sparse matrix of at most ``max_features`` columns.
+    ``max_examples`` labelled ids. It chooses among all features that lean towards toxic texts and stand in two of them.
 
     Labels with a null are ignored, and an id labelled both ways is toxic. Of several texts under one id the greatest
-    is used. Without any example every text scores one half.
+    is used. Texts count whole however long, and other columns are not read. Without examples all texts score one half.
     """
     examples = _examples(docs, labels, max_examples)
-    vocabulary = _screen(examples, max_features)
-    cells = _design(examples, vocabulary, IdentitySwapper(identities))
-    solution = _solve(cells, len(vocabulary.features) + 1, pairing)
-    used = np.flatnonzero(solution[1:])
-    return ToxicityModel(Vocabulary(vocabulary.features[used]), solution[1:][used], float(solution[0]))
+    screened, swapper = _screen(examples), IdentitySwapper(identities)
+    features, solution = _most_promising(screened), np.zeros(1)
+    while True:
+        vocabulary = Vocabulary(np.array(features, np.int64).view(np.uint64))
+        start = np.pad(solution, (0, len(features) + 1 - len(solution)))
+        solution = _solve(_design(examples, vocabulary, swapper), start, pairing)
+        model = ToxicityModel(vocabulary, solution[1:], float(solution[0]))
+        if not (more := _most_promising(_would_help(examples, screened, model))):
+            used = model.weights > 0
+            return ToxicityModel(Vocabulary(vocabulary.features[used]), model.weights[used], model.intercept)
+        features += more
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

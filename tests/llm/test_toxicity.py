@@ -2,13 +2,16 @@
 
 import zlib
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tabloom.llm import jobs
+from tabloom.llm import jobs, toxicity
 from tabloom.llm.toxicity import IdentitySwapper, drop_toxic, fit_toxicity
 from tabloom.session import small_frame
+from tests.conftest import sample_dir
 from tests.llm.support import ODD_ROWS, bag, bystanders_are_intact, documents, prose, with_bystanders
 
 LABELS = "doc_id long, toxic int"
@@ -43,11 +46,31 @@ def test_only_sentences_that_name_a_group_are_swapped():
 
 def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, model):
     long = prose(1, 200_000)
-    docs = with_bystanders(documents(spark, [*ODD_ROWS, (1, long), (2, long + " idiot moron" * 2000)]), "score")
+    docs = with_bystanders(documents(spark, [*ODD_ROWS, (1, long), (2, long + " idiot moron")]), "score")
     kept = drop_toxic(docs, model).collect()
     assert bag(kept, "doc_id", "text") == bag([*ODD_ROWS, (1, long)]) and bystanders_are_intact(kept)
 
 
+def test_clean_words_around_abuse_do_not_hide_it(model):
+    texts = pa.array(f"{prose(1, before)} You idiot! {prose(2, 5000 - before)}" for before in (0, 49, 50, 2500, 5000))
+    assert (model.probabilities(texts) > 0.7).all()
+
+
+def test_the_fit_is_the_minimum_over_all_features_however_few_join_at_a_time(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    toxic = random.random(300) < 0.3
+    counts = random.poisson(np.where(toxic[:, None], 0.9, 0.2), (300, 12))
+    texts = ["".join(f"x{word} " * count for word, count in enumerate(own)) + prose(0, 40, 99) for own in counts]
+    x = np.column_stack([np.ones(300), np.sqrt(counts / (1 + (counts.sum(axis=1, keepdims=True) + 40) / 100))])
+    weights = np.zeros(13)
+    for _ in range(20_000):
+        slopes = x.T @ (1 / (1 + np.exp(-x @ weights)) - toxic) + [0.01 * weights[0], *[toxicity.SPARSITY] * 12]
+        weights = (weights - 0.005 * slopes).clip([-np.inf, *[0] * 12])
+    monkeypatch.setattr(toxicity, "FEATURES_PER_STEP", 5)
+    model = fit_toxicity(documents(spark, enumerate(texts)), small_frame(spark, enumerate(map(int, toxic)), LABELS))
+    np.testing.assert_allclose(model.probabilities(pa.array(texts)), 1 / (1 + np.exp(-x @ weights)), atol=0.01)
+
+
 def test_without_examples_everything_scores_one_half(spark):
     blank = fit_toxicity(documents(spark, []), small_frame(spark, [], LABELS))
     assert blank.probabilities(pa.array(["", "idiot"])).tolist() == [0.5, 0.5]
@@ -64,3 +87,14 @@ def test_held_out_documents_are_classified_well(spark, medium_dir):
     held_out = scores[scores.held_out].merge(pq.read_table(f"{medium_dir}/labels.parquet").to_pandas())
     assert (held_out.predicted == held_out.toxic).mean() > 0.9
     assert held_out.predicted[held_out.toxic == 0].mean() < 0.02
+
+
+def test_nine_in_ten_held_out_toxic_documents_are_found_also_when_padded(spark):
+    folder = sample_dir("sf0.1")
+    model = fit_toxicity(jobs.read(spark, folder, "documents"), jobs.training_labels(spark, folder))
+    labelled = pd.read_parquet(f"{folder}/documents.parquet").merge(pd.read_parquet(f"{folder}/labels.parquet"))
+    held_out = labelled[[zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in labelled.doc_id]]
+    abusive, clean = (held_out.text[held_out.toxic == label] for label in (1, 0))
+    padded = abusive + " " + " ".join(" ".join(clean).split()[:5000])
+    flagged = [(model.probabilities(pa.array(texts)) >= 0.7).mean() for texts in (abusive, padded, clean)]
+    assert min(flagged[:2]) >= 0.9 and flagged[2] < 0.005
