@@ -4,6 +4,9 @@ MinHash measures Jaccard similarity, which is near zero between a short item and
 So the items are partitioned by size, and each partition searches overlapping windows twice as long as its items.
 With both sizes bounded, the containment threshold becomes a Jaccard threshold, which sets the partition's number
 of hash functions. Candidates are verified on all the shingles of the whole document.
+
+Shingles that many items share, such as a question's stem, would make every document that has them a candidate for
+all those items. They are left out of the sketches, and the Jaccard threshold is lowered to match.
 """
 
 from __future__ import annotations
@@ -18,28 +21,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.corpus import broadcast, document_key, join_findings, map_batches, named, readable_text
-from tabloom.llm.words import Postings, Ragged, expand, min_hashes, permutations, plain_words, shingles
+from tabloom.llm.words import Postings, Ragged, Words, expand, min_hashes, mix, permutations, plain_words, shingles
 from tabloom.operators.ordering import running_totals
 from tabloom.session import materialize
 
 # The most item text in one broadcast index. A larger benchmark takes one pass over the documents per shard.
 SHARD_BYTES = 8 << 20
 
+# A shingle is common if more items than this have it. They may make up this share of what a leak must contain.
+COMMON_ITEMS = 8
+COMMON_SHARE = 0.75
+
+# Candidates are verified in batches of about this many shingles.
+VERIFIED_SHINGLES = 1 << 20
+
 
 def _band_keys(minima: np.ndarray) -> np.ndarray:
     """Tag a matrix of MinHash values, one row per hash function, with their functions."""
     return (minima + (np.arange(len(minima), dtype=np.uint64) << 32)[:, None]).ravel()
 
 
+def _telling_shingles(sets: Ragged, threshold: float) -> Ragged:
+    """Each set without as many of its commonest shingles as a leak can spare."""
+    _, slots, uses = np.unique(sets.values, return_inverse=True, return_counts=True)
+    owners, ranks = expand(sets.sizes())
+    order = np.lexsort((-uses[slots], owners))
+    spared = (uses[slots[order]] > COMMON_ITEMS) & (ranks + 1 <= COMMON_SHARE * threshold * sets.sizes()[owners])
+    return Ragged.of_sizes(sets.values[order[~spared]], np.bincount(owners[~spared], minlength=len(sets)))
+
+
 class _Partition:
     """The items of at most ``span`` shingles and more than half as many."""
 
-    def __init__(self, members: np.ndarray, sets: Ragged, span: int, threshold: float, recall: float):
-        smallest = sets.sizes().min()
-        self._members, self._span, self._needed = members, span, math.floor(threshold * smallest)
-        jaccard = threshold * smallest / (2 * span + (1 - threshold) * smallest)
-        self._hashes = math.ceil(math.log1p(-recall) / math.log1p(-jaccard))
-        self._postings = Postings(_band_keys(min_hashes(sets, self._hashes).T))
+    def __init__(self, members: np.ndarray, sketched: Ragged, lackable: np.ndarray, span: int, recall: float):
+        """A leak of an item may lack at most ``lackable`` of its ``sketched`` shingles."""
+        shared = sketched.sizes() - lackable
+        self._members, self._span, self._needed = members, span, math.floor(shared.min())
+        self._hashes = math.ceil(math.log1p(-recall) / math.log1p(-(shared / (2 * span + lackable)).min()))
+        self._postings = Postings(_band_keys(min_hashes(sketched, self._hashes).T))
 
     def candidates(self, docs: Ragged) -> np.ndarray:
         """Rows of document and item that share a MinHash value in some window."""
@@ -54,33 +73,55 @@ class _Partition:
         return np.column_stack([owners[probes % len(owners)], self._members[entries % len(self._members)]])
 
 
-class ContainmentIndex:
-    """The size partitions of some benchmark items, and the items' shingles for verification."""
+class _OneWidth:
+    """The size partitions of the items that have one width of shingle, and their shingles for verification."""
 
     def __init__(self, items: pa.Table, width: int, threshold: float, recall: float):
-        self._ids, self._width, self._threshold = items["item_id"].combine_chunks(), width, threshold
+        self._ids, self._width = items["item_id"].combine_chunks(), width
         runs = shingles(plain_words(items["text"].combine_chunks()), width)
         self._sets = runs.distinct()
-        spans = np.array([1 << (size - 1).bit_length() if size else 0 for size in runs.sizes().tolist()])
+        sketched, lackable = _telling_shingles(self._sets, threshold), (1 - threshold) * self._sets.sizes()
+        spans = np.array([1 << (size - 1).bit_length() for size in runs.sizes().tolist()])
         self._partitions = []
-        for span in np.unique(spans[spans > 0]).tolist():
+        for span in np.unique(spans).tolist():
             members = np.flatnonzero(spans == span)
-            self._partitions.append(_Partition(members, self._sets.take(members), span, threshold, recall))
+            self._partitions.append(_Partition(members, sketched.take(members), lackable[members], span, recall))
 
-    def search(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-        """The row, the item id and the exact containment of every leak into ``texts``."""
-        docs = shingles(plain_words(texts), self._width)
-        found = [np.empty((0, 2), np.int64), *(partition.candidates(docs) for partition in self._partitions)]
-        rows, items = np.unique(np.concatenate(found), axis=0).T
+    def verified(self, words: Words) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """The row, the item id and the exact containment of every candidate."""
+        docs = shingles(words, self._width)
+        rows, items = np.unique(np.concatenate([part.candidates(docs) for part in self._partitions]), axis=0).T
         suspects, slots = np.unique(rows, return_inverse=True)
-        sets = docs.take(suspects).distinct()
-        shares = np.array([_containment(self._sets[item], sets[slot]) for slot, item in zip(slots, items)])
-        leaked = shares >= self._threshold
-        return rows[leaked], self._ids.take(items[leaked]), shares[leaked]
+        own, sizes = docs.take(suspects), self._sets.sizes()[items]
+        present, shares = np.sort(own.values ^ mix(own.owners())), np.zeros(len(rows))
+        for pairs in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(sizes.cumsum() // VERIFIED_SHINGLES)) + 1):
+            wanted = self._sets.take(items[pairs])
+            keys = wanted.values ^ mix(slots[pairs])[wanted.owners()]
+            found = present.take(np.searchsorted(present, keys), mode="clip") == keys
+            shares[pairs] = np.bincount(wanted.owners(), found, len(pairs)) / sizes[pairs]
+        return rows, self._ids.take(items), shares
 
 
-def _containment(item: np.ndarray, document: np.ndarray) -> float:
-    return (document.take(np.searchsorted(document, item), mode="clip") == item).mean()
+class ContainmentIndex:
+    """Some benchmark items. One with fewer words than a shingle is a single shingle of its own width."""
+
+    def __init__(self, items: pa.Table, width: int, threshold: float, recall: float):
+        widths = np.diff(plain_words(items["text"].combine_chunks()).bounds).clip(max=width)
+        used = np.unique(widths[widths > 0]).tolist()
+        self._parts = [_OneWidth(items.filter(widths == own), own, threshold, recall) for own in used]
+        self._threshold = threshold
+
+    def verified(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """The row, the item id and the exact containment of every candidate in ``texts``."""
+        words, nothing = plain_words(texts), (np.zeros(0, np.int64), pa.array([], pa.int64()), np.zeros(0))
+        rows, ids, shares = zip(nothing, *(part.verified(words) for part in self._parts))
+        return np.concatenate(rows), pa.concat_arrays(ids), np.concatenate(shares)
+
+    def search(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """Those of ``verified`` that are leaks."""
+        rows, ids, shares = self.verified(texts)
+        leaked = shares >= self._threshold
+        return rows[leaked], ids.filter(leaked), shares[leaked]
 
 
 def _shards(benchmark: DataFrame) -> Iterator[pa.Table]:
@@ -103,7 +144,8 @@ def find_leaks(
 
     Shingles are ``width`` words without case or punctuation. An item that stands in one place is found with
     probability ``recall`` or more, however long the document; one scattered over it may be missed. An item shorter
-    than a shingle matches only a document of just those words. Null and empty texts match nothing. No text is shuffled.
+    than a shingle is found wherever its words stand in a row. Null and empty texts match nothing, and an empty table
+    on either side gives no rows. Other columns are not read, and no text is shuffled.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")

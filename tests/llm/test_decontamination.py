@@ -1,18 +1,20 @@
 """Containment search, against comparing every document with every item."""
 
 import re
+from functools import cache
 
+import pyarrow as pa
 import pytest
 
 from tabloom.llm import decontamination, jobs
-from tabloom.llm.decontamination import drop_contaminated, mark_contaminated
+from tabloom.llm.decontamination import ContainmentIndex, drop_contaminated, mark_contaminated
 from tabloom.session import small_frame
 from tests.llm.support import ODD_ROWS, bag, bystanders_are_intact, documents, prose, with_bystanders, write_table
 
 BENCHMARK = "item_id long, text string"
 
 ITEMS = [(number, prose(number, words)) for number, words in enumerate([5, 6, 9, 14, 20, 21, 36, 37, 54, 130, 700])]
-ITEMS += [ITEMS[3], (20, None), (21, ""), (22, "One id!"), (23, "la " * 30)]
+ITEMS += [ITEMS[3], (20, None), (21, ""), (22, "One id!"), (23, "la " * 30), (24, "who wrote this line"), (25, "zebra")]
 
 
 def planted():
@@ -20,17 +22,23 @@ def planted():
     quotes += [" ".join(quotes[8].split()[:words]) for words in (44, 43)] + [quotes[4].upper().replace(" ", ",\n")]
     texts = [f"{prose(50 + n, n * 7)} {quote} {prose(90 + n, n)}" for quote in quotes for n in range(12)]
     texts += [f"{prose(70, 200_000)} {quotes[3]}", f"{quotes[1]} {quotes[2]}", prose(71, 900), "la la la la la"]
+    texts += [f"{prose(72, 5000)} Who wrote this line? {prose(73, 9)}", "who wrote this", f"{prose(74, 99)} zebra"]
     return [*enumerate(texts), (0, "clean text under the id of a leak"), (None, quotes[5]), *ODD_ROWS]
 
 
-def shingle_set(text):
+@cache
+def shingle_set(text, width):
     words = re.findall(r"\w+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
+
+
+def containment(item, text):
+    width = min(5, len(item.split()))
+    return len(shingle_set(item, width) & shingle_set(text, width)) / len(shingle_set(item, width))
 
 
 def leaked(text):
-    own = shingle_set(text)
-    return sorted({key for key, item in ITEMS if item and len(shingle_set(item) & own) / len(shingle_set(item)) >= 0.8})
+    return sorted({key for key, item in ITEMS if item and containment(item, text) >= 0.8})
 
 
 @pytest.mark.parametrize("shard_bytes", [decontamination.SHARD_BYTES, 1800])
@@ -49,6 +57,16 @@ def test_clean_documents_stay_as_they_are(spark):
     assert bystanders_are_intact(kept)
 
 
+def test_a_shared_question_stem_makes_no_candidates_and_hides_no_leak():
+    stem = "which of the following is the best answer to"
+    items = [f"{stem} {prose(number, 6 + number % 25)}" for number in range(2000)]
+    index = ContainmentIndex(pa.table({"item_id": range(2000), "text": items}), 5, 0.8, 0.9999)
+    clean = [f"{prose(3000 + number, 150)} {stem} {prose(4000 + number, 150)}" for number in range(400)]
+    assert len(index.verified(pa.array(clean))[0]) < 0.001 * len(items) * len(clean)
+    rows, ids, _ = index.search(pa.array(f"{clean[number % 400]} {item}" for number, item in enumerate(items)))
+    assert rows.tolist() == ids.to_pylist() == list(range(2000))
+
+
 def test_empty_tables_leak_nothing(spark):
     assert mark_contaminated(documents(spark, []), small_frame(spark, ITEMS, BENCHMARK)).collect() == []
     assert drop_contaminated(documents(spark, ODD_ROWS), small_frame(spark, [], BENCHMARK)).count() == len(ODD_ROWS)
