@@ -114,4 +114,5 @@ class BloomCascade:
             ends = np.cumsum(pc.list_value_length(lists).to_numpy())
             return pa.ListArray.from_arrays(np.append(0, ends), listed)
 
-        return F.arrow_udf(probe, "array<boolean>")(keys)
+        # The mark keeps Spark from nesting one probe in the lambda functions that feed another, which it cannot run.
+        return F.arrow_udf(probe, "array<boolean>").asNondeterministic()(keys)

@@ -1,4 +1,8 @@
-"""Judging URLs by block and allow rules that are held in a Bloom filter cascade, so that no page is joined."""
+"""Judging URLs by block and allow rules that are held in a Bloom filter cascade, so that no page is joined.
+
+A URL's own domains are probed first, and its path's prefixes only under those that are listed. So the work per URL
+follows its own length, however many rules there are.
+"""
 
 from __future__ import annotations
 
@@ -13,25 +17,43 @@ from tabloom.session import collect_bounded
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
-MAX_SHAPES = 100_000
+VERDICTS = ("allow", "block")
+
+MAX_SIZES = 100_000
 
 
 def _lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def _candidates(rules: DataFrame) -> Column:
-    """Every rule that would fit a row's ``host`` and ``path`` and has the shape of some real rule."""
-    shapes = rules.select(F.size(F.split("host", r"\.")), F.length("path"), (F.col("verdict") == "block").cast("int"))
-    known = sorted(map(list, collect_bounded(shapes.distinct(), MAX_SHAPES, "shapes of rules")))
-    return F.transform(
-        F.from_json(F.lit(str(known)), "array<array<int>>"),
-        lambda shape: F.struct(
-            F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0]).alias("host"),
-            F.left("path", shape[1]).alias("path"),
-            F.when(shape[2] == 1, "block").otherwise("allow").alias("verdict"),
-        ),
-    )
+def _sizes_up_to(own: Column, rules: DataFrame, size: Column) -> Column:
+    """Those values of the rules' ``size`` that are at most a row's ``own``."""
+    used = [value for (value,) in collect_bounded(rules.select(size).distinct(), MAX_SIZES, "sizes of rules")]
+    return F.filter(F.sequence(F.lit(0), F.least(own, F.lit(max(used, default=0)))), lambda value: value.isin(used))
+
+
+def _with_listed_hosts(pages: DataFrame, rules: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` those of a page's ``host`` and its parent domains that some rule names, by a cascade of hosts."""
+    host, labels = F.col("host"), F.size(F.split("host", r"\."))
+    counts, listed = _sizes_up_to(labels, rules, labels), scratch_name("listed")
+    domains = F.transform(counts, lambda count: F.call_function("substring_index", host, F.lit("."), -count))
+    pages, keys = pages.withColumn(name, domains), F.transform(name, lambda domain: key_of(domain))
+    cascade = BloomCascade.build(rules.select(key_of(host).alias("key")), pages.select(F.explode(keys).alias("key")))
+    probed = pages.withColumn(listed, cascade.contains_each(pages.sparkSession, keys))
+    return probed.withColumn(name, F.array_compact(F.zip_with(listed, name, F.when))).drop(listed)
+
+
+def _candidates(hosts: str, rules: DataFrame) -> Column:
+    """Every rule under one of a row's ``hosts`` that would fit its ``path``, with a path as long as a real rule's."""
+    prefixes = F.transform(_sizes_up_to(F.length("path"), rules, F.length("path")), lambda size: F.left("path", size))
+
+    def both_verdicts(host: Column, path: Column) -> Column:
+        return F.array(*(F.struct(host.alias("host"), path.alias("path"), F.lit(v).alias("verdict")) for v in VERDICTS))
+
+    def under(host: Column) -> Column:
+        return F.flatten(F.transform(prefixes, lambda path: both_verdicts(host, path)))
+
+    return F.flatten(F.transform(hosts, under))
 
 
 def _keys(candidates: Column) -> Column:
@@ -47,13 +69,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path runs on to ``?``
     or ``#``. Both are empty for a null URL or one without ``://``. Each row is judged alone.
+    URLs of any length count whole, an empty table stays empty, and an added column replaces one of its name.
     """
     rules = rules.where("host IS NOT NULL AND verdict IN ('allow', 'block')").select(
         _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
     )
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), HOST_AND_PATH, group) for group in (1, 2))
     fitting, listed, best = scratch_name("fitting"), scratch_name("listed"), scratch_name("best")
-    parsed = pages.withColumns({"host": _lower(host), "path": path}).withColumn(fitting, _candidates(rules))
+    hosted = _with_listed_hosts(pages.withColumns({"host": _lower(host), "path": path}), rules, fitting)
+    parsed = hosted.withColumn(fitting, _candidates(fitting, rules))
     cascade = BloomCascade.build(
         rules.select(key_of(*map(F.col, rules.columns)).alias("key")),
         parsed.select(F.explode(_keys(F.col(fitting))).alias("key")),

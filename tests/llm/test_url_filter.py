@@ -1,6 +1,7 @@
 """URL rules and the Bloom filter cascade. The addresses are made up."""
 
 from itertools import product
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,25 @@ def test_ties_and_odd_rows_are_judged_without_a_join(spark):
     assert bystanders_are_intact(found) and "Join" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_thousand_shapes_of_rule_cost_only_the_keys_that_a_url_could_meet(spark, monkeypatch):
+    universes = []
+
+    def watched(listed, universe):
+        universes.append(universe)
+        return BloomCascade.build(listed, universe)
+
+    monkeypatch.setattr("tabloom.llm.url_filter.BloomCascade", SimpleNamespace(build=watched))
+    shapes = product(range(20), range(50))
+    rules = [("a." * depth + f"site{size % 7}", "/" * size, ("allow", "block")[size % 2]) for depth, size in shapes]
+    pages = [("a." * (number % 3) + f"site{number % 70}", "/" * (number % 11)) for number in range(700)]
+    urls = small_frame(spark, enumerate(f"s://{host}{path}" for host, path in pages), PAGES)
+    for row in judge_urls(urls, small_frame(spark, rules, RULES)).collect():
+        fitting = [rule for rule in rules if f".{row.host}".endswith(f".{rule[0]}") and row.path.startswith(rule[1])]
+        best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0])), default=None)
+        assert (row.rule, row.verdict) == ((best[0] + best[1], best[2]) if best else (None, "allow"))
+    assert sum(keys.count() for keys in universes) < 5 * len(pages)
+
+
 def test_empty_pages_and_empty_rules(spark):
     assert judge_urls(small_frame(spark, [], PAGES), small_frame(spark, jobs.URL_RULES, RULES)).collect() == []
     judged = judge_urls(small_frame(spark, [(1, "s://a/b")], PAGES), small_frame(spark, [], RULES))
