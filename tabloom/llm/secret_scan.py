@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm import trigrams
@@ -37,22 +37,30 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 
     A rule runs on the documents that its trigram query selects, or on all if it has no mandatory trigram.
     ``index`` may be a stored ``trigrams.build_index(docs)``, which serves any rules; by default one is built for just
-    the trigrams that these rules ask about.
+    the trigrams that these rules ask about. Ids that a stored index lacks are scanned in full, but a text that has
+    changed under an indexed id must be indexed again.
 
-    Null and empty texts have no spans. Each row is matched on its own text, also where ids are null or repeated.
+    Null and empty texts have no spans. Each row is matched on its own whole text, however long, also where ids are null
+    or repeated. An empty table stays empty, and ``spans`` replaces any column of that name.
     """
     queries = {f"rule_{number}": trigrams.trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     selective = {name: query for name, query in queries.items() if query != trigrams.ANYTHING}
-    candidates = scratch_name("candidates")
+    candidates, unindexed = scratch_name("candidates"), F.lit(False)
+
+    def selected(name: str) -> Column:
+        return F.coalesce(F.col(candidates)[name].bitwiseAND(trigrams.posting_bit()) != 0, F.lit(False))
+
     if selective:
         if index is None:
             index = trigrams.build_index(docs, set().union(*(query.trigrams() for query in selective.values())))
+        else:
+            selective["indexed"], unindexed = trigrams.INDEXED, ~selected("indexed")
         blocks = trigrams.search(index, selective).withColumnRenamed("candidates", candidates)
         docs = join_findings(docs, blocks, {"block": trigrams.posting_block()})
     found = [no_spans()]
     for name, rule in zip(queries, rules):
         spans = rule.spans(whole_text())
         if name in selective:
-            spans = F.when(F.col(candidates)[name].bitwiseAND(trigrams.posting_bit()) != 0, spans).otherwise(no_spans())
+            spans = F.when(selected(name) | unindexed, spans).otherwise(no_spans())
         found.append(spans)
     return docs.withColumn("spans", in_reading_order(F.concat(*found))).drop(candidates)

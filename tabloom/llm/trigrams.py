@@ -36,6 +36,7 @@ class Query:
 
 
 ANYTHING = Query(True, frozenset())
+INDEXED = Query(True, frozenset([""]))
 
 
 def _all_of(terms: Iterable[Query | str]) -> Query:
@@ -134,13 +135,18 @@ def _one_of(strings: Iterable[str]) -> str:
 
 
 def build_index(docs: DataFrame, vocabulary: Collection[str] | None = None) -> DataFrame:
-    """Postings as ``trigram``, ``block`` and ``bitmap``: for all trigrams, or only for those in ``vocabulary``."""
+    """Postings as ``trigram``, ``block`` and ``bitmap``: for all trigrams, or only for those in ``vocabulary``.
+
+    An index of all trigrams also posts every document under the empty one, so ``INDEXED`` tells which it covers.
+    """
     wanted = "..."
     if vocabulary is not None:
         # Three character classes turn most positions away before the alternatives are tried.
         classes = "".join(f"[{re.escape(''.join(sorted(set(letters))))}]" for letters in zip(*vocabulary))
         wanted = f"(?={classes}){_one_of(vocabulary)}"
     present = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(f"(?s)(?=({wanted}))"), 1))
+    if vocabulary is None:
+        present = F.array_append(present, "")
     posted = docs.select(posting_block(), posting_bit(), F.explode(present)).toDF("block", "bit", "trigram")
     return posted.groupBy("trigram", "block").agg(F.bit_or("bit").alias("bitmap"))
 
