@@ -31,6 +31,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     """Add ``keep_id``, the largest id among the rows with the same text, ``group_size`` and ``kept``.
 
     A null id loses to any other. A row that is repeated, id and all, counts each time and is marked alike each time.
+    Texts of any length count whole, an empty table stays empty, and an added column replaces one of its name.
     """
     single, hits = _split(docs)
     content, group = scratch_name("content"), scratch_name("group")

@@ -160,6 +160,7 @@ def find_licenses(
     is where the first one starts, from 0, and ``score`` the IDF-weighted share of the template's words found there.
 
     Null and empty texts have no words and no notices. Each row is scanned alone, and no text is shuffled.
+    Texts of any length count whole, an empty table stays empty, and an added column replaces one of its name.
     """
     index = broadcast(docs.sparkSession, LicenseIndex(templates, word_rarity(docs, templates), rare_words, slack))
     scan = scratch_name("scan")

@@ -91,6 +91,7 @@ def mix_sources(
 
     Null is a source like any other, and one without a positive weight gets nothing. A null or negative size or
     priority counts as 0. Rows that agree in source, id, size and priority are taken or left together.
+    Texts of any length count whole, an empty table stays empty, and an added column replaces one of its name.
     """
     sized = docs.withColumn("size", F.greatest((word_count() if size is None else size).cast("long"), F.lit(0)))
     priority = F.lit(1.0) if priority is None else F.greatest(priority.cast("double"), F.lit(0.0))

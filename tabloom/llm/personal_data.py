@@ -122,6 +122,7 @@ def find_personal_data(docs: DataFrame, rules: Sequence[Rule] = RULES, **bootstr
 
     Spans are ordered by start and then as the rules are listed, and may overlap. Null and empty texts have none.
     Repeated rows get the same spans, and ids may be null or shared. ``bootstrapping`` goes to ``bootstrap``.
+    Texts of any length count whole, an empty table stays empty, and an added column replaces one of its name.
     """
     mentions = materialize(find_mentions(docs, rules))
     _, discovered = bootstrap(mentions, **bootstrapping)

@@ -205,6 +205,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     verified, and one at the threshold is found with probability ``recall`` or more.
 
     Texts without words, and null, link to nothing. Repeated rows are copies, which link to each other.
+    Texts of any length count whole, an empty table stays empty, and an added column replaces one of its name.
     """
     linked = _linked_texts(docs, width, threshold, recall, _linked_core(threshold))
     found = linked.selectExpr("digest", "leader.doc_id AS class_id", "n_links")

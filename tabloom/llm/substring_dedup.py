@@ -227,6 +227,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
     A null text becomes empty. Null ids come last, and different texts under one id are ordered by their hash. Rows
     that agree in id and text are one document: they get the same result and do not erase each other.
+    Texts of any length count whole, an empty table stays empty, and an added column replaces one of its name.
     """
     if min_words < 1:
         raise ValueError("a repeat has at least one word")

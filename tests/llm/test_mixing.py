@@ -44,5 +44,17 @@ def test_inclusion_follows_priority_at_a_fixed_sample_size(spark):
     assert bag(taken, "q") == pytest.approx({(1,): 300, (3,): 900}, abs=45)
 
 
+def test_the_sample_is_the_start_of_a_plain_pareto_ranking(spark):
+    columns = "id doc_id", "repeat('w ', IF(id = 7, 100000, 1 + id * 37 % 900)) text", "'s' source", "1 + id % 4 q"
+    weights = small_frame(spark, [("s", 1.0)], WEIGHTS)
+    mixed = mix_sources(spark.range(800).selectExpr(*columns), weights, priority=F.col("q"), share=1.4)
+    found = mixed.selectExpr("size", "q", "copies", "xxhash64(0, doc_id, size) AS draw").toPandas()
+    remainder, uniform = 0.4 * found["size"].sum(), found.draw.to_numpy().view("uint64") / 2.0**64
+    inclusion = found.q * remainder / (found["size"] * found.q).sum()
+    ranked = found.assign(odds=uniform / (1 - uniform) / (inclusion / (1 - inclusion))).sort_values("odds")
+    taken = (ranked["size"].cumsum() - remainder).abs().argmin() + 1
+    assert ranked.copies.tolist() == [2] * taken + [1] * (800 - taken) and found["size"].max() == 100_000
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert jobs.mix_in_rotation(small_frame(spark, [], SOURCED)).collect() == []

@@ -14,7 +14,7 @@ def write_side_tables(folder, labels, items):
 
 def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path):
     texts = {number: prose(number, 100) + " you idiot" * 2 * (number < 20) for number in range(100)}
-    texts |= {100: texts[30], 101: texts[31] + " more", 102: f"{prose(102, 300)} {prose(999, 30)}"}
+    texts |= {100: texts[30], 101: texts[31] + " more", 102: f"{prose(102, 100_000)} {prose(999, 30)}"}
     rows = [(key, text, ("a", "b", None)[key % 3]) for key, text in texts.items()] + [(*row, "a") for row in ODD_ROWS]
     folder = write_side_tables(tmp_path, [(key, int(key < 20)) for key in range(3, 100)], [(1, prose(999, 30))])
     docs = with_bystanders(small_frame(spark, rows, SOURCED), "score", "size", "copies", "leader")
