@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with ``labels`` and
 ``benchmark``. The filtering stages return their rows unchanged, whatever columns they have, and an empty table stays
-empty. The operators' docstrings say what becomes of nulls, ties and repeated rows.
+empty. Every stage reads texts whole, however long. The operators' docstrings say what becomes of nulls, ties and
+repeated rows.
 """
 
 from __future__ import annotations
@@ -39,7 +40,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return one row per copy that the mix takes, with the mix's own columns added. Null is a source of its own."""
+    """Return one row per copy that the mix takes. Null is a source of its own.
+
+    ``size``, ``source_size``, ``target``, ``copies`` and ``copy_no`` are added, in place of any columns so named.
+    """
     return repeat_copies(mix_in_rotation(docs))
 
 
