@@ -19,8 +19,6 @@ from tests import support
 from tests.support import frame, log1p, rmse, run_together, with_ones
 
 PRICE_SCALE = Scorer(original_scale_score, greater_is_better=True)
-STOCK = LinearRegression()
-STOCK_GRID = ParamGridBuilder().addGrid(STOCK.regParam, [3.0, 0.01]).build()
 
 
 def lasso(x, y, penalty):
@@ -40,9 +38,18 @@ def rows(spark):
 
 
 @pytest.fixture(scope="module")
-def results(spark, rows, small_dir):
+def stock(spark):
+    """One of MLlib's own estimators, and a grid of its settings."""
+    estimator = LinearRegression()
+    return estimator, ParamGridBuilder().addGrid(estimator.regParam, [3.0, 0.01]).build()
+
+
+@pytest.fixture(scope="module")
+def results(spark, rows, stock, small_dir):
+    estimator, grid = stock
+
     def separately(fold):
-        models = STOCK.fit(rows.where(F.col("fold") != fold), STOCK_GRID)
+        models = estimator.fit(rows.where(F.col("fold") != fold), grid)
         held_out = (model.transform(rows.where(F.col("fold") == fold)).toPandas() for model in models)
         return [-rmse(np.expm1(own.label), np.expm1(own.prediction)) for own in held_out]
 
@@ -52,7 +59,7 @@ def results(spark, rows, small_dir):
         {
             "lasso": lambda: vehicle_scorer_cross_validation(spark, small_dir).toPandas(),
             "own": lambda: vehicle_scorer_cross_validation(spark, small_dir, **own).toPandas(),
-            "stock": lambda: cross_validate(STOCK, STOCK_GRID, rows, {"price": PRICE_SCALE}),
+            "stock": lambda: cross_validate(*stock, rows, {"price": PRICE_SCALE}),
             "separately": lambda: np.array([separately(fold) for fold in range(5)]),
         }
     )
@@ -95,8 +102,8 @@ def test_the_job_takes_any_regressor_grid_scorers_and_folds(results):
     assert set(found.fold) == {0, 7}
 
 
-def test_a_single_fold_has_no_scores_and_a_constant_label_no_r_squared(rows):
-    report, model = cross_validate(STOCK, STOCK_GRID, rows.where("fold = 3"), {"price": PRICE_SCALE})
+def test_a_single_fold_has_no_scores_and_a_constant_label_no_r_squared(rows, stock):
+    report, model = cross_validate(*stock, rows.where("fold = 3"), {"price": PRICE_SCALE})
     assert model is None and report.collect() == [("price", at, 3, None, None, None, False) for at in (0, 1)]
     assert np.isnan(Scorer(r_squared, True, "fold", "x").evaluate(rows.where("fold = 3")))
 
