@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.llm.corpus import join_findings, scratch_name, text_digest, whole_text
+from tabloom.llm.corpus import join_findings, join_stored, named, scratch_name, text_digest, whole_text
 from tabloom.llm.cuckoo import DigestIndex
+from tabloom.operators.lookup import Lookup
+from tabloom.session import materialize
 
 
 def digests(docs: DataFrame) -> DataFrame:
@@ -20,7 +22,8 @@ def digests(docs: DataFrame) -> DataFrame:
 
 def _split(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents whose digest was inserted once, and those whose digest was hit again."""
-    index = DigestIndex.empty(docs.sparkSession, docs.count()).insert(digests(docs))
+    keys = materialize(digests(docs))
+    index = DigestIndex.empty(docs.sparkSession, keys.count()).insert(keys)
     hit = scratch_name("hit")
     repeated = index.live().where("copies > 1").withColumnRenamed("copies", hit)
     probed = join_findings(docs, repeated, {"digest": text_digest()})
@@ -33,15 +36,19 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     A null id loses to any other. A row that is repeated, id and all, counts each time and is marked alike each time.
     Texts of any length count whole, an empty table stays empty, and an added column replaces one of its name.
     """
-    single, hits = _split(docs)
-    content, group = scratch_name("content"), scratch_name("group")
-    groups = hits.groupBy(whole_text().alias(content)).agg(
-        F.struct(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).alias(group)
+    _, hits = _split(docs.select("doc_id", "text"))
+    by_digest, by_content = {"digest": text_digest()}, {"content": whole_text()}
+    groups = hits.groupBy(*named(by_digest | by_content)).agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    # Joining on bytes gives this join shuffles of its own, in which adaptive execution can split a hot text.
-    compared = hits.join(groups, whole_text().cast("binary") == F.col(content).cast("binary"), "left")
-    marked = single.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}).unionByName(
-        compared.withColumns({name: F.col(group)[name] for name in ("keep_id", "group_size")}).drop(content, group)
+    verified = Lookup.of(groups.drop("content"))
+    # Once each digest is known to stand for one text, it is key enough, and no text has to be compared again.
+    if verified.table.groupBy("digest").count().where("count > 1").isEmpty():
+        joined = join_stored(docs, verified, by_digest, "left")
+    else:
+        joined = join_findings(docs, groups.drop("digest"), by_content)
+    marked = joined.withColumns(
+        {"keep_id": F.coalesce("keep_id", "doc_id"), "group_size": F.coalesce("group_size", F.lit(1))}
     )
     return marked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 

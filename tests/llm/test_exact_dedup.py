@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabloom.llm import exact_dedup, jobs, sql
@@ -14,6 +15,10 @@ ROWS = [(n, "hot" if n % 3 == 0 else f"text {n // 4}") for n in range(300)]
 ROWS += [(400, "Hot"), (401, "hot "), (402, "long " * 300_000), (403, "long " * 300_000), *ODD_ROWS]
 
 
+def digest_of_length():
+    return F.expr("unhex(sha2(string(length(ifnull(text, ''))), 256))")
+
+
 def test_the_report_matches_sql(spark, tmp_path, small_dir):
     for folder in (write_table(tmp_path, "documents", ROWS), small_dir):
         assert bag(jobs.exact_copies(spark, folder).collect()) == run_sql(sql.EXACT_COPIES, folder, "documents")
@@ -21,13 +26,47 @@ def test_the_report_matches_sql(spark, tmp_path, small_dir):
 
 def test_one_row_per_text_stays_even_if_digests_collide(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    of_length = F.expr("unhex(sha2(string(length(ifnull(text, ''))), 256))")
-    monkeypatch.setattr(exact_dedup, "text_digest", lambda: of_length)
+    monkeypatch.setattr(exact_dedup, "text_digest", digest_of_length)
     kept = drop_copies(with_bystanders(documents(spark, ROWS))).collect()
     largest = {text or "": doc_id for doc_id, text in sorted(ROWS, key=lambda row: (row[0] is not None, row[0] or 0))}
     assert bag((row.text or "", row.doc_id) for row in kept) == bag(largest.items()) and bystanders_are_intact(kept)
 
 
+def test_copies_are_told_apart_by_their_text_if_digests_collide(spark, monkeypatch):
+    docs, marks = with_bystanders(documents(spark, ROWS), "content", "keep_id"), ["keep_id", "group_size", "kept"]
+    usual = mark_copies(docs).collect()
+    monkeypatch.setattr(exact_dedup, "text_digest", digest_of_length)
+    colliding = mark_copies(docs).collect()
+    assert bag(colliding, "doc_id", *marks) == bag(usual, "doc_id", *marks)
+    assert bag(usual, "text", *marks)["hot", 297, 100, False] == 99
+    assert bystanders_are_intact([*usual, *colliding])
+
+
+@pytest.fixture
+def small_tasks(spark, many_partitions):
+    """Let adaptive execution take a few kilobytes for an oversized partition."""
+    settings = ["advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 48)
+    for setting in settings:
+        spark.conf.set(f"spark.sql.adaptive.{setting}", "16k")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    for setting in settings:
+        spark.conf.unset(f"spark.sql.adaptive.{setting}")
+
+
+def test_the_copies_of_a_hot_text_are_split_over_tasks(spark, monkeypatch, small_tasks):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    docs = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "id AS doc_id", "IF(id % 3 = 0, 'hot', string(id DIV 3)) AS text", "sha2(string(id), 512) AS url"
+    )
+    marked = mark_copies(docs).withColumn("task", F.spark_partition_id()).collect()
+    hot = [row for row in marked if row.text == "hot"]
+    assert bag(hot, "keep_id", "group_size") == {(29_997, 10_000): 10_000}
+    assert max(bag(hot, "task").values()) <= len(hot) / 4
+
+
 def test_the_index_grows_forgets_and_survives_storage(spark, tmp_path):
     docs = spark.range(6000).selectExpr("id AS doc_id", "string(id % 5000) AS text")
     DigestIndex.empty(spark, expected_keys=10).insert(digests(docs)).shards.write.parquet(f"{tmp_path}/index")
