@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.llm.corpus import store
+from tabloom.llm.corpus import store, store_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     downward = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     while True:
-        downward = store(downward.where("node != other").distinct())
+        downward = store_as_table(downward.where("node != other").distinct())
         both_ways = downward.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
         nodes = store(
             both_ways.groupBy("node").agg(

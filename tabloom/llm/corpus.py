@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType
 
 from tabloom.llm.sieve import mark_possible
 from tabloom.operators import lookup
-from tabloom.session import materialize
+from tabloom.session import fresh_folder, materialize
 from tabloom.sources.paths import total_bytes
 
 T = TypeVar("T")
@@ -64,14 +64,29 @@ def scratch_name(hint: str) -> str:
     return f"_{hint}_{uuid.uuid4().hex[:8]}"
 
 
+def _with_few_tasks(stored: DataFrame, folder: str) -> DataFrame:
+    spark = stored.sparkSession
+    return stored.coalesce(max(spark.sparkContext.defaultParallelism, total_bytes(spark, folder) // TASK_BYTES + 1, 2))
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Materialise ``rows``, to be read by as many tasks as their size warrants rather than as many as made them.
 
     The tables of an iteration shrink from round to round, while the session's shuffles are sized for the corpus.
     """
-    spark, stored = rows.sparkSession, materialize(rows)
-    size = total_bytes(spark, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
-    return stored.coalesce(max(spark.sparkContext.defaultParallelism, size // TASK_BYTES + 1, 2))
+    stored = materialize(rows)
+    return _with_few_tasks(stored, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+
+
+def store_as_table(rows: DataFrame) -> DataFrame:
+    """``store`` as Parquet, for a loop that joins a table with itself.
+
+    A checkpoint keeps the optimiser's size estimate, which each such join squares. After some eight rounds that
+    number has a million digits and planning stalls on it. A table starts again from its size on disk.
+    """
+    folder = fresh_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return _with_few_tasks(rows.sparkSession.read.schema(rows.schema).parquet(folder), folder)
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, on: Mapping[str, Column], how: str = "left") -> DataFrame:
