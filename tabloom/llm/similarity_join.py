@@ -6,7 +6,8 @@
 3. Within each neighbourhood the shingles are compared exactly, which gives the links and the classes.
 
 Pairs never leave a task: it returns each node's count of links, and one edge per node to keep things connected. In
-a large bucket or neighbourhood the nodes near its centre are not compared with each other at all; see ``tiling``.
+a large bucket or neighbourhood the nodes near its centre are not compared with each other at all, and in a
+sprawling neighbourhood only the parts that share a bucket are; see ``tiling``.
 """
 
 from __future__ import annotations
@@ -106,7 +107,7 @@ def _roots(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.nd
     return roots
 
 
-def _neighbourhoods(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
+def _neighbourhoods(nodes: DataFrame, buckets: DataFrame, threshold: float) -> DataFrame:
     """Connect the nodes of each bucket whose tokens agree to within four standard errors of the threshold."""
     needed = TOKENS * threshold - 4 * math.sqrt(TOKENS * threshold * (1 - threshold))
 
@@ -120,10 +121,10 @@ def _neighbourhoods(nodes: DataFrame, threshold: float, recall: float) -> DataFr
             others[tile] = ids[tile][roots]
         return [ids[ids != others], others[ids != others]]
 
-    buckets = similar_buckets(nodes, threshold, recall).selectExpr(
+    groups = buckets.selectExpr(
         "node", "path AS group", f"1 / {BLOCK_NODES} AS load", f"ceil(size / {BLOCK_NODES}) AS blocks"
     )
-    members = buckets.join(nodes.selectExpr("node", "copies", "tokens AS payload"), "node")
+    members = groups.join(nodes.selectExpr("node", "copies", "tokens AS payload"), "node")
     tiles, cores = deal(members, _agreeing_core(needed))
     return connected_components(map_batches(tiles, compare, "node long, other long").union(cores.drop("links")))
 
@@ -144,7 +145,9 @@ def _similar(sets: Ragged, threshold: float) -> np.ndarray:
     return common / (np.add.outer(sets.sizes(), sets.sizes()) - common) >= threshold
 
 
-def _links(texts: DataFrame, members: DataFrame, width: int, threshold: float, core: Core) -> DataFrame:
+def _links(
+    texts: DataFrame, members: DataFrame, buckets: DataFrame, width: int, threshold: float, core: Core
+) -> DataFrame:
     """Per node and tile or core: ``links``, the documents there that are similar to it, and a connected node."""
 
     def with_shingles(chunk: pa.RecordBatch) -> list:
@@ -169,7 +172,7 @@ def _links(texts: DataFrame, members: DataFrame, width: int, threshold: float, c
     fetched = join_findings(texts, wanted, {name: F.col(name) for name in ("digest", "doc_id")}, "inner")
     distinct = fetched.select("node", "copies", "component", "load", "blocks", "text").distinct()
     schema = "node long, copies long, group long, load double, blocks long, payload binary"
-    tiles, cores = deal(store(map_batches(distinct, with_shingles, schema)), core)
+    tiles, cores = deal(store(map_batches(distinct, with_shingles, schema)), core, buckets)
     return store(map_batches(tiles, compare, LINKS).union(cores))
 
 
@@ -182,9 +185,9 @@ def _linked_texts(docs: DataFrame, width: int, threshold: float, recall: float,
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
     texts = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), readable_text().alias("text"))
     sketches = _nodes(texts, width)
-    nodes = sketches.drop("tokens")
-    members = store(nodes.join(_neighbourhoods(sketches, threshold, recall), "node"))
-    links = _links(texts, members, width, threshold, core)
+    nodes, buckets = sketches.drop("tokens"), similar_buckets(sketches, threshold, recall)
+    members = store(nodes.join(_neighbourhoods(sketches, buckets, threshold), "node"))
+    links = _links(texts, members, buckets, width, threshold, core)
     linked = store(
         nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(links), "node", "left")

@@ -3,6 +3,10 @@
 A group that fits one block is one tile. A crowded group gets a centre, and the members near it are its core: they
 are known to belong together, so none is compared with another. The rest are its rim. Core and rim are cut into
 blocks, and each rim block makes a tile with every block. A crowd of near copies therefore takes linear work.
+
+A chain, such as the revisions of a page, has no centre and is nearly all rim. A wide rim is therefore first divided
+into cells, by the largest candidate bucket of each member, and two blocks make a tile only if their cells share a
+bucket. Every candidate pair still lies in exactly one tile, and a chain takes linear work too.
 """
 
 from __future__ import annotations
@@ -18,10 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.corpus import join_findings, map_batches, store, text_function
+from tabloom.operators.lookup import attach
 from tabloom.session import small_frame
 
 LINKS = "node long, other long, links long"
 
+# Up to this many blocks in a rim, pairing them all moves no more data than cells would.
+NARROW_RIM = 4
+
+# The members of buckets that hold this share of their group overlap too much to be worth dividing.
+CENTRAL_SHARE = 1 / 16
+CORE_CELL, CENTRAL_CELL = -1, -2
+
 
 class Core(NamedTuple):
     """How to get a centre from the payloads of one block, and whether a payload is near that centre."""
@@ -53,9 +65,10 @@ def _mark_cores(crowded: DataFrame, core: Core) -> DataFrame:
 
 
 def _lay_out(marked: DataFrame) -> DataFrame:
-    """Add the group's numbers of blocks, and its core's copies and first node."""
+    """Add the group's numbers of nodes and blocks, and its core's copies and first node."""
     in_core = F.col("core")
     layout = marked.groupBy("group").agg(
+        F.count("*").alias("nodes"),
         blocks_needed(F.when(~in_core, F.col("load"))).alias("rim_blocks"),
         blocks_needed(F.when(in_core, F.col("load"))).alias("core_blocks"),
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
@@ -64,30 +77,70 @@ def _lay_out(marked: DataFrame) -> DataFrame:
     return join_findings(marked, layout, {"group": F.col("group")})
 
 
+def _pair_all_blocks(placed: DataFrame) -> DataFrame:
+    """Each member with its ``block``, once per ``partner`` block: any for the rim, and the rim's for the core."""
+    return placed.selectExpr(
+        "*",
+        "IF(core, rim_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), rim_blocks)) AS block",
+        "explode(sequence(0, rim_blocks + IF(core, 0, core_blocks) - 1)) AS partner",
+    )
+
+
+def _cut_into_cells(placed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each node's ``cell``, its ``block`` of that cell, and the ``paths`` of the few buckets that it lies in."""
+    cell = f"""CASE WHEN core THEN {CORE_CELL} WHEN home.size >= nodes * {CENTRAL_SHARE} THEN {CENTRAL_CELL}
+        ELSE shiftrightunsigned(home.path, 1) END AS cell"""
+    homed = store(
+        placed.join(buckets, "node")
+        .groupBy("node", "group", "core", "load", "nodes")
+        .agg(F.max(F.struct("size", "path")).alias("home"), F.collect_set("path").alias("paths"))
+        .selectExpr("group", "node", "load", "paths", cell)
+    )
+    cells = homed.groupBy("group", "cell").agg(blocks_needed(F.col("load")).alias("parts"))
+    block = "xxhash64(cell, pmod(xxhash64(node), parts)) AS block"
+    return store(attach(homed, cells, ["group", "cell"]).selectExpr("group", "node", "paths", "cell", block))
+
+
+def _pair_nearby_blocks(placed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each member with its ``block``, once per ``partner`` block whose cell shares a bucket with its own."""
+    seats = _cut_into_cells(placed, buckets)
+    touched = store(seats.select("group", "cell", F.explode("paths").alias("path")).distinct())
+    adjacent = (
+        touched.join(touched.withColumnRenamed("cell", "other"), ["group", "path"])
+        .where(f"cell != {CORE_CELL} OR other != {CORE_CELL}")
+        .select("group", "cell", "other")
+        .distinct()
+    )
+    blocks = store(seats.select("group", "cell", "block").distinct())
+    sides = adjacent.join(blocks, ["group", "cell"]).join(blocks.toDF("group", "other", "partner"), ["group", "other"])
+    return placed.join(seats.join(sides, ["group", "block"]).select("node", "block", "partner"), "node")
+
+
 def _gather(dealt: DataFrame) -> DataFrame:
     low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     members = F.sort_array(F.collect_list(F.struct("node", "block", "copies", "payload"))).alias("members")
     return dealt.groupBy("group", low, high).agg(members).selectExpr("members", "low = high AS diagonal")
 
 
-def deal(members: DataFrame, core: Core) -> tuple[DataFrame, DataFrame]:
+def deal(members: DataFrame, core: Core, buckets: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Return the tiles that hold every pair outside the cores, and the ``LINKS`` within the cores.
 
     A member has ``group``, ``node``, ``copies``, a binary ``payload``, its ``load``, and the ``blocks`` that its group
     needs. A tile has ``members`` in node order, and is ``diagonal`` if they are of one block. A member of a core gets
     the core's first node as ``other``, and the copies of the rest of the core as ``links``.
+
+    ``buckets`` (``node``, ``path``, ``size``) must list every member. Pairs that share none may then be left out.
     """
     whole = members.where("blocks = 1").withColumns({"block": F.lit(0), "partner": F.lit(0)})
     if (crowded := store(members.where("blocks > 1"))).isEmpty():
         return _gather(whole), small_frame(members.sparkSession, [], LINKS)
     placed = _lay_out(_mark_cores(crowded, core))
-    cut = placed.where("rim_blocks > 0").select(
-        *members.columns,
-        F.expr("IF(core, rim_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), rim_blocks)) AS block"),
-        F.expr("explode(sequence(0, rim_blocks + IF(core, 0, core_blocks) - 1)) AS partner"),
-    )
+    is_wide = F.lit(buckets is not None) & (F.col("rim_blocks") > NARROW_RIM)
+    cut = _pair_all_blocks(placed.where("rim_blocks > 0").where(~is_wide))
+    if not (wide := placed.where(is_wide)).isEmpty():
+        cut = cut.unionByName(_pair_nearby_blocks(wide, buckets))
     settled = placed.where("core").selectExpr("node", "hub AS other", "core_copies - copies AS links")
-    return _gather(whole.unionByName(cut)), settled
+    return _gather(whole.union(cut.select(*whole.columns))), settled
 
 
 def tile_slices(batch: pa.RecordBatch) -> Iterator[slice]:
