@@ -9,12 +9,13 @@ good as its best pattern. Everything here is a DataFrame expression.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.corpus import document_key, join_findings, named, whole_text
-from tabloom.llm.spans import SPANS, Rule, in_reading_order, matches, no_spans, once
+from tabloom.llm.spans import CONTEXT_CHARS, SPANS, Rule, in_reading_order, matches, no_spans, once
 from tabloom.session import materialize
 
 DISCOVERED = "identifier"
@@ -51,13 +52,29 @@ RULES = (
     Rule("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
 )
 
-# What could be an identifier: grouped digits, or a token with a digit or an at sign in it.
-MENTION = (
-    r"(?<![A-Za-z0-9._%+@/-])"
-    r"(?:[+(]?[0-9](?:[ ().-]{0,2}[0-9]){5,30}+(?![A-Za-z0-9@_])"
-    r"|(?=[A-Za-z._%+/-]*+[0-9@])[A-Za-z0-9]++(?:[._%+@/-]++[A-Za-z0-9]++)*+)"
-)
-MIN_MENTION_CHARS = 6
+
+@dataclass(frozen=True)
+class MentionShape:
+    """What could be an identifier: grouped digits, or a token of any length with a digit or an at sign in it.
+
+    A mention has at least ``min_chars`` characters. Digits count as one group, across spaces and brackets, if there
+    are ``min_digits`` to ``max_digits`` of them. Patterns come from the ``context_chars`` characters on either side.
+    None of this limits what the rules find.
+    """
+
+    min_chars: int = 6
+    min_digits: int = 6
+    max_digits: int = 31
+    context_chars: int = CONTEXT_CHARS
+
+    @property
+    def pattern(self) -> str:
+        repeats = f"{{{self.min_digits - 1},{self.max_digits - 1}}}"
+        return (
+            r"(?<![A-Za-z0-9._%+@/-])"
+            r"(?:[+(]?[0-9](?:[ ().-]{0,2}[0-9])" + repeats + r"+(?![A-Za-z0-9@_])"
+            r"|(?=[A-Za-z._%+/-]*+[0-9@])[A-Za-z0-9]++(?:[._%+@/-]++[A-Za-z0-9]++)*+)"
+        )
 
 
 def _patterns(before: Column, after: Column) -> Column:
@@ -68,15 +85,15 @@ def _patterns(before: Column, after: Column) -> Column:
     return F.array_compact(F.array(slot, F.concat(earlier, space, slot), F.concat(slot, space, F.get(right, 0))))
 
 
-def find_mentions(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def find_mentions(docs: DataFrame, rules: Sequence[Rule] = RULES, shape: MentionShape = MentionShape()) -> DataFrame:
     """One row per identifier-like mention: its place, ``value``, ``patterns``, and ``kind`` if it is a seed."""
     text = whole_text()
-    mentions = F.when(text.rlike("[0-9@]"), matches(text, MENTION)).alias("mentions")
+    mentions = F.when(text.rlike("[0-9@]"), matches(text, shape.pattern, shape.context_chars)).alias("mentions")
     # The text is left behind before a row becomes many.
     found = docs.select(*named(document_key()), mentions).select(*document_key(), F.inline_outer("mentions"))
     value = F.col("value")
     kinds = (F.when(value.rlike(rf"\A(?:{rule.pattern})\z") & rule.accepts(value), rule.kind) for rule in rules)
-    return found.where(F.length(value) >= MIN_MENTION_CHARS).select(
+    return found.where(F.length(value) >= shape.min_chars).select(
         *document_key(),
         "start",
         "end",
@@ -117,14 +134,16 @@ def bootstrap(
     return trusted, discovered
 
 
-def find_personal_data(docs: DataFrame, rules: Sequence[Rule] = RULES, **bootstrapping) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, shape: MentionShape = MentionShape(), **bootstrapping
+) -> DataFrame:
     """Add ``spans``: what the rules match, and as kind ``identifier`` every mention of a discovered value.
 
     Spans are ordered by start and then as the rules are listed, and may overlap. Null and empty texts have none.
     Repeated rows get the same spans, and ids may be null or shared. ``bootstrapping`` goes to ``bootstrap``.
     Texts of any length count whole, an empty table stays empty, and an added column replaces one of its name.
     """
-    mentions = materialize(find_mentions(docs, rules))
+    mentions = materialize(find_mentions(docs, rules, shape))
     _, discovered = bootstrap(mentions, **bootstrapping)
     learned = (
         mentions.join(discovered, "value", "left_semi")

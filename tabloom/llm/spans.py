@@ -35,11 +35,11 @@ def _running_sums(values: Column) -> Column:
     return once(values.cast("array<int>"), lambda first: F.aggregate(levels(first), first, add_stride))
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str, context_chars: int = CONTEXT_CHARS) -> Column:
     """The leftmost non-overlapping matches of a Java pattern that cannot match the empty string; null if none.
 
     Each has ``value``, ``start`` and ``end`` (code points from 0, end exclusive), and as ``before`` and ``after``
-    a little of the text between it and its neighbours.
+    up to ``context_chars`` of the text between it and its neighbours.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -50,8 +50,8 @@ def matches(text: Column, pattern: str) -> Column:
                 values[index].alias("value"),
                 (end - F.length(values[index])).alias("start"),
                 end.alias("end"),
-                F.right(gaps[index], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[index + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+                F.right(gaps[index], F.lit(context_chars)).alias("before"),
+                F.left(gaps[index + 1], F.lit(context_chars)).alias("after"),
             ),
         )
 
