@@ -78,7 +78,8 @@ def logistic(penalty: float = 1.0, tolerance: float = 1e-14) -> Recipe:
     )
 
 
-def _vector(rows: DataFrame, missing: float | None) -> Column:
+def feature_vector(rows: DataFrame, missing: float | None) -> Column:
+    """``features`` as an MLlib vector, with the nulls of an array read as ``missing``."""
     if is_vector(rows, FEATURES):
         return F.col(FEATURES)
     filled = F.transform(FEATURES, lambda value: F.coalesce(value, F.lit(missing)))
@@ -101,7 +102,7 @@ class MLlibLearner(Learner):
     by: str | None = None
 
     def _fit(self, rows: DataFrame) -> MLlibModel:
-        columns = _vector(rows, self.missing).alias(FEATURES), F.col(self.label).cast("double").alias("label")
+        columns = feature_vector(rows, self.missing).alias(FEATURES), F.col(self.label).cast("double").alias("label")
         examples = rows.dropna(subset=self.label).select(
             F.xxhash64(*self.keys).alias("key"), fit_number(self.by), *columns
         )
@@ -139,7 +140,7 @@ class MLlibModel(Fitted):
     def _transform(self, rows: DataFrame) -> DataFrame:
         if not self.models:
             return rows.withColumn(PREDICTION, F.lit(None).cast("double"))
-        ready = rows.withColumns({"_vector": _vector(rows, self.missing), "_mean": F.lit(0.0)})
+        ready = rows.withColumns({"_vector": feature_vector(rows, self.missing), "_mean": F.lit(0.0)})
         scored = []
         for fit, bags in self.models.items():
             own = ready.where(fit_number(self.by) == fit)

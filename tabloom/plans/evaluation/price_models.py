@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloom.features.base import FEATURES, PREDICTION
 from tabloom.functions.numeric import feature_array
 from tabloom.models.blending import Blend
-from tabloom.models.boosting import BoostedTrees, Boosting
+from tabloom.models.patient_boosting import PatientBoosting
 from tabloom.models.validation import FIT, Folds, out_of_fold
 from tabloom.operators.lookup import attach
 from tabloom.operators.metrics import fold_scores, listed_order, mse, regression_report, rmse_scores
@@ -25,8 +27,7 @@ from tabloom.sources.tables import read_table
 MODEL = ["run_version", "model_name"]
 
 META_FOLDS = Folds(2)
-META_TREES = Boosting(rounds=300, depth=3, rate=0.05, l2=300)
-META_PATIENCE = 25
+META_TREES = PatientBoosting("correction", ["id"], rounds=300, rate=0.05, min_leaf_rows=300, patience=25, by=FIT)
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def vehicle_restack_stored(
     rows = materialize(_with_consensus(union_tagged({"oof": oof, "test": splits["test"]}, "split")))
     typical = rows.where("split = 'oof'").agg(F.avg("mean")).first()[0] or 0.0
     rows = rows.fillna(typical, "mean").withColumn("correction", F.col("price") - F.col("mean"))
-    trees = BoostedTrees("correction", ["id"], [META_TREES], patience=META_PATIENCE, seconds=seconds, by=FIT)
+    trees = replace(META_TREES, seconds=seconds)
     kept = ["split", "id", "run_version", "price", "mean", *BASE_MODELS]
     corrected = out_of_fold(trees, META_FOLDS, rows.where("split = 'oof'"), rows, kept)
     scored = materialize(corrected.withColumn("meta_model", F.expr(f"mean + coalesce({PREDICTION}, 0)")))
