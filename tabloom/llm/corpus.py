@@ -5,13 +5,14 @@ from __future__ import annotations
 import pickle
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -121,9 +122,8 @@ def join_stored(docs: DataFrame, stored: lookup.Lookup, on: Mapping[str, Column]
     return joined.withColumns(added).drop(*ours.values(), *theirs.values())
 
 
-def broadcast(spark: SparkSession, value: T) -> Callable[[], T]:
-    """Broadcast an object of bounded size, with its class. The result fetches it, once per task."""
-    shipped, loaded = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []
+def _fetcher(shipped: Broadcast) -> Callable[[], T]:
+    loaded = []
 
     def fetch() -> T:
         if not loaded:
@@ -133,6 +133,21 @@ def broadcast(spark: SparkSession, value: T) -> Callable[[], T]:
     return fetch
 
 
+def broadcast(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Broadcast an object of bounded size, with its class. The result fetches it, once per task."""
+    return _fetcher(spark.sparkContext.broadcast(cloudpickle.dumps(value)))
+
+
+@contextmanager
+def briefly_broadcast(spark: SparkSession, value: T) -> Iterator[Callable[[], T]]:
+    """``broadcast`` until the block ends. Whatever is computed from the object must be materialised by then."""
+    shipped = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    try:
+        yield _fetcher(shipped)
+    finally:
+        shipped.destroy()
+
+
 def _chunks(texts: pa.Array) -> Iterator[slice]:
     lengths = pc.binary_length(texts).to_numpy()
     marks = (np.cumsum(lengths) - lengths) // CHUNK_BYTES

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.llm.corpus import broadcast, document_key, join_findings, map_batches, named, readable_text
+from tabloom.llm.corpus import briefly_broadcast, document_key, join_findings, map_batches, named, readable_text
 from tabloom.llm.words import Postings, Ragged, Words, expand, min_hashes, mix, permutations, plain_words, shingles
 from tabloom.operators.ordering import running_totals
 from tabloom.session import materialize
@@ -35,6 +35,8 @@ COMMON_SHARE = 0.75
 # Candidates are verified in batches of about this many shingles.
 VERIFIED_SHINGLES = 1 << 20
 
+LEAKS = "doc_id long, text_hash int, item_id long, containment double"
+
 
 def _band_keys(minima: np.ndarray) -> np.ndarray:
     """Tag a matrix of MinHash values, one row per hash function, with their functions."""
@@ -145,20 +147,21 @@ def find_leaks(
     Shingles are ``width`` words without case or punctuation. An item that stands in one place is found with
     probability ``recall`` or more, however long the document; one scattered over it may be missed. An item shorter
     than a shingle is found wherever its words stand in a row. Null and empty texts match nothing, and an empty table
-    on either side gives no rows. Other columns are not read, and no text is shuffled.
+    on either side gives no rows. Other columns are not read, and no text is shuffled. The shards of a large benchmark
+    are searched in turn, so no machine holds more than one.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
     texts = docs.select(*named(document_key()), readable_text().alias("text"))
 
     def leaks_of(items: pa.Table) -> DataFrame:
-        index = broadcast(docs.sparkSession, ContainmentIndex(items, width, threshold, recall))
+        with briefly_broadcast(docs.sparkSession, ContainmentIndex(items, width, threshold, recall)) as index:
 
-        def search(chunk: pa.RecordBatch) -> list:
-            rows, item_ids, shares = index().search(chunk["text"])
-            return [chunk["doc_id"].take(rows), chunk["text_hash"].take(rows), item_ids, shares]
+            def search(chunk: pa.RecordBatch) -> list:
+                rows, item_ids, shares = index().search(chunk["text"])
+                return [chunk["doc_id"].take(rows), chunk["text_hash"].take(rows), item_ids, shares]
 
-        return map_batches(texts, search, "doc_id long, text_hash int, item_id long, containment double")
+            return materialize(map_batches(texts, search, LEAKS))
 
     return reduce(DataFrame.union, map(leaks_of, _shards(benchmark)))
 

@@ -5,9 +5,10 @@ from functools import cache
 
 import pyarrow as pa
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from tabloom.llm import decontamination, jobs
-from tabloom.llm.decontamination import ContainmentIndex, drop_contaminated, mark_contaminated
+from tabloom.llm.decontamination import ContainmentIndex, drop_contaminated, find_leaks, mark_contaminated
 from tabloom.session import small_frame
 from tests.llm.support import ODD_ROWS, bag, bystanders_are_intact, documents, prose, with_bystanders, write_table
 
@@ -50,6 +51,16 @@ def test_exactly_the_contained_items_are_found(spark, tmp_path, monkeypatch, sha
     assert all(row.contaminated == bool(row["items"]) == (row.containment >= 0.8) for row in found)
 
 
+def test_a_shard_is_released_before_the_next_is_broadcast(spark, monkeypatch):
+    events, send, destroy = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 500)
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: events.append("sent") or send(*given))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *given: events.append("released") or destroy(*given))
+    leaks = find_leaks(documents(spark, ITEMS[:10]), small_frame(spark, ITEMS[:10], BENCHMARK))
+    assert len(events) > 2 and events == ["sent", "released"] * (len(events) // 2)
+    assert bag(leaks.collect(), "doc_id", "item_id") == bag((key, key) for key in range(10))
+
+
 def test_clean_documents_stay_as_they_are(spark):
     docs = with_bystanders(documents(spark, planted()), "containment", "item_id")
     kept = drop_contaminated(docs, small_frame(spark, ITEMS, BENCHMARK)).collect()
