@@ -37,8 +37,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 
     A rule runs on the documents that its trigram query selects, or on all if it has no mandatory trigram.
     ``index`` may be a stored ``trigrams.build_index(docs)``, which serves any rules; by default one is built for just
-    the trigrams that these rules ask about. Ids that a stored index lacks are scanned in full, but a text that has
-    changed under an indexed id must be indexed again.
+    the trigrams that these rules ask about. A document that a stored index lacks, or whose text has changed since, is
+    matched against every rule, so a stale index costs time but hides nothing.
 
     Null and empty texts have no spans. Each row is matched on its own whole text, however long, also where ids are null
     or repeated. An empty table stays empty, and ``spans`` replaces any column of that name.
@@ -54,7 +54,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
         if index is None:
             index = trigrams.build_index(docs, set().union(*(query.trigrams() for query in selective.values())))
         else:
-            selective["indexed"], unindexed = trigrams.INDEXED, ~selected("indexed")
+            index = trigrams.with_unindexed(index, docs)
+            selective["unindexed"], unindexed = trigrams.UNINDEXED, selected("unindexed")
         blocks = trigrams.search(index, selective).withColumnRenamed("candidates", candidates)
         docs = join_findings(docs, blocks, {"block": trigrams.posting_block()})
     found = [no_spans()]

@@ -36,7 +36,7 @@ class Query:
 
 
 ANYTHING = Query(True, frozenset())
-INDEXED = Query(True, frozenset([""]))
+UNINDEXED = Query(True, frozenset([""]))
 
 
 def _all_of(terms: Iterable[Query | str]) -> Query:
@@ -134,10 +134,19 @@ def _one_of(strings: Iterable[str]) -> str:
     return f"(?:{'|'.join(branches)})" if len(branches) > 1 else "".join(branches)
 
 
+def _postings(docs: DataFrame, keys: Column) -> DataFrame:
+    posted = docs.select(posting_block(), posting_bit(), F.explode(keys)).toDF("block", "bit", "trigram")
+    return posted.groupBy("trigram", "block").agg(F.bit_or("bit").alias("bitmap"))
+
+
+def _stamp() -> Column:
+    return F.sha2(whole_text(), 256)
+
+
 def build_index(docs: DataFrame, vocabulary: Collection[str] | None = None) -> DataFrame:
     """Postings as ``trigram``, ``block`` and ``bitmap``: for all trigrams, or only for those in ``vocabulary``.
 
-    An index of all trigrams also posts every document under the empty one, so ``INDEXED`` tells which it covers.
+    An index of all trigrams also posts every document under the digest of its text, to record what it covers.
     """
     wanted = "..."
     if vocabulary is not None:
@@ -145,10 +154,15 @@ def build_index(docs: DataFrame, vocabulary: Collection[str] | None = None) -> D
         classes = "".join(f"[{re.escape(''.join(sorted(set(letters))))}]" for letters in zip(*vocabulary))
         wanted = f"(?={classes}){_one_of(vocabulary)}"
     present = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(f"(?s)(?=({wanted}))"), 1))
-    if vocabulary is None:
-        present = F.array_append(present, "")
-    posted = docs.select(posting_block(), posting_bit(), F.explode(present)).toDF("block", "bit", "trigram")
-    return posted.groupBy("trigram", "block").agg(F.bit_or("bit").alias("bitmap"))
+    return _postings(docs, F.array_append(present, _stamp()) if vocabulary is None else present)
+
+
+def with_unindexed(index: DataFrame, docs: DataFrame) -> DataFrame:
+    """A stored index in which ``UNINDEXED`` finds the documents that are new, or have changed, since it was built."""
+    stamps = index.where("length(trigram) > 3").withColumnRenamed("bitmap", "covered")
+    compared = _postings(docs, F.array(_stamp())).join(stamps, ["trigram", "block"], "left")
+    uncovered = compared.groupBy("block").agg(F.expr("bit_or(bitmap & ~coalesce(covered, 0L)) AS bitmap"))
+    return index.where("length(trigram) = 3").unionByName(uncovered.withColumn("trigram", F.lit("")))
 
 
 def search(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
