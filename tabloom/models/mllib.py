@@ -24,7 +24,6 @@ from tabloom.features.base import FEATURES, PREDICTION, Fitted, Learner, fit_num
 from tabloom.features.encoding import SlotEncoder, SlotVector
 from tabloom.features.scaling import Standardizer, StandardizerModel
 from tabloom.functions.sparse import is_vector
-from tabloom.operators.reshape import union_all
 from tabloom.operators.splits import SEED, repeatable_layout
 from tabloom.session import concurrently, materialize
 
@@ -56,13 +55,28 @@ def forest(
 
 
 def gradient_boosting(
-    rounds: int, depth: int, rate: float = 0.1, classify: bool = False, min_leaf_rows: int = 1
+    rounds: int,
+    depth: int,
+    rate: float = 0.1,
+    classify: bool = False,
+    min_leaf_rows: int = 1,
+    bins: int = 32,
+    feature_share: float = 1.0,
 ) -> Recipe:
-    """Boosted trees, by squared error or by log loss. Each round takes a Spark job per level of its tree."""
+    """Boosted trees, by squared error or by log loss. Each round takes a Spark job per level of its tree.
+
+    Every split chooses among a random ``feature_share`` of the features.
+    """
     # MLlib fits twice the residual of a regression, so half the step moves the predictions by the usual rate.
     kind, step = (GBTClassifier, rate) if classify else (GBTRegressor, rate / 2)
     return lambda size, seed: kind(
-        maxIter=rounds, maxDepth=depth, stepSize=step, minInstancesPerNode=min_leaf_rows, seed=seed
+        maxIter=rounds,
+        maxDepth=depth,
+        stepSize=step,
+        minInstancesPerNode=min_leaf_rows,
+        maxBins=bins,
+        featureSubsetStrategy="all" if feature_share == 1 else str(feature_share),
+        seed=seed,
     )
 
 
@@ -118,7 +132,7 @@ class MLlibLearner(Learner):
             return concurrently(examples.sparkSession, [partial(estimator.fit, laid_out) for estimator in estimators])
 
 
-def _add_score(rows: DataFrame, model: Model, share: float) -> DataFrame:
+def _with_score(rows: DataFrame, model: Model, name: str) -> DataFrame:
     outputs, score = {model.featuresCol: "_vector", model.predictionCol: "_score"}, F.col("_score")
     if isinstance(model, ProbabilisticClassificationModel):
         outputs |= {model.predictionCol: "", model.rawPredictionCol: "", model.probabilityCol: "_score"}
@@ -126,12 +140,15 @@ def _add_score(rows: DataFrame, model: Model, share: float) -> DataFrame:
     elif isinstance(model, LinearSVCModel):
         outputs |= {model.predictionCol: "", model.rawPredictionCol: "_score"}
         score = F.get(vector_to_array(score), 1)
-    return model.transform(rows, outputs).withColumn("_mean", F.col("_mean") + share * score).drop("_score")
+    return model.transform(rows, outputs).withColumn(name, score).drop("_score")
 
 
 @dataclass(eq=False)
 class MLlibModel(Fitted):
-    """The bags of each fit. ``prediction`` is their mean value or, for classifiers, margin or probability of 1."""
+    """The bags of each fit. ``prediction`` is their mean value or, for classifiers, margin or probability of 1.
+
+    The rows are read once, however many fits there are. A row whose fit had no examples gets a null.
+    """
 
     models: dict[int, list[Model]]
     missing: float | None
@@ -140,14 +157,15 @@ class MLlibModel(Fitted):
     def _transform(self, rows: DataFrame) -> DataFrame:
         if not self.models:
             return rows.withColumn(PREDICTION, F.lit(None).cast("double"))
-        ready = rows.withColumns({"_vector": feature_vector(rows, self.missing), "_mean": F.lit(0.0)})
-        scored = []
+        scored, scratch, means = rows.withColumn("_vector", feature_vector(rows, self.missing)), ["_vector"], []
         for fit, bags in self.models.items():
-            own = ready.where(fit_number(self.by) == fit)
-            for model in bags:
-                own = _add_score(own, model, 1 / len(bags))
-            scored.append(own)
-        return union_all(scored).drop("_vector").withColumnRenamed("_mean", PREDICTION)
+            names = [f"_score_{fit}_{bag}" for bag in range(len(bags))]
+            for model, name in zip(bags, names):
+                scored = _with_score(scored, model, name)
+            scratch += names
+            # Each score is used once, so the optimiser moves it into its branch, where only the fit's rows reach it.
+            means.append(F.when(fit_number(self.by) == fit, sum(map(F.col, names)) / len(bags)))
+        return scored.withColumn(PREDICTION, F.coalesce(*means)).drop(*scratch)
 
     @property
     def importances(self) -> np.ndarray:

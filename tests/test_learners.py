@@ -142,6 +142,20 @@ def test_averaged_trees_equal_scoring_all_rows_with_a_feature_fixed(planted):
     )
 
 
+def test_all_fits_are_scored_in_one_scan_and_as_if_fitted_apart(spark, capsys):
+    cells = "int(id % 3) AS fit", "array(sin(id), cos(id * id)) AS features", "IF(fit < 2, fit + sin(id), NULL) AS y"
+    rows = spark.range(600).selectExpr("id", *cells)
+    recipe = gradient_boosting(rounds=2, depth=2, bins=8, feature_share=0.5)
+    together = MLlibLearner(recipe, "y", ["id"], bags=2, by="fit").fit(rows).transform(rows)
+    together.explain()
+    assert capsys.readouterr().out.count("Range") == 1
+    expected = dict.fromkeys(range(600))
+    for own in (rows.where("fit = 0"), rows.where("fit = 1")):
+        apart = MLlibLearner(recipe, "y", ["id"], bags=2).fit(own).transform(own)
+        expected |= apart.select("id", "prediction").collect()
+    assert dict(together.select("id", "prediction").collect()) == pytest.approx(expected)
+
+
 def test_boosting_stops_on_noise_and_on_time(planted):
     noise = planted.selectExpr("id", "features", "pmod(hash(id, 99), 100) AS y")
     assert BoostedTrees("y", ["id"], [Boosting(rounds=2000)], patience=10).fit(noise).rounds[0] < 30
