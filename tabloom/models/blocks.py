@@ -1,7 +1,7 @@
 """Training rows cached as dense blocks, for learners that make many passes and that MLlib does not offer.
 
-Spark deals the rows at random into partitions of bounded size. A pass runs a NumPy function on every block and
-Spark adds up the small arrays that it returns, level by level, so only their total is ever collected. The layout
+Spark deals the rows at random into partitions of bounded size, which a task reads one small block at a time. A pass
+runs a NumPy function on every block and Spark adds up the small arrays that it returns, level by level. The layout
 follows from the keys and the number of rows alone, never from the cores at hand.
 """
 
@@ -10,6 +10,9 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from types import SimpleNamespace
 
 import numpy as np
@@ -23,17 +26,18 @@ from tabloom.functions.sparse import feature_rows, for_tasks, is_vector
 from tabloom.operators.splits import SMALL_INPUT_PARTITIONS, draw
 from tabloom.session import materialize
 
-# A block is the rows of one `fit` in one partition (`part`): the feature matrix `x`, and an array per further column.
+# A block is some rows of one `fit` in one partition (`part`): the feature matrix `x`, and an array per further column.
 Block = SimpleNamespace
 Sums = dict[Hashable, np.ndarray]
 
 MIN_BLOCK_ROWS = 2000
+MAX_BLOCK_CELLS = 1_000_000
 MAX_PARTITION_CELLS = 16_000_000
 MAX_UNSPLIT_CELLS = 4_000_000
 MERGE_FAN_IN = 32
 PASSES_PER_CHECKPOINT = 8
 
-SCHEMA = "part int, blocks binary, sums binary"
+SCHEMA = "part int, block binary, sums binary"
 
 
 def label_and_weight(label: str, weight: str | None) -> dict[str, Column]:
@@ -49,23 +53,30 @@ def _add(parts: Iterable[Sums]) -> Sums:
     return total
 
 
-def _row(part: int, blocks: list[Block], sums: Sums) -> pa.RecordBatch:
-    cells = {"part": pa.array([part], pa.int32()), "blocks": [cloudpickle.dumps(blocks)]}
-    return pa.record_batch({**cells, "sums": [pickle.dumps(sums)]})
+def _row(part: int, block: Block | None = None, sums: Sums | None = None) -> pa.RecordBatch:
+    """A row that holds either a block or some sums."""
+    cells = (pa.array([None if own is None else cloudpickle.dumps(own)], pa.binary()) for own in (block, sums))
+    return pa.record_batch([pa.array([part], pa.int32()), *cells], ["part", "block", "sums"])
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (received := [batch for batch in batches if len(batch)]):
-        return
-    table = pa.Table.from_batches(received).sort_by([("_fit", "ascending"), ("_draw", "ascending")])
-    part, fits = table["_part"][0].as_py(), table["_fit"].to_numpy()
-    arrays = {name: table[name].to_numpy() for name in table.column_names if name[0] != "_"}
-    arrays["x"] = feature_rows(table["_features"])
-    blocks = [
-        Block(fit=fit, part=part, **{name: values[fits == fit] for name, values in arrays.items()})
-        for fit in np.unique(fits).tolist()
-    ]
-    yield _row(part, blocks, {})
+def _pieces(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches that are sorted by fit at the ends of blocks. Each piece comes with its fit and block number."""
+    seen: dict[int, int] = {}
+    for batch in batches:
+        while len(batch):
+            fits = batch["_fit"].to_numpy()
+            number, filled = divmod(seen.setdefault(fit := int(fits[0]), 0), block_rows)
+            size = min(int((fits == fit).sum()), block_rows - filled)
+            yield (fit, number), batch[:size]
+            batch, seen[fit] = batch[size:], seen[fit] + size
+
+
+def _pack(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+    for (fit, _), pieces in groupby(_pieces(batches, block_rows), itemgetter(0)):
+        table = pa.Table.from_batches(piece for _, piece in pieces)
+        arrays = {name: table[name].to_numpy().copy() for name in table.column_names if name[0] != "_"}
+        part = table["_part"][0].as_py()
+        yield _row(part, Block(fit=fit, part=part, x=feature_rows(table["_features"]), **arrays))
 
 
 def _add_rows(rows: pa.Table) -> Sums:
@@ -73,7 +84,7 @@ def _add_rows(rows: pa.Table) -> Sums:
 
 
 def _merge(group: pa.Table) -> pa.Table:
-    return pa.Table.from_batches([_row(group["parent"][0].as_py(), [], _add_rows(group))])
+    return pa.Table.from_batches([_row(group["parent"][0].as_py(), sums=_add_rows(group))])
 
 
 class OneBlock:
@@ -111,7 +122,8 @@ class Blocks:
         sizes = sorted(narrow.groupBy("_fit").agg(F.count("*"), F.max(held)).collect())
         self.rows = {fit: count for fit, count, _ in sizes}
         self.width = max((width for _, _, width in sizes), default=0)
-        cells = sum(self.rows.values()) * (self.width + len(columns) + state_width)
+        row_cells = self.width + len(columns)
+        cells = sum(self.rows.values()) * (row_cells + state_width)
         most_rows = max(self.rows.values(), default=0)
         self.unsplit = not split_small and most_rows * self.width <= MAX_UNSPLIT_CELLS
         if self.unsplit:
@@ -120,7 +132,9 @@ class Blocks:
             worthwhile = min(SMALL_INPUT_PARTITIONS, most_rows // MIN_BLOCK_ROWS)
             self.parts = max(2, worthwhile, math.ceil(cells / MAX_PARTITION_CELLS))
         dealt = narrow.withColumn("_part", F.pmod("_fit" if self.unsplit else "_draw", self.parts).cast("int"))
-        self._frame = materialize(dealt.repartitionById(self.parts, "_part").mapInArrow(_pack, SCHEMA)).persist()
+        block_rows = most_rows if self.unsplit else math.ceil(MAX_BLOCK_CELLS / max(row_cells, 1))
+        in_order = dealt.repartitionById(self.parts, "_part").sortWithinPartitions("_fit", "_draw")
+        self._frame = materialize(in_order.mapInArrow(partial(_pack, block_rows=block_rows), SCHEMA)).persist()
         self._passes = 0
 
     def __enter__(self) -> Blocks:
@@ -147,25 +161,28 @@ class Blocks:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for cell, task in zip(batch["blocks"], batch["task"].to_pylist()):
-                    yield _row(task, [], work(OneBlock(*pickle.loads(cell.as_buffer())), task % shares))
+                for cell, task in zip(batch["block"], batch["task"].to_pylist()):
+                    yield _row(task, sums=work(OneBlock(pickle.loads(cell.as_buffer())), task % shares))
 
-        tasks = self._frame.selectExpr("blocks", f"explode(sequence(part * {shares}, (part + 1) * {shares} - 1)) task")
+        tasks = self._frame.selectExpr("block", f"explode(sequence(part * {shares}, (part + 1) * {shares} - 1)) task")
         return _add_rows(tasks.repartitionById(self.parts * shares, "task").mapInArrow(run, SCHEMA).toArrow())
 
     def _map(self, step: Callable[[Block], Sums], keep_blocks: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for cell in batch["blocks"]:
-                    blocks = pickle.loads(cell.as_buffer())
-                    sums = _add(map(step, blocks))
-                    yield _row(blocks[0].part, blocks if keep_blocks else [], sums)
+            sums, block = {}, None
+            for cell in (cell for batch in batches for cell in batch["block"] if cell.is_valid):
+                block = pickle.loads(cell.as_buffer())
+                sums = _add([sums, step(block)])
+                if keep_blocks:
+                    yield _row(block.part, block)
+            if block is not None:
+                yield _row(block.part, sums=sums)
 
-        return self._frame.select("blocks").mapInArrow(run, SCHEMA)
+        return self._frame.select("block").mapInArrow(run, SCHEMA)
 
     def _gather(self, frame: DataFrame) -> Sums:
         """Add the partitions' sums in a fixed order, so that a rerun rounds the same way."""
-        parts = self.parts
+        frame, parts = frame.dropna(subset="sums"), self.parts
         while parts > MERGE_FAN_IN:
             children = frame.selectExpr("part", f"int(part DIV {MERGE_FAN_IN}) AS parent", "sums")
             frame, parts = children.groupBy("parent").applyInArrow(_merge, SCHEMA), math.ceil(parts / MERGE_FAN_IN)
