@@ -1,5 +1,7 @@
 """What a pass over cached blocks holds in memory at once."""
 
+import numpy as np
+
 from tabloom.models import blocks
 
 
@@ -13,3 +15,22 @@ def test_a_partition_is_read_in_blocks_of_bounded_size(spark, monkeypatch):
         sizes = packed.total(lambda block: {block.x.size: 1})
         sums = packed.total(lambda block: {block.fit: block.x[:, 0].sum()})
     assert max(sizes) == 200 and sums == {fit: sum(range(fit, 3000, 3)) for fit in range(3)}
+
+
+def test_a_fit_keeps_to_its_own_partitions(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_PARTITION_CELLS", 1000)
+    with blocks.Blocks(rows_of_fits(spark, 3000, 3), ["id"], {}, "fit") as packed:
+        held = packed.total(lambda block: {(block.part, block.fit): 1})
+    assert sorted(held) == [(part, part // 2) for part in range(6)]
+
+
+def test_large_sums_are_added_up_before_they_are_collected(spark, monkeypatch):
+    rows, collected = rows_of_fits(spark, 2000, 1), []
+    to_arrow = type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda frame: collected.append(to_arrow(frame)) or collected[-1])
+    monkeypatch.setattr(blocks, "MAX_PARTITION_CELLS", 1000)
+    monkeypatch.setattr(blocks, "MERGE_BYTES", 10_000)
+    with blocks.Blocks(rows, ["id"], {}) as packed:
+        for _ in range(2):
+            assert (packed.total(lambda block: {0: np.full(1000, len(block.x))})[0] == 2000).all()
+    assert collected[-1].nbytes < 10_000
