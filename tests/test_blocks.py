@@ -1,5 +1,7 @@
 """What a pass over cached blocks holds in memory at once."""
 
+import gc
+
 import numpy as np
 
 from tabloom.models import blocks
@@ -34,3 +36,24 @@ def test_large_sums_are_added_up_before_they_are_collected(spark, monkeypatch):
         for _ in range(2):
             assert (packed.total(lambda block: {0: np.full(1000, len(block.x))})[0] == 2000).all()
     assert collected[-1].nbytes < 10_000
+
+
+def test_a_short_pass_plans_no_query_and_leaves_little_garbage_to_search(spark, monkeypatch):
+    rows = rows_of_fits(spark, 2000, 1)
+    with blocks.Blocks(rows, ["id"], {}) as packed:
+        monkeypatch.setattr(type(rows), "mapInArrow", None)
+        searched = packed.total(lambda block: {block.part: len(gc.get_objects())})
+    assert len(searched) == packed.parts and max(searched.values()) < 25_000
+
+
+def test_changes_to_blocks_are_replayed_from_the_last_checkpoint_when_the_cache_is_lost(spark, monkeypatch):
+    def count_passes(block):
+        block.passes = getattr(block, "passes", 0) + 1
+        return {0: len(block.x) * block.passes}
+
+    monkeypatch.setattr(blocks, "PASSES_PER_CHECKPOINT", 3)
+    with blocks.Blocks(rows_of_fits(spark, 100, 1), ["id"], {}) as packed:
+        for passes in range(1, 6):
+            assert packed.advance(count_passes) == {0: 100 * passes}
+            assert packed._records.isCheckpointed() == (passes == 3)
+            packed._records.unpersist(blocking=True)
