@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tabloom.features.base import PREDICTION
 from tabloom.features.encoding import MultiHot, MultiHotModel
 from tabloom.features.fourier import WithGaussianKernel
+from tabloom.models.flag_boosting import FlagBoosting
 from tabloom.models.flag_forest import FlagForest
 from tabloom.models.inspection import importance_table
 from tabloom.models.linear import SparseRegression
-from tabloom.models.mllib import MLlibLearner, gradient_boosting
 from tabloom.models.nearest import NearestNeighbours
 from tabloom.models.support_vectors import SupportVectors
 from tabloom.models.validation import fit_and_score
@@ -33,7 +33,7 @@ HOLDOUT = 0.2
 
 TREE_MODELS = {
     "RandomForest": FlagForest(LABEL, KEY, trees=100, depth=30, min_leaf_rows=3),
-    "GradientBoosting": MLlibLearner(gradient_boosting(rounds=100, depth=3), LABEL, KEY),
+    "GradientBoosting": FlagBoosting(LABEL, KEY, rounds=100, depth=3),
 }
 RIDGE = SparseRegression(LABEL, penalty=1.0)
 LASSO = SparseRegression(LABEL, penalty=0.1, lasso=True)
